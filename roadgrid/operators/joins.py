@@ -1,0 +1,19 @@
+"""Joining a control table onto a large one."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows up to which a control table is shipped whole to every task.
+BROADCAST_ROW_LIMIT = 200_000
+
+
+def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """``df`` marked for broadcast only when it is measured to hold at most ``limit`` rows.
+
+    The count reads at most ``limit + 1`` rows. Above the limit the table
+    is joined with a shuffle, where adaptive execution splits skewed keys.
+    """
+    small = df.limit(limit + 1).count() <= limit
+    return F.broadcast(df) if small else df

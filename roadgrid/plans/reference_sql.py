@@ -1,0 +1,7 @@
+"""DuckDB statements stating what each query returns (filled in below)."""
+
+from __future__ import annotations
+
+
+def reference_sql() -> dict[str, str]:
+    return {}
