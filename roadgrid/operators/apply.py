@@ -1,26 +1,29 @@
 """Calling a user function once per key and time window.
 
-``apply_window`` hands a Python function every row of one key and window
+``apply_window`` hands a Python function the rows of one key and window
 and emits exactly one result row per group. Two forms:
 
-* whole-group: ``fn(key, window, rows)`` sees all rows of the group in one
-  pandas DataFrame (``groupBy(...).applyInPandas``). The group must fit in
-  one Python worker, which holds when groups are bounded by the window
+* whole-group: ``fn(key, window, rows)`` sees every row of the group in one
+  pandas DataFrame. Rows are shuffled by key and window, sorted within each
+  partition, and streamed through ``mapInPandas``, which cuts the sorted
+  stream into groups, so there is no per-group task overhead. A group must
+  fit in one Python worker; with time windows it is bounded by the window
   length and the input rate of one key.
-* split-group: ``partial(rows)`` runs on pieces of a group, spread over
-  ``splits`` tasks by a hash of ``split_by``, and returns one summary row
-  per piece; ``fn(key, window, partials)`` then combines the summaries.
-  A hot key thus never lands whole in one task.
+* split-group: ``partial(rows)`` first summarises each group's rows within
+  every input batch, before any shuffle (a map-side combine), and
+  ``fn(key, window, partials)`` then combines the summaries of one group.
+  A hot key is thus spread over every task that read it.
 
 ``key`` is a tuple of the key values and ``window`` a ``(start_ms,
-end_ms)`` tuple. ``fn`` returns a mapping of the output columns in
-``schema``; key and window columns are added around it.
+end_ms)`` tuple. ``fn`` and ``partial`` return a mapping of their output
+columns; key and window columns are added around it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -39,6 +42,64 @@ def _struct(schema: str | StructType) -> StructType:
     return parsed
 
 
+def _key_of(row: pd.Series, cols: Sequence[str]) -> tuple:
+    return tuple(None if pd.isna(row[c]) else row[c] for c in cols)
+
+
+def _runs(pdf: pd.DataFrame, cols: list[str]) -> tuple[pd.DataFrame, np.ndarray]:
+    """Rows ordered so each group is one contiguous run, and the run start offsets."""
+    gid = pdf.groupby(cols, sort=False, dropna=False).ngroup().to_numpy()
+    order = np.argsort(gid, kind="stable")
+    ordered = pdf.iloc[order]
+    starts = np.concatenate(([0], np.flatnonzero(np.diff(gid[order])) + 1))
+    return ordered, starts
+
+
+def _slices(pdf: pd.DataFrame, starts: np.ndarray) -> Iterator[pd.DataFrame]:
+    ends = np.append(starts[1:], len(pdf))
+    for a, b in zip(starts, ends):
+        yield pdf.iloc[a:b]
+
+
+def _groups(batches: Iterator[pd.DataFrame], cols: list[str]) -> Iterator[pd.DataFrame]:
+    """Cut a stream of batches sorted by ``cols`` into one DataFrame per group.
+
+    A group that runs across batches is collected as a list of pieces and
+    joined once when it ends.
+    """
+    carried: list[pd.DataFrame] = []
+    carried_key = None
+    for pdf in batches:
+        if pdf.empty:
+            continue
+        gid = pdf.groupby(cols, sort=False, dropna=False).ngroup().to_numpy()
+        if carried and _key_of(pdf.iloc[0], cols) == carried_key:
+            first = gid == gid[0]
+            carried.append(pdf[first])
+            pdf, gid = pdf[~first], gid[~first]
+            if pdf.empty:
+                continue
+        if carried:
+            yield pd.concat(carried, ignore_index=True)
+            carried = []
+        last = gid == gid[-1]
+        done = pdf[~last]
+        if not done.empty:
+            cut = np.concatenate(([0], np.flatnonzero(np.diff(gid[~last])) + 1))
+            yield from _slices(done, cut)
+        carried = [pdf[last]]
+        carried_key = _key_of(pdf[last].iloc[0], cols)
+    if carried:
+        yield pd.concat(carried, ignore_index=True)
+
+
+def _one_row(group: pd.DataFrame, cols: list[str], names: list[str], result: Mapping) -> dict:
+    head = group.iloc[0]
+    record = {c: head[c] for c in cols}
+    record.update({n: result.get(n) for n in names})
+    return record
+
+
 def apply_window(
     df: DataFrame,
     keys: Sequence[str],
@@ -48,8 +109,6 @@ def apply_window(
     schema: str | StructType,
     partial: PartialFn | None = None,
     partial_schema: str | StructType | None = None,
-    splits: int = 1,
-    split_by: Sequence[str] = (),
 ) -> DataFrame:
     """Run ``fn`` once per (key, window); see the module notes for the two forms."""
     keys = list(keys)
@@ -64,39 +123,42 @@ def apply_window(
     result_schema = StructType([*key_fields, *out_schema.fields])
     names = [f.name for f in out_schema.fields]
 
-    def finish(group: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
-        head = group.iloc[0]
+    def call(rows: pd.DataFrame, payload: pd.DataFrame) -> dict:
+        head = rows.iloc[0]
         key = tuple(head[c] for c in keys)
         window = (int(head["window_start"]), int(head["window_end"]))
-        result = fn(key, window, rows)
-        record = {c: head[c] for c in group_cols}
-        record.update({n: result.get(n) for n in names})
-        return pd.DataFrame([record], columns=[*group_cols, *names])
+        return _one_row(rows, group_cols, names, fn(key, window, payload))
 
-    if partial is None:
-        def whole(pdf: pd.DataFrame) -> pd.DataFrame:
-            return finish(pdf, pdf)
+    def run_groups(data: DataFrame, payload_cols: list[str] | None) -> DataFrame:
+        ordered = data.repartition(*group_cols).sortWithinPartitions(*group_cols)
 
-        return windowed.groupBy(*group_cols).applyInPandas(whole, result_schema)
+        def each(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            out = []
+            for rows in _groups(batches, group_cols):
+                out.append(call(rows, rows if payload_cols is None else rows[payload_cols]))
+                if len(out) >= 4096:
+                    yield pd.DataFrame(out, columns=[*group_cols, *names])
+                    out = []
+            if out:
+                yield pd.DataFrame(out, columns=[*group_cols, *names])
 
-    if partial_schema is None or splits < 1:
-        raise ValueError("the split-group form needs partial_schema and splits >= 1")
-    part_schema = _struct(partial_schema)
-    part_names = [f.name for f in part_schema.fields]
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in (split_by or df.columns)]), F.lit(int(splits)))
-    salted = windowed.withColumn("_piece", salt)
+        return ordered.mapInPandas(each, result_schema)
 
-    def summarize(pdf: pd.DataFrame) -> pd.DataFrame:
-        summary = partial(pdf)
-        record = {c: pdf[c].iloc[0] for c in group_cols}
-        record.update({n: summary.get(n) for n in part_names})
-        return pd.DataFrame([record], columns=[*group_cols, *part_names])
+    if partial is None:
+        return run_groups(windowed, None)
 
-    pieces = salted.groupBy(*group_cols, "_piece").applyInPandas(
-        summarize, StructType([*key_fields, *part_schema.fields])
-    )
+    if partial_schema is None:
+        raise ValueError("the split-group form needs partial_schema")
+    part_schema = _struct(partial_schema)
+    part_names = [f.name for f in part_schema.fields]
 
-    def combine(pdf: pd.DataFrame) -> pd.DataFrame:
-        return finish(pdf, pdf[part_names])
+    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            ordered, starts = _runs(pdf, group_cols)
+            out = [_one_row(rows, group_cols, part_names, partial(rows)) for rows in _slices(ordered, starts)]
+            yield pd.DataFrame(out, columns=[*group_cols, *part_names])
 
-    return pieces.groupBy(*group_cols).applyInPandas(combine, result_schema)
+    pieces = windowed.mapInPandas(summarize, StructType([*key_fields, *part_schema.fields]))
+    return run_groups(pieces, part_names)

@@ -51,7 +51,9 @@ def lane_counts(
     )
 
 
-BUSIEST_ORDER = [F.desc("count"), F.asc("window_start"), F.asc("zone"), F.asc("lane")]
+def busiest_order() -> list:
+    """Count descending, then window start, zone and lane ascending."""
+    return [F.desc("count"), F.asc("window_start"), F.asc("zone"), F.asc("lane")]
 
 
 def order_busiest(counts: DataFrame) -> DataFrame:
@@ -60,4 +62,4 @@ def order_busiest(counts: DataFrame) -> DataFrame:
     A range-partitioned distributed sort; the key order is total because
     (lane, zone, window_start) identifies a row.
     """
-    return counts.orderBy(*BUSIEST_ORDER)
+    return counts.orderBy(*busiest_order())

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +12,6 @@ from roadgrid.operators.records import POLLUTANTS
 from roadgrid.operators.windows import TUMBLING_5S
 from roadgrid.plans.observations import messages, position_events, emission_events
 
-SPLITS = 8
 SUMMARY_SCHEMA = "n long, " + ", ".join(f"sum_{p} double, n_{p} long" for p in POLLUTANTS)
 RESULT_SCHEMA = "feed string, summary string"
 
@@ -20,12 +20,10 @@ def _summarize(rows: pd.DataFrame) -> dict:
     """Observation count and per-pollutant sum and count of one piece of a group."""
     out = {"n": len(rows)}
     for p in POLLUTANTS:
-        if p in rows:
-            values = rows[p].dropna()
-            out[f"sum_{p}"] = float(values.sum())
-            out[f"n_{p}"] = int(values.count())
-        else:
-            out[f"sum_{p}"], out[f"n_{p}"] = 0.0, 0
+        values = rows[p].to_numpy(dtype=float) if p in rows else np.empty(0)
+        present = ~np.isnan(values)
+        out[f"sum_{p}"] = float(values[present].sum())
+        out[f"n_{p}"] = int(present.sum())
     return out
 
 
@@ -45,19 +43,19 @@ def window_function_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     """A Python function called once per key and tumbling 5 s event-time window, one result each.
 
     Emission groups (key: zone) report their rounded pollutant means;
-    position groups (key: lane, zone) their observation count. Groups are
-    summarised in pieces spread over tasks and the pieces combined, so a
-    hot key never lands whole in one Python worker.
+    position groups (key: lane, zone) their observation count. Each input
+    batch is summarised per group before the shuffle and the summaries are
+    combined per group, so a hot key never lands whole in one Python worker.
     """
     ems = emission_events(messages(spark, data_dir, "ems"))
     fcd = position_events(messages(spark, data_dir, "fcd"))
     ems_out = apply_window(
         ems, ["zone"], TUMBLING_5S, "event_time", _describe_emissions, RESULT_SCHEMA,
-        partial=_summarize, partial_schema=SUMMARY_SCHEMA, splits=SPLITS, split_by=["msg_partition", "msg_offset"],
+        partial=_summarize, partial_schema=SUMMARY_SCHEMA
     )
     fcd_out = apply_window(
         fcd, ["lane", "zone"], TUMBLING_5S, "event_time", _describe_positions, RESULT_SCHEMA,
-        partial=_summarize, partial_schema=SUMMARY_SCHEMA, splits=SPLITS, split_by=["msg_partition", "msg_offset"],
+        partial=_summarize, partial_schema=SUMMARY_SCHEMA
     )
     cols = ["feed", "lane", "zone", "window_start", "window_end", "summary"]
     ems_out = ems_out.withColumn("lane", F.lit(None).cast("string"))
