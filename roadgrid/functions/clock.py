@@ -16,12 +16,12 @@ def parse_calendar_utc(text: Column | str) -> Column:
     """Timestamp of text shaped exactly 'yyyy-MM-dd HH:mm:ss', read as UTC.
 
     Any other shape (elapsed milliseconds, padded text, single-digit fields)
-    or an impossible date gives null. The explicit '+0000' offset makes the
-    result independent of ``spark.sql.session.timeZone``.
+    or an impossible date or time gives null. The appended 'Z' names UTC,
+    so the result does not depend on ``spark.sql.session.timeZone``; with
+    the shape checked first, the built-in cast reads exactly this form.
     """
     text = _col(text)
-    parsed = F.try_to_timestamp(F.concat(text, F.lit(" +0000")), F.lit("yyyy-MM-dd HH:mm:ss Z"))
-    return F.when(text.rlike(CALENDAR_SHAPE), parsed)
+    return F.when(text.rlike(CALENDAR_SHAPE), F.concat(text, F.lit("Z")).try_cast("timestamp"))
 
 
 def utc_text(ts: Column | str) -> Column:

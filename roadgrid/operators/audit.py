@@ -19,7 +19,8 @@ def _blank_body(fields: Column) -> Column:
 
 def emission_problem(parsed: DataFrame, line: str = "line") -> DataFrame:
     """Add ``reason``: short, bad_time, empty_step, no_position or bad_number."""
-    fields = split_fields(line)
+    parsed = parsed.withColumn("_fields", split_fields(line))
+    fields = F.col("_fields")
     any_bad_number = F.lit(False)
     for name in POLLUTANTS:
         any_bad_number = any_bad_number | F.col(name).isNull()
@@ -30,7 +31,7 @@ def emission_problem(parsed: DataFrame, line: str = "line") -> DataFrame:
         .when(F.col("x").isNull() | F.col("y").isNull(), "no_position")
         .when(any_bad_number, "bad_number")
     )
-    return parsed.withColumn("reason", reason)
+    return parsed.withColumn("reason", reason).drop("_fields")
 
 
 def position_problem(parsed: DataFrame) -> DataFrame:
@@ -51,7 +52,8 @@ def trace_line_problem(lines: DataFrame, feed: str, line: str = "line") -> DataF
     wins: too few fields; field 0 not a number; empty time step; a read
     field not a number.
     """
-    fields = split_fields(strip_blanks(line))
+    lines = lines.withColumn("_fields", split_fields(strip_blanks(line)))
+    fields = F.col("_fields")
     if feed == "ems":
         width, empty_step = EMS_FIELD_COUNT, _blank_body(fields)
         numeric = [1, 2, 3, 4, 5, EMS_X, EMS_Y]
@@ -69,4 +71,17 @@ def trace_line_problem(lines: DataFrame, feed: str, line: str = "line") -> DataF
         .when(empty_step, "empty_step")
         .when(bad_number, "bad_number")
     )
-    return lines.withColumn("reason", reason)
+    return lines.withColumn("reason", reason).drop("_fields")
+
+
+def flagged_once(checked: DataFrame, key: list[str], payload: list[str] = ()) -> DataFrame:
+    """Rows with a reason, one per key, shuffling only narrow rows.
+
+    The reason is computed where the data is read; the de-duplication then
+    moves the key, the reason and, for flagged rows only, the payload
+    columns. Filtering after the de-duplicating aggregate also keeps the
+    optimizer from evaluating the checks twice.
+    """
+    carried = [F.when(F.col("reason").isNotNull(), F.col(c)).alias(c) for c in payload]
+    narrow = checked.select(*key, "reason", *carried)
+    return narrow.dropDuplicates(key).where(F.col("reason").isNotNull())

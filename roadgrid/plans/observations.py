@@ -51,15 +51,18 @@ def emission_events(
     (``x, y`` instead of ``zone`` when ``grid`` is None). Records without a
     usable time or position are dropped; a bad pollutant stays as null and
     is skipped by the means.
+
+    The filter runs on the typed columns after de-duplication: the
+    de-duplicating aggregate keeps the optimizer from pushing it below the
+    parse, where it would split and decode every line once per condition.
     """
     parsed = parse_emissions(record_lines(msgs, keep=keep), time_format)
-    kept = parsed.where(has_time_and_position())
+    typed = _dedupe(parsed.select(*RECORD_KEY, *keep, "event_time", *POLLUTANTS, "x", "y"), dedupe)
+    kept = typed.where(has_time_and_position())
     if grid is None:
-        place = ["x", "y"]
-    else:
-        kept = assign_zone(kept, grid).where(F.col("zone").isNotNull())
-        place = ["zone"]
-    return _dedupe(kept.select(*RECORD_KEY, *keep, "event_time", *POLLUTANTS, *place), dedupe)
+        return kept
+    placed = assign_zone(kept, grid).where(F.col("zone").isNotNull())
+    return placed.select(*RECORD_KEY, *keep, "event_time", *POLLUTANTS, "zone")
 
 
 def position_events(
@@ -72,8 +75,9 @@ def position_events(
 ) -> DataFrame:
     """Position records with an event time and a position: ``..., *keep, event_time, lane, zone``."""
     parsed = parse_positions(record_lines(msgs, keep=keep), time_format, lane_index)
-    kept = assign_zone(parsed.where(has_time_and_position()), grid).where(F.col("zone").isNotNull())
-    return _dedupe(kept.select(*RECORD_KEY, *keep, "event_time", "lane", "zone"), dedupe)
+    typed = _dedupe(parsed.select(*RECORD_KEY, *keep, "event_time", "lane", "x", "y"), dedupe)
+    placed = assign_zone(typed.where(has_time_and_position()), grid).where(F.col("zone").isNotNull())
+    return placed.select(*RECORD_KEY, *keep, "event_time", "lane", "zone")
 
 
 def emission_arrivals(
@@ -85,9 +89,9 @@ def emission_arrivals(
     field 0 is not read. ``on_error="fail"`` stops at the first other one.
     """
     parsed = parse_emissions(record_lines(msgs, keep=("msg_ts",)))
-    kept = assign_zone(keep_or_fail(parsed, emissions_complete(), on_error, "emission"), grid)
-    kept = kept.where(F.col("zone").isNotNull())
-    return _dedupe(kept.select(*RECORD_KEY, "msg_ts", *POLLUTANTS, "zone"), dedupe)
+    typed = _dedupe(parsed.select(*RECORD_KEY, "msg_ts", *POLLUTANTS, "x", "y", "n_fields"), dedupe)
+    kept = assign_zone(keep_or_fail(typed, emissions_complete(), on_error, "emission"), grid)
+    return kept.where(F.col("zone").isNotNull()).select(*RECORD_KEY, "msg_ts", *POLLUTANTS, "zone")
 
 
 def position_arrivals(
@@ -95,6 +99,6 @@ def position_arrivals(
 ) -> DataFrame:
     """Complete position records on the arrival clock: ``..., msg_ts, lane, zone``."""
     parsed = parse_positions(record_lines(msgs, keep=("msg_ts",)), lane_index=lane_index)
-    kept = assign_zone(keep_or_fail(parsed, positions_complete(), on_error, "position"), grid)
-    kept = kept.where(F.col("zone").isNotNull())
-    return _dedupe(kept.select(*RECORD_KEY, "msg_ts", "lane", "zone"), dedupe)
+    typed = _dedupe(parsed.select(*RECORD_KEY, "msg_ts", "lane", "x", "y", "n_fields"), dedupe)
+    kept = assign_zone(keep_or_fail(typed, positions_complete(), on_error, "position"), grid)
+    return kept.where(F.col("zone").isNotNull()).select(*RECORD_KEY, "msg_ts", "lane", "zone")

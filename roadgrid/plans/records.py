@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadgrid.grid import Grid
-from roadgrid.operators.audit import emission_problem, position_problem
+from roadgrid.operators.audit import emission_problem, flagged_once, position_problem
 from roadgrid.operators.records import (
     POLLUTANTS,
     RECORD_KEY,
@@ -66,12 +66,10 @@ def lane_normalization(spark: SparkSession, data_dir: str) -> DataFrame:
 def emission_message_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Emission records that cannot be used in full, each with the first reason that applies."""
     parsed = parse_emissions(record_lines(messages(spark, data_dir, "ems")))
-    flagged = emission_problem(parsed).where(F.col("reason").isNotNull())
-    return distinct_records(flagged.select(*RECORD_KEY, "reason", "line"))
+    return flagged_once(emission_problem(parsed), RECORD_KEY, ["line"])
 
 
 def position_message_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Position records that cannot be counted, each with the first reason that applies."""
     parsed = parse_positions(record_lines(messages(spark, data_dir, "fcd")))
-    flagged = position_problem(parsed).where(F.col("reason").isNotNull())
-    return distinct_records(flagged.select(*RECORD_KEY, "reason", "line"))
+    return flagged_once(position_problem(parsed), RECORD_KEY, ["line"])

@@ -11,6 +11,20 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Round-robin a scan that yields fewer splits than the cluster has cores.
+
+    A small file written as one row group is read by one task, which then
+    parses every line alone. Large inputs already arrive in many splits and
+    are returned unchanged, so this adds a shuffle only where the data is
+    small enough for it to be cheap.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Lazily scan one table; Spark prunes columns and pushes filters into the scan."""
-    return spark.read.parquet(table_path(data_dir, name))
+    return spread_small_input(spark.read.parquet(table_path(data_dir, name)))
