@@ -94,9 +94,9 @@ def wall_clock_emission_windows(spark: SparkSession, data_dir: str, clock: str |
 def watermarked_final_means(spark: SparkSession, data_dir: str, delay_s: float = 10) -> DataFrame:
     """Means per zone and tumbling 5 s event-time window, rows behind a 10 s watermark dropped.
 
-    Records are replayed in arrival order; a record is late when its
-    window ended at or before the largest event time seen before it minus
-    ``delay_s``. Each window's result is final once emitted.
+    Arrival time is cut into 1 s ticks, as a stream's micro-batches; a
+    record is late when its window ended at or before the largest event
+    time of earlier ticks minus ``delay_s``.
     """
     events = emission_events(messages(spark, data_dir, "ems"), keep=("msg_ts",))
     on_time = drop_late_rows(events, TUMBLING_5S, delay_s)

@@ -1,13 +1,17 @@
-"""Event-time lateness against a watermark, computed exactly on a batch.
+"""Event-time lateness against a watermark, computed on a batch.
 
-Replaying records in arrival order, the watermark a record meets is the
-largest event time among the records that arrived before it, minus a
-delay. A record whose window has already ended by then is late.
+A stream advances its watermark between micro-batches: after each batch it
+becomes the largest event time seen so far minus a delay, and rows of the
+next batches whose window has already ended by then are late. Here the
+arrival clock is cut into ticks of ``tick_seconds`` (the trigger interval)
+and each tick plays the part of one micro-batch.
 
-The running maximum over the whole arrival order is split in two so no
-task sees more than one arrival bucket (one minute of arrival time by
-default): the maximum of all earlier buckets, from a small per-bucket
-table, and the running maximum inside the record's own bucket.
+Everything is an aggregate or a join, never an ordered scan over rows:
+
+1. the largest event time of each tick (one row per tick);
+2. a prefix maximum over ticks, in two levels so no task orders more than
+   one hour of ticks: first over hours, then over the ticks of each hour;
+3. a join of each row with the watermark of its tick.
 """
 
 from __future__ import annotations
@@ -17,44 +21,52 @@ from pyspark.sql import functions as F
 
 from roadgrid.operators.windows import TimeWindows
 
-ARRIVAL_BUCKET_SECONDS = 60
+TICK_SECONDS = 1
+_HOUR_US = 3600 * 1_000_000
 
 
-def watermark_seen(
-    df: DataFrame,
-    ts: str = "event_time",
-    arrival: str = "msg_ts",
-    order: tuple[str, ...] = ("msg_partition", "msg_offset"),
-    bucket_seconds: int = ARRIVAL_BUCKET_SECONDS,
-) -> DataFrame:
-    """Add ``max_seen``: the largest ``ts`` of records that arrived strictly before each row."""
-    bucketed = df.withColumn("_bucket", F.floor(F.unix_micros(F.col(arrival)) / F.lit(bucket_seconds * 1_000_000)))
-    per_bucket = bucketed.groupBy("_bucket").agg(F.max(ts).alias("_bucket_max"))
-    earlier_buckets = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    before_bucket = per_bucket.select("_bucket", F.max("_bucket_max").over(earlier_buckets).alias("_before_bucket"))
-    in_bucket = (
-        Window.partitionBy("_bucket").orderBy(arrival, *order).rowsBetween(Window.unboundedPreceding, -1)
+def tick_watermarks(df: DataFrame, ts: str = "event_time", arrival: str = "msg_ts",
+                    tick_seconds: float = TICK_SECONDS) -> DataFrame:
+    """``_tick, max_seen``: the largest ``ts`` of all rows that arrived in earlier ticks."""
+    tick_us = round(tick_seconds * 1_000_000)
+    if tick_us <= 0 or _HOUR_US % tick_us:
+        raise ValueError("tick_seconds must be positive and divide an hour")
+    ticks = df.groupBy(F.floor(F.unix_micros(F.col(arrival)) / F.lit(tick_us)).alias("_tick")).agg(
+        F.max(ts).alias("_tick_max")
     )
-    with_running = bucketed.withColumn("_in_bucket", F.max(ts).over(in_bucket))
-    return (
-        with_running.join(before_bucket, "_bucket")
-        .withColumn("max_seen", F.greatest("_before_bucket", "_in_bucket"))
-        .drop("_bucket", "_in_bucket", "_before_bucket")
+    ticks = ticks.withColumn("_hour", F.floor(F.col("_tick") * F.lit(tick_us) / F.lit(_HOUR_US)))
+    hours = ticks.groupBy("_hour").agg(F.max("_tick_max").alias("_hour_max"))
+    before_hour = hours.select(
+        "_hour",
+        F.max("_hour_max").over(Window.orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)).alias("_before_hour"),
+    )
+    earlier_in_hour = Window.partitionBy("_hour").orderBy("_tick").rowsBetween(Window.unboundedPreceding, -1)
+    within = ticks.withColumn("_before_tick", F.max("_tick_max").over(earlier_in_hour))
+    return within.join(before_hour, "_hour").select(
+        "_tick", F.greatest("_before_hour", "_before_tick").alias("max_seen")
     )
 
 
 def drop_late_rows(
-    df: DataFrame, windows: TimeWindows, delay_s: float, ts: str = "event_time", arrival: str = "msg_ts"
+    df: DataFrame,
+    windows: TimeWindows,
+    delay_s: float,
+    ts: str = "event_time",
+    arrival: str = "msg_ts",
+    tick_seconds: float = TICK_SECONDS,
 ) -> DataFrame:
-    """Rows whose (last) window had not yet closed when they arrived.
+    """Rows whose tumbling window had not closed when their tick began.
 
-    With tumbling windows a row's window ends at the next multiple of the
-    size after its time; it is late when ``window_end <= max_seen - delay``.
+    A row is late when ``window_end <= max_seen - delay``; rows of the first
+    tick, before any watermark exists, are never late.
     """
     size_us = round(windows.size * 1_000_000)
     delay_us = round(delay_s * 1_000_000)
+    tick_us = round(tick_seconds * 1_000_000)
     t = F.unix_micros(F.col(ts))
     window_end = t - F.pmod(t, F.lit(size_us)) + F.lit(size_us)
-    seen = watermark_seen(df, ts, arrival)
+    marks = tick_watermarks(df, ts, arrival, tick_seconds)
+    tagged = df.withColumn("_tick", F.floor(F.unix_micros(F.col(arrival)) / F.lit(tick_us)))
+    joined = tagged.join(marks, "_tick")
     late = window_end <= F.unix_micros(F.col("max_seen")) - F.lit(delay_us)
-    return seen.where(F.col("max_seen").isNull() | ~late).drop("max_seen")
+    return joined.where(F.col("max_seen").isNull() | ~late).drop("_tick", "max_seen")

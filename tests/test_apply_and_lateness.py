@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from roadgrid.operators.apply import apply_window
 from roadgrid.operators.windows import TUMBLING_5S, TimeWindows
-from roadgrid.plans.lateness import drop_late_rows, watermark_seen
+from roadgrid.plans.lateness import drop_late_rows, tick_watermarks
 
 
 def _rows(spark, n=3000, seed=1):
@@ -68,11 +68,11 @@ def test_split_group_form_combines_partial_summaries(spark):
         assert np.isclose(r.total, sum(v for v in vals if v is not None))
 
 
-def _arrivals(spark, n=2500, seed=3):
+def _arrivals(spark, n=2500, seed=3, span=9000):
     rng = random.Random(seed)
     rows = []
     for i in range(n):
-        arrival = rng.uniform(0, 600)
+        arrival = rng.uniform(0, span)
         late = rng.random() < 0.1
         event = arrival - (rng.uniform(20, 200) if late else rng.uniform(0, 3))
         rows.append((i % 3, i, int(arrival * 1e6), int(event)))
@@ -82,24 +82,32 @@ def _arrivals(spark, n=2500, seed=3):
     return df, rows
 
 
-def test_watermark_seen_is_running_max_of_earlier_arrivals(spark):
-    df, rows = _arrivals(spark)
-    got = {(r.msg_partition, r.msg_offset): r.m for r in
-           watermark_seen(df, bucket_seconds=30).select("msg_partition", "msg_offset", F.unix_seconds("max_seen").alias("m")).collect()}
-    best = None
-    for p, o, a, e in sorted(rows, key=lambda r: (r[2], r[0], r[1])):
-        assert got[(p, o)] == best
-        best = e if best is None else max(best, e)
+def _brute_marks(rows, tick_us):
+    """Largest event time of earlier ticks, by a plain loop over ticks in order."""
+    per_tick = {}
+    for _, _, a, e in rows:
+        per_tick[a // tick_us] = max(per_tick.get(a // tick_us, e), e)
+    marks, best = {}, None
+    for tick in sorted(per_tick):
+        marks[tick] = best
+        best = per_tick[tick] if best is None else max(best, per_tick[tick])
+    return marks
+
+
+def test_tick_watermarks_are_prefix_maxima_across_hours(spark):
+    df, rows = _arrivals(spark, span=9000)  # two and a half hours of arrivals
+    got = {r._tick: r.m for r in tick_watermarks(df, tick_seconds=10).select("_tick", F.unix_seconds("max_seen").alias("m")).collect()}
+    assert got == _brute_marks(rows, 10_000_000)
 
 
 def test_late_rows_are_those_behind_the_watermark(spark):
-    df, rows = _arrivals(spark, seed=4)
+    df, rows = _arrivals(spark, seed=4, span=600)
     kept = {(r.msg_partition, r.msg_offset) for r in drop_late_rows(df, TUMBLING_5S, 10).collect()}
-    best, want = None, set()
-    for p, o, a, e in sorted(rows, key=lambda r: (r[2], r[0], r[1])):
-        window_end = e - e % 5 + 5
-        if best is None or window_end > best - 10:
+    marks = _brute_marks(rows, 1_000_000)
+    want = set()
+    for p, o, a, e in rows:
+        mark = marks[a // 1_000_000]
+        if mark is None or e - e % 5 + 5 > mark - 10:
             want.add((p, o))
-        best = e if best is None else max(best, e)
     assert kept == want
     assert 0 < len(rows) - len(kept) < len(rows)
