@@ -3,20 +3,22 @@
 ``apply_window`` hands a Python function the rows of one key and window
 and emits exactly one result row per group. Two forms:
 
-* whole-group: ``fn(key, window, rows)`` sees every row of the group in one
-  pandas DataFrame. Rows are shuffled by key and window, sorted within each
-  partition, and streamed through ``mapInPandas``, which cuts the sorted
-  stream into groups, so there is no per-group task overhead. A group must
-  fit in one Python worker; with time windows it is bounded by the window
-  length and the input rate of one key.
+* whole-group: ``fn(key, window, rows)`` sees every row of the group.
+  Rows are shuffled by key and window, sorted within each partition, and
+  streamed through ``mapInPandas``, which cuts the sorted stream into
+  groups, so there is no per-group task overhead. A group must fit in one
+  Python worker; with time windows it is bounded by the window length and
+  the input rate of one key.
 * split-group: ``partial(rows)`` first summarises each group's rows within
   every input batch, before any shuffle (a map-side combine), and
   ``fn(key, window, partials)`` then combines the summaries of one group.
   A hot key is thus spread over every task that read it.
 
 ``key`` is a tuple of the key values and ``window`` a ``(start_ms,
-end_ms)`` tuple. ``fn`` and ``partial`` return a mapping of their output
-columns; key and window columns are added around it.
+end_ms)`` tuple. ``rows`` is a pandas DataFrame, or with
+``rows_as="numpy"`` a dict of column name to numpy array, which is much
+cheaper to hand out per group. ``fn`` and ``partial`` return a mapping of
+their output columns; key and window columns are added around it.
 """
 
 from __future__ import annotations
@@ -31,8 +33,8 @@ from pyspark.sql.types import StructType, _parse_datatype_string
 
 from roadgrid.operators.windows import TimeWindows
 
-GroupFn = Callable[[tuple, tuple, pd.DataFrame], Mapping]
-PartialFn = Callable[[pd.DataFrame], Mapping]
+GroupFn = Callable[[tuple, tuple, object], Mapping]
+PartialFn = Callable[[object], Mapping]
 
 
 def _struct(schema: str | StructType) -> StructType:
@@ -42,62 +44,68 @@ def _struct(schema: str | StructType) -> StructType:
     return parsed
 
 
-def _key_of(row: pd.Series, cols: Sequence[str]) -> tuple:
-    return tuple(None if pd.isna(row[c]) else row[c] for c in cols)
+def _plain(v):
+    if v is None or (isinstance(v, float) and np.isnan(v)):
+        return None
+    return v.item() if isinstance(v, np.generic) else v
 
 
-def _runs(pdf: pd.DataFrame, cols: list[str]) -> tuple[pd.DataFrame, np.ndarray]:
-    """Rows ordered so each group is one contiguous run, and the run start offsets."""
-    gid = pdf.groupby(cols, sort=False, dropna=False).ngroup().to_numpy()
-    order = np.argsort(gid, kind="stable")
-    ordered = pdf.iloc[order]
-    starts = np.concatenate(([0], np.flatnonzero(np.diff(gid[order])) + 1))
-    return ordered, starts
+class _Frame:
+    """A batch (or one carried group) with its columns as numpy arrays."""
 
+    def __init__(self, pdf: pd.DataFrame, rows_as: str):
+        self.pdf = pdf.reset_index(drop=True)
+        self.arrays = {c: self.pdf[c].to_numpy() for c in self.pdf.columns}
+        self.rows_as = rows_as
 
-def _slices(pdf: pd.DataFrame, starts: np.ndarray) -> Iterator[pd.DataFrame]:
-    ends = np.append(starts[1:], len(pdf))
-    for a, b in zip(starts, ends):
-        yield pdf.iloc[a:b]
+    def rows(self, a: int, b: int, cols: Sequence[str] | None = None):
+        if self.rows_as == "numpy":
+            names = self.pdf.columns if cols is None else cols
+            return {c: self.arrays[c][a:b] for c in names}
+        part = self.pdf.iloc[a:b]
+        return part if cols is None else part[list(cols)]
 
+    def key(self, cols: Sequence[str], a: int) -> tuple:
+        return tuple(_plain(self.arrays[c][a]) for c in cols)
 
-def _groups(batches: Iterator[pd.DataFrame], cols: list[str]) -> Iterator[pd.DataFrame]:
-    """Cut a stream of batches sorted by ``cols`` into one DataFrame per group.
 
-    A group that runs across batches is collected as a list of pieces and
-    joined once when it ends.
+def _run_starts(pdf: pd.DataFrame, cols: list[str]) -> np.ndarray:
+    """Start offsets of the runs of equal ``cols`` in a batch whose groups are contiguous."""
+    codes = pdf.groupby(cols, sort=False, dropna=False).ngroup().to_numpy()
+    return np.concatenate(([0], np.flatnonzero(np.diff(codes)) + 1)), codes
+
+
+def _sorted_groups(batches: Iterator[pd.DataFrame], cols: list[str], rows_as: str):
+    """Yield ``(frame, start, end)`` per group of a stream of batches sorted by ``cols``.
+
+    A group that runs across batches is collected as pieces and joined
+    once when it ends.
     """
     carried: list[pd.DataFrame] = []
     carried_key = None
     for pdf in batches:
         if pdf.empty:
             continue
-        gid = pdf.groupby(cols, sort=False, dropna=False).ngroup().to_numpy()
-        if carried and _key_of(pdf.iloc[0], cols) == carried_key:
-            first = gid == gid[0]
-            carried.append(pdf[first])
-            pdf, gid = pdf[~first], gid[~first]
-            if pdf.empty:
-                continue
-        if carried:
-            yield pd.concat(carried, ignore_index=True)
+        frame = _Frame(pdf, rows_as)
+        starts, _ = _run_starts(frame.pdf, cols)
+        ends = np.append(starts[1:], len(frame.pdf))
+        first = 0
+        if carried and frame.key(cols, 0) == carried_key:
+            carried.append(frame.pdf.iloc[starts[0]:ends[0]])
+            first = 1
+        if carried and (first == 0 or len(starts) > 1):
+            joined = _Frame(pd.concat(carried, ignore_index=True), rows_as)
+            yield joined, 0, len(joined.pdf)
             carried = []
-        last = gid == gid[-1]
-        done = pdf[~last]
-        if not done.empty:
-            cut = np.concatenate(([0], np.flatnonzero(np.diff(gid[~last])) + 1))
-            yield from _slices(done, cut)
-        carried = [pdf[last]]
-        carried_key = _key_of(pdf[last].iloc[0], cols)
+        if first >= len(starts):
+            continue
+        for a, b in zip(starts[first:-1], ends[first:-1]):
+            yield frame, int(a), int(b)
+        carried = [frame.pdf.iloc[starts[-1]:]]
+        carried_key = frame.key(cols, int(starts[-1]))
     if carried:
-        yield pd.concat(carried, ignore_index=True)
-
-
-def _one_row(group: pd.DataFrame, cols: list[str], names: list[str], result: Mapping) -> dict:
-    head = group.iloc[0]
-    record = {c: head[c] for c in cols}
-    record.update({n: result.get(n) for n in names})
-    return record
+        joined = _Frame(pd.concat(carried, ignore_index=True), rows_as)
+        yield joined, 0, len(joined.pdf)
 
 
 def apply_window(
@@ -109,8 +117,11 @@ def apply_window(
     schema: str | StructType,
     partial: PartialFn | None = None,
     partial_schema: str | StructType | None = None,
+    rows_as: str = "pandas",
 ) -> DataFrame:
     """Run ``fn`` once per (key, window); see the module notes for the two forms."""
+    if rows_as not in ("pandas", "numpy"):
+        raise ValueError("rows_as must be 'pandas' or 'numpy'")
     keys = list(keys)
     out_schema = _struct(schema)
     windowed = windows.assign(df, ts).select(
@@ -122,25 +133,22 @@ def apply_window(
     key_fields = [windowed.schema[c] for c in group_cols]
     result_schema = StructType([*key_fields, *out_schema.fields])
     names = [f.name for f in out_schema.fields]
+    n_keys = len(keys)
 
-    def call(rows: pd.DataFrame, payload: pd.DataFrame) -> dict:
-        head = rows.iloc[0]
-        key = tuple(head[c] for c in keys)
-        window = (int(head["window_start"]), int(head["window_end"]))
-        return _one_row(rows, group_cols, names, fn(key, window, payload))
-
-    def run_groups(data: DataFrame, payload_cols: list[str] | None) -> DataFrame:
+    def run_groups(data: DataFrame, payload: list[str] | None) -> DataFrame:
         ordered = data.repartition(*group_cols).sortWithinPartitions(*group_cols)
 
         def each(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             out = []
-            for rows in _groups(batches, group_cols):
-                out.append(call(rows, rows if payload_cols is None else rows[payload_cols]))
+            for frame, a, b in _sorted_groups(batches, group_cols, rows_as):
+                group = frame.key(group_cols, a)
+                result = fn(group[:n_keys], (int(group[n_keys]), int(group[n_keys + 1])), frame.rows(a, b, payload))
+                out.append((*group, *[result.get(n) for n in names]))
                 if len(out) >= 4096:
-                    yield pd.DataFrame(out, columns=[*group_cols, *names])
+                    yield pd.DataFrame.from_records(out, columns=[*group_cols, *names])
                     out = []
             if out:
-                yield pd.DataFrame(out, columns=[*group_cols, *names])
+                yield pd.DataFrame.from_records(out, columns=[*group_cols, *names])
 
         return ordered.mapInPandas(each, result_schema)
 
@@ -156,9 +164,17 @@ def apply_window(
         for pdf in batches:
             if pdf.empty:
                 continue
-            ordered, starts = _runs(pdf, group_cols)
-            out = [_one_row(rows, group_cols, part_names, partial(rows)) for rows in _slices(ordered, starts)]
-            yield pd.DataFrame(out, columns=[*group_cols, *part_names])
+            codes = pdf.groupby(group_cols, sort=False, dropna=False).ngroup().to_numpy()
+            order = np.argsort(codes, kind="stable")
+            frame = _Frame(pdf.iloc[order], rows_as)
+            sorted_codes = codes[order]
+            starts = np.concatenate(([0], np.flatnonzero(np.diff(sorted_codes)) + 1))
+            ends = np.append(starts[1:], len(order))
+            out = []
+            for a, b in zip(starts, ends):
+                summary = partial(frame.rows(int(a), int(b)))
+                out.append((*frame.key(group_cols, int(a)), *[summary.get(n) for n in part_names]))
+            yield pd.DataFrame.from_records(out, columns=[*group_cols, *part_names])
 
     pieces = windowed.mapInPandas(summarize, StructType([*key_fields, *part_schema.fields]))
     return run_groups(pieces, part_names)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,26 +15,26 @@ SUMMARY_SCHEMA = "n long, " + ", ".join(f"sum_{p} double, n_{p} long" for p in P
 RESULT_SCHEMA = "feed string, summary string"
 
 
-def _summarize(rows: pd.DataFrame) -> dict:
+def _summarize(rows: dict) -> dict:
     """Observation count and per-pollutant sum and count of one piece of a group."""
-    out = {"n": len(rows)}
+    out = {"n": len(rows["msg_offset"])}
     for p in POLLUTANTS:
-        values = rows[p].to_numpy(dtype=float) if p in rows else np.empty(0)
+        values = rows[p].astype(float) if p in rows else np.empty(0)
         present = ~np.isnan(values)
         out[f"sum_{p}"] = float(values[present].sum())
         out[f"n_{p}"] = int(present.sum())
     return out
 
 
-def _describe_emissions(key: tuple, window: tuple, pieces: pd.DataFrame) -> dict:
+def _describe_emissions(key: tuple, window: tuple, pieces: dict) -> dict:
     parts = []
     for p in POLLUTANTS:
         n = int(pieces[f"n_{p}"].sum())
-        parts.append(f"{p}: {round(pieces[f'sum_{p}'].sum() / n, 2) if n else ''}")
+        parts.append(f"{p}: {round(float(pieces[f'sum_{p}'].sum()) / n, 2) if n else ''}")
     return {"feed": "ems", "summary": "; ".join(parts)}
 
 
-def _describe_positions(key: tuple, window: tuple, pieces: pd.DataFrame) -> dict:
+def _describe_positions(key: tuple, window: tuple, pieces: dict) -> dict:
     return {"feed": "fcd", "summary": f"Count: {int(pieces['n'].sum())}"}
 
 
@@ -51,11 +50,11 @@ def window_function_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     fcd = position_events(messages(spark, data_dir, "fcd"))
     ems_out = apply_window(
         ems, ["zone"], TUMBLING_5S, "event_time", _describe_emissions, RESULT_SCHEMA,
-        partial=_summarize, partial_schema=SUMMARY_SCHEMA
+        partial=_summarize, partial_schema=SUMMARY_SCHEMA, rows_as="numpy",
     )
     fcd_out = apply_window(
         fcd, ["lane", "zone"], TUMBLING_5S, "event_time", _describe_positions, RESULT_SCHEMA,
-        partial=_summarize, partial_schema=SUMMARY_SCHEMA
+        partial=_summarize, partial_schema=SUMMARY_SCHEMA, rows_as="numpy",
     )
     cols = ["feed", "lane", "zone", "window_start", "window_end", "summary"]
     ems_out = ems_out.withColumn("lane", F.lit(None).cast("string"))

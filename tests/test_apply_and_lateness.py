@@ -111,3 +111,25 @@ def test_late_rows_are_those_behind_the_watermark(spark):
             want.add((p, o))
     assert kept == want
     assert 0 < len(rows) - len(kept) < len(rows)
+
+
+def test_groups_spanning_many_arrow_batches(spark):
+    """The hot key's groups run across batch boundaries; each is still seen whole, once."""
+    df, data = _rows(spark, n=4000, seed=9)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "37")
+    try:
+        for rows_as in ("pandas", "numpy"):
+            def fn(key, window, rows):
+                ids = rows["id"] if rows_as == "numpy" else rows["id"].to_numpy()
+                return {"n": len(ids), "ids": int(np.sum(ids))}
+
+            got = apply_window(df, ["k"], TUMBLING_5S, "ts", fn, "n long, ids long", rows_as=rows_as).toPandas()
+            want = {}
+            for i, k, s, v in data:
+                n, ids = want.get((k, (s - s % 5) * 1000), (0, 0))
+                want[(k, (s - s % 5) * 1000)] = (n + 1, ids + i)
+            assert len(got) == len(want)
+            for r in got.itertuples():
+                assert (r.n, r.ids) == want[(None if pd.isna(r.k) else r.k, r.window_start)]
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
