@@ -9,7 +9,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadgrid.functions.fields import field, number, split_fields, strip_blanks
-from roadgrid.operators.records import EMS_FIELD_COUNT, EMS_X, EMS_Y, FCD_FIELD_COUNT, FCD_X, FCD_Y, POLLUTANTS
+from roadgrid.operators.records import (
+    EMS_FIELD_COUNT,
+    EMS_X,
+    EMS_Y,
+    FCD_FIELD_COUNT,
+    FCD_X,
+    FCD_Y,
+    POLLUTANTS,
+    distinct_records,
+)
 
 
 def _blank_body(fields: Column) -> Column:
@@ -77,11 +86,10 @@ def trace_line_problem(lines: DataFrame, feed: str, line: str = "line") -> DataF
 def flagged_once(checked: DataFrame, key: list[str], payload: list[str] = ()) -> DataFrame:
     """Rows with a reason, one per key, shuffling only narrow rows.
 
-    The reason is computed where the data is read; the de-duplication then
-    moves the key, the reason and, for flagged rows only, the payload
-    columns. Filtering after the de-duplicating aggregate also keeps the
-    optimizer from evaluating the checks twice.
+    The reason is computed where the data is read and only flagged rows
+    reach the de-duplicating shuffle, carrying the key, the reason and the
+    payload columns.
     """
     carried = [F.when(F.col("reason").isNotNull(), F.col(c)).alias(c) for c in payload]
     narrow = checked.select(*key, "reason", *carried)
-    return narrow.dropDuplicates(key).where(F.col("reason").isNotNull())
+    return distinct_records(narrow, key).where(F.col("reason").isNotNull())

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from roadgrid.functions.clock import parse_calendar_utc
 from roadgrid.functions.fields import cut_lane, decode_utf8, field, number, split_fields
@@ -35,15 +36,30 @@ def record_lines(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     return messages.select(*RECORD_KEY, *keep, decode_utf8("msg_value").alias("line"))
 
 
-def distinct_records(df: DataFrame) -> DataFrame:
-    """One row per (msg_partition, msg_offset).
+_FIXED_WIDTH = (T.NumericType, T.BooleanType, T.DateType, T.TimestampType, T.TimestampNTZType)
 
-    Rows that share a partition and offset are one record landed twice and
-    are identical, so any survivor is exact. Spark plans this as a hash
-    aggregate: copies are merged map-side before the shuffle, so even a
-    record copied many times costs one row per task after the combine.
+
+def distinct_records(df: DataFrame, key: list[str] = RECORD_KEY) -> DataFrame:
+    """One row per ``key`` (by default one per landed record).
+
+    Rows that share a key are one record landed twice and are identical,
+    so any survivor is exact. Text and binary columns, which follow from
+    the key, are grouped on together with it, and fixed-width columns are
+    carried with ``first``: that keeps the whole step a hash aggregate (a
+    ``first`` over text would force a sort-based one). Copies are merged
+    map-side before the shuffle, so even a record copied many times costs
+    one row per task after the combine. Filters on the carried columns stay
+    above the aggregate instead of being re-evaluated inside the parse.
     """
-    return df.dropDuplicates(RECORD_KEY)
+    rest = [f for f in df.schema.fields if f.name not in key]
+    grouped = [f.name for f in rest if not isinstance(f.dataType, _FIXED_WIDTH)]
+    carried = [f.name for f in rest if isinstance(f.dataType, _FIXED_WIDTH)]
+    if not grouped:
+        return df.dropDuplicates(key)
+    if not carried:
+        return df.dropDuplicates([*key, *grouped])
+    deduped = df.groupBy(*key, *grouped).agg(*[F.first(c).alias(c) for c in carried])
+    return deduped.select(*df.columns)
 
 
 def event_time(text: Column, time_format: str = "calendar") -> Column:

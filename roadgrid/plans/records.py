@@ -24,7 +24,10 @@ FINE_GRID = Grid(8, 8)
 
 def message_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both input topics as text lines, one per landed record (copies landed twice count once)."""
-    feeds = [decode_lines(distinct_records(messages(spark, data_dir, feed)), feed) for feed in ("ems", "fcd")]
+    feeds = [
+        decode_lines(distinct_records(messages(spark, data_dir, feed).select(*RECORD_KEY, "msg_ts", "msg_value")), feed)
+        for feed in ("ems", "fcd")
+    ]
     return feeds[0].unionByName(feeds[1])
 
 

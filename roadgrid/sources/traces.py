@@ -30,7 +30,10 @@ def scan_trace_file(spark: SparkSession, path: str) -> DataFrame:
 def trace_body_lines(trace_lines: DataFrame) -> DataFrame:
     """Lines after the header (line 0) of each trace, each (trace_id, line_no) once.
 
-    Rows loaded twice are identical, so keeping any one of them is exact.
+    Rows loaded twice are identical, so keeping any one of them is exact;
+    the line is grouped on with its key so the step stays a hash aggregate.
     The ``line_no > 0`` filter reaches the Parquet scan.
     """
-    return trace_lines.where(F.col("line_no") > 0).dropDuplicates(["trace_id", "line_no"])
+    from roadgrid.operators.records import distinct_records
+
+    return distinct_records(trace_lines.where(F.col("line_no") > 0), ["trace_id", "line_no"])
