@@ -3,6 +3,7 @@
     python -m roadgrid list
     python -m roadgrid run JOB DATA_DIR [--out PATH] [--show N]
     python -m roadgrid explain JOB DATA_DIR
+    python -m roadgrid publish {ingest_emission_trace,ingest_position_trace} DATA_DIR --servers HOST:PORT
     python -m roadgrid stream KIND --checkpoint DIR (--landed PATH | --servers HOST:PORT --topic NAME)
                               [--out-topic NAME] [--result PATH] [--strict]
 
@@ -20,6 +21,7 @@ from pyspark.sql import SparkSession
 from roadgrid.plans.catalog import JOBS
 from roadgrid.sources.messages import landed_message_stream, topic_stream
 from roadgrid.streaming import jobs as streaming_jobs
+from roadgrid.streaming.sinks import publish_replay
 
 STREAMS = {
     "running-means": streaming_jobs.start_running_means,
@@ -52,6 +54,10 @@ def _parser() -> argparse.ArgumentParser:
     explain = sub.add_parser("explain", help="print a job's physical plan")
     explain.add_argument("job", choices=sorted(JOBS))
     explain.add_argument("data_dir")
+    publish = sub.add_parser("publish", help="replay archived traces into their runs' topics")
+    publish.add_argument("job", choices=["ingest_emission_trace", "ingest_position_trace"])
+    publish.add_argument("data_dir")
+    publish.add_argument("--servers", required=True, help="broker bootstrap servers")
     stream = sub.add_parser("stream", help="start a streaming job")
     stream.add_argument("kind", choices=sorted(STREAMS))
     stream.add_argument("--checkpoint", required=True, help="checkpoint folder on shared storage")
@@ -83,6 +89,9 @@ def main(argv: list[str] | None = None) -> int:
         if not args.out and not args.show:
             result.write.format("noop").mode("overwrite").save()
         return 0
+    if args.command == "publish":
+        publish_replay(JOBS[args.job](spark, args.data_dir), args.servers)
+        return 0
     if args.command == "explain":
         JOBS[args.job](spark, args.data_dir).explain("formatted")
         return 0

@@ -32,6 +32,18 @@ def topic_payload(df: DataFrame, text: TextFn, topic: str | None = None) -> Data
     return df.select(value, F.lit(topic).alias("topic"))
 
 
+def replay_payload(values: DataFrame) -> DataFrame:
+    """Replay rows (``topic, value`` text) as unkeyed UTF-8 records addressed to their own topics."""
+    from pyspark.sql import functions as F
+
+    return values.select(F.col("value").cast("binary").alias("value"), F.col("topic"))
+
+
+def publish_replay(values: DataFrame, servers: str, acks: str = "all", linger_ms: int = 10) -> None:
+    """Send replayed trace lines to each row's topic from the executors, waiting for all replicas."""
+    replay_payload(values).write.format("kafka").options(**kafka_write_options(servers, acks, linger_ms)).save()
+
+
 @dataclass(frozen=True)
 class ConsoleSink:
     """Print up to ``max_rows`` text lines of each result, untruncated."""

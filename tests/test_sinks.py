@@ -10,7 +10,7 @@ from roadgrid.operators.metrics import lane_counts
 from roadgrid.operators.windows import TUMBLING_5S
 from roadgrid.plans.observations import position_events
 from roadgrid.sources.messages import decode_lines, topic_stream_options
-from roadgrid.streaming.sinks import ConsoleSink, TableSink, kafka_write_options, tee, topic_payload
+from roadgrid.streaming.sinks import ConsoleSink, TableSink, kafka_write_options, replay_payload, tee, topic_payload
 from tests.helpers import FCD_TRACE, records, retimed
 
 
@@ -69,3 +69,11 @@ def test_per_batch_table_sink_rewrites_a_retried_batch(spark, tmp_path):
     got = spark.read.parquet(out).groupBy("batch").count().orderBy("batch").collect()
     assert [(r.batch, r["count"]) for r in got] == [(0, 2), (1, 3)]
     assert os.path.isdir(os.path.join(out, "batch=1"))
+
+
+def test_replay_payload_addresses_each_record_to_its_run_topic(spark):
+    values = spark.createDataFrame([(1, 1, "ems-a", "2024-01-01 00:00:01;1"), (2, 1, "ems-b", "1000;1")],
+                                   "run_id long, line_no long, topic string, value string")
+    got = sorted((r.topic, bytes(r.value).decode()) for r in replay_payload(values).collect())
+    assert got == [("ems-a", "2024-01-01 00:00:01;1"), ("ems-b", "1000;1")]
+    assert replay_payload(values).schema.simpleString() == "struct<value:binary,topic:string>"
