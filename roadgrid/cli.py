@@ -69,6 +69,8 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--strict", action="store_true", help="stop at the first malformed record")
     stream.add_argument("--max-files", type=int, help="files per micro-batch when streaming a folder")
     stream.add_argument("--once", action="store_true", help="process what is there, then stop")
+    stream.add_argument("--clock", choices=["arrival", "processing"], default="arrival",
+                        help="window clock of the final jobs")
     return p
 
 
@@ -106,6 +108,9 @@ def main(argv: list[str] | None = None) -> int:
         options.update(servers=args.servers, out_topic=args.out_topic, dedupe_within=dedupe)
     if args.kind.startswith("final"):
         options["on_error"] = "fail" if args.strict else "drop"
+        options["clock"] = args.clock
+        if args.clock == "processing":
+            options["dedupe_within"] = None
     query = STREAMS[args.kind](records, args.checkpoint, **options)
     query.awaitTermination()
     return 0

@@ -81,24 +81,26 @@ def position_events(
 
 
 def emission_arrivals(
-    msgs: DataFrame, grid: Grid = DEFAULT_GRID, on_error: str = "drop", dedupe: bool = True
+    msgs: DataFrame, grid: Grid = DEFAULT_GRID, on_error: str = "drop", dedupe: bool = True,
+    keep: tuple[str, ...] = ("msg_ts",),
 ) -> DataFrame:
-    """Complete emission records on the arrival clock: ``..., msg_ts, CO..PMx, zone``.
+    """Complete emission records with their clock columns: ``..., *keep, CO..PMx, zone``.
 
     A record needs at least 20 fields and numeric pollutants and position;
     field 0 is not read. ``on_error="fail"`` stops at the first other one.
     """
-    parsed = parse_emissions(record_lines(msgs, keep=("msg_ts",)))
-    typed = _dedupe(parsed.select(*RECORD_KEY, "msg_ts", *POLLUTANTS, "x", "y", "n_fields"), dedupe)
+    parsed = parse_emissions(record_lines(msgs, keep=keep))
+    typed = _dedupe(parsed.select(*RECORD_KEY, *keep, *POLLUTANTS, "x", "y", "n_fields"), dedupe)
     kept = assign_zone(keep_or_fail(typed, emissions_complete(), on_error, "emission"), grid)
-    return kept.where(F.col("zone").isNotNull()).select(*RECORD_KEY, "msg_ts", *POLLUTANTS, "zone")
+    return kept.where(F.col("zone").isNotNull()).select(*RECORD_KEY, *keep, *POLLUTANTS, "zone")
 
 
 def position_arrivals(
-    msgs: DataFrame, grid: Grid = DEFAULT_GRID, lane_index: int = 3, on_error: str = "drop", dedupe: bool = True
+    msgs: DataFrame, grid: Grid = DEFAULT_GRID, lane_index: int = 3, on_error: str = "drop", dedupe: bool = True,
+    keep: tuple[str, ...] = ("msg_ts",),
 ) -> DataFrame:
-    """Complete position records on the arrival clock: ``..., msg_ts, lane, zone``."""
-    parsed = parse_positions(record_lines(msgs, keep=("msg_ts",)), lane_index=lane_index)
-    typed = _dedupe(parsed.select(*RECORD_KEY, "msg_ts", "lane", "x", "y", "n_fields"), dedupe)
+    """Complete position records with their clock columns: ``..., *keep, lane, zone``."""
+    parsed = parse_positions(record_lines(msgs, keep=keep), lane_index=lane_index)
+    typed = _dedupe(parsed.select(*RECORD_KEY, *keep, "lane", "x", "y", "n_fields"), dedupe)
     kept = assign_zone(keep_or_fail(typed, positions_complete(), on_error, "position"), grid)
-    return kept.where(F.col("zone").isNotNull()).select(*RECORD_KEY, "msg_ts", "lane", "zone")
+    return kept.where(F.col("zone").isNotNull()).select(*RECORD_KEY, *keep, "lane", "zone")

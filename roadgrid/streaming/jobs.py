@@ -37,11 +37,33 @@ from roadgrid.operators.formats import (
 from roadgrid.operators.metrics import busiest_order, lane_counts, zone_means
 from roadgrid.operators.formats import window_bounds_ms
 from roadgrid.operators.records import RECORD_KEY
-from roadgrid.operators.windows import SLIDING_5S_BY_1S, TUMBLING_5S, TimeWindows
+from roadgrid.operators.windows import SLIDING_5S_BY_1S, TUMBLING_5S, TimeWindows, processing_clock
 from roadgrid.plans.observations import emission_arrivals, emission_events, position_arrivals, position_events
 from roadgrid.streaming.sinks import ConsoleSink, TableSink, TopicSink, tee
 
 DEFAULT_DEDUPE = "10 minutes"
+CLOCKS = ("arrival", "processing")
+
+
+def _clocked(records: DataFrame, clock: str, close_after: str, dedupe_within: str | None) -> tuple[DataFrame, str]:
+    """Records with the watermarked clock column the windows group on, and its name.
+
+    ``arrival`` is the broker time ``msg_ts``; landed copies are dropped
+    within that watermark. ``processing`` is the micro-batch's own
+    ``current_timestamp()``, as a record-at-a-time consumer's wall clock;
+    copies cannot be matched on it, so it takes input without copies (a
+    live topic) and ``dedupe_within`` must be None.
+    """
+    if clock == "arrival":
+        clocked = records.withWatermark("msg_ts", close_after)
+        if dedupe_within is not None:
+            clocked = clocked.dropDuplicatesWithinWatermark(RECORD_KEY)
+        return clocked, "msg_ts"
+    if clock == "processing":
+        if dedupe_within is not None:
+            raise ValueError("processing-time windows take input without landed copies; pass dedupe_within=None")
+        return processing_clock(records).withWatermark("proc_time", close_after), "proc_time"
+    raise ValueError(f"clock must be one of {CLOCKS}, got {clock!r}")
 
 
 def _dedupe(records: DataFrame, within: str | None) -> DataFrame:
@@ -139,21 +161,21 @@ def start_final_means(
     console: bool = True,
     console_rows: int = 20,
     dedupe_within: str | None = DEFAULT_DEDUPE,
+    clock: str = "arrival",
     trigger: dict | None = None,
     name: str | None = None,
 ) -> StreamingQuery:
-    """Rounded means per zone and arrival-time window, each window emitted once when it closes.
+    """Rounded means per zone and window of ``clock``, each window emitted once when it closes.
 
-    The clock is ``msg_ts``; a window closes once records that arrived
-    ``close_after`` past its end have been seen. ``on_error="fail"`` stops
-    the query at the first malformed record, ``"drop"`` quarantines it.
-    Rows are written as bar-framed lines to the console and output topic.
+    On the arrival clock (``msg_ts``) a window closes once records that
+    arrived ``close_after`` past its end have been seen; on the processing
+    clock, once a later micro-batch starts after it. ``on_error="fail"``
+    stops the query at the first malformed record, ``"drop"`` quarantines
+    it. Rows are written as bar-framed lines to the console and output topic.
     """
-    clocked = records.withWatermark("msg_ts", close_after)
-    if dedupe_within is not None:
-        clocked = clocked.dropDuplicatesWithinWatermark(RECORD_KEY)
-    arrivals = emission_arrivals(clocked, grid, on_error, dedupe=False)
-    result = window_bounds_ms(zone_means(arrivals, windows, ts="msg_ts", rounded=True))
+    clocked, ts = _clocked(records, clock, close_after, dedupe_within)
+    arrivals = emission_arrivals(clocked, grid, on_error, dedupe=False, keep=(ts,))
+    result = window_bounds_ms(zone_means(arrivals, windows, ts=ts, rounded=True))
     sinks = _sinks(console, console_rows, servers, out_topic, result_path,
                    emission_framed_line, emission_framed_line, per_batch=True)
     return _start(result, "append", sinks, checkpoint, trigger, name)
@@ -173,15 +195,14 @@ def start_final_counts(
     console: bool = True,
     console_rows: int = 20,
     dedupe_within: str | None = DEFAULT_DEDUPE,
+    clock: str = "arrival",
     trigger: dict | None = None,
     name: str | None = None,
 ) -> StreamingQuery:
-    """Lane counts per zone and arrival-time window, each window emitted once when it closes."""
-    clocked = records.withWatermark("msg_ts", close_after)
-    if dedupe_within is not None:
-        clocked = clocked.dropDuplicatesWithinWatermark(RECORD_KEY)
-    arrivals = position_arrivals(clocked, grid, lane_index, on_error, dedupe=False)
-    result = window_bounds_ms(lane_counts(arrivals, windows, ts="msg_ts"))
+    """Lane counts per zone and window of ``clock``, each window emitted once when it closes."""
+    clocked, ts = _clocked(records, clock, close_after, dedupe_within)
+    arrivals = position_arrivals(clocked, grid, lane_index, on_error, dedupe=False, keep=(ts,))
+    result = window_bounds_ms(lane_counts(arrivals, windows, ts=ts))
     sinks = _sinks(console, console_rows, servers, out_topic, result_path,
                    count_framed_line, count_framed_line, per_batch=True)
     return _start(result, "append", sinks, checkpoint, trigger, name)

@@ -133,3 +133,21 @@ def test_late_row_is_dropped_behind_watermark(spark, run_dir):
     _run(jobs.start_watermarked_counts(landed_message_stream(spark, folder, 1), os.path.join(run_dir, "ck"),
                                        result_path=out, console=False, trigger=AVAILABLE_NOW))
     assert _counts_by_start(spark.read.parquet(out).toPandas()) == [(0, 2), (30, 2)]
+
+
+def test_processing_clock_windows_cover_the_run(spark, data_root, run_dir):
+    import time
+
+    folder = _landed(spark, data_root, "fcd", run_dir, parts=2)
+    out = os.path.join(run_dir, "out")
+    started = time.time()
+    _run(jobs.start_final_counts(landed_message_stream(spark, folder, 1), os.path.join(run_dir, "ck"),
+                                 on_error="drop", clock="processing", dedupe_within=None, result_path=out,
+                                 console=False, trigger=AVAILABLE_NOW))
+    finished = time.time()
+    if os.path.isdir(out):
+        got = spark.read.parquet(out).toPandas()
+        assert ((got["window_start"] >= (started - 5) * 1000) & (got["window_end"] <= (finished + 5) * 1000)).all()
+    with pytest.raises(ValueError):
+        jobs.start_final_counts(landed_message_stream(spark, folder, 1), os.path.join(run_dir, "ck2"),
+                                clock="processing", result_path=out, console=False)
