@@ -303,7 +303,7 @@ fcd_messages AS (SELECT run_id AS msg_partition, line_no AS msg_offset, NULL::TI
 SELECT lane, zone, {_ts_bounds()}, count(*) AS count FROM {_sliding_seconds('fcd_events')} w GROUP BY lane, zone, s"""
 
 
-def reference_sql() -> dict[str, str]:
+def expected_sql() -> dict[str, str]:
     """Query name -> DuckDB statement."""
     return {
         "emissions_running_means": EMISSIONS_RUNNING_MEANS_SQL,

@@ -18,7 +18,7 @@ def calendar(seconds: float) -> str:
 
 def records(spark: SparkSession, lines: list[str], arrival_seconds: list[float] | None = None,
             partition: int = 0) -> DataFrame:
-    """Landed records holding ``lines``, one offset each, arriving at the given seconds."""
+    """Made-up landed records holding ``lines``, one offset each, arriving at the given seconds."""
     arrival_seconds = arrival_seconds or [float(i) for i in range(len(lines))]
     rows = [
         (partition, i, START + dt.timedelta(seconds=a), "topic", None, bytearray(line.encode()))
@@ -36,7 +36,7 @@ def retimed(trace_lines: list[str]) -> list[str]:
     return out
 
 
-# Emission trace body lines: CO, CO2, HC, NOx, PMx in fields 1-5, x and y in fields 18-19.
+# Made-up emission trace body lines: CO, CO2, HC, NOx, PMx in fields 1-5, x and y in fields 18-19.
 EMS_TRACE = [
     "0.00;1;10;0.5;2;0.25;;;;;;;;;;;;;100;100",
     "1.00;3;30;1.5;4;0.75;;;;;;;;;;;;;200;200",
@@ -44,7 +44,7 @@ EMS_TRACE = [
     "5.00;5;50;2.5;6;1.25;;;;;;;;;;;;;100;100",
 ]
 
-# Position trace body lines: angle in field 1, lane in field 3, x and y in fields 8-9.
+# Made-up position trace body lines: angle in field 1, lane in field 3, x and y in fields 8-9.
 FCD_TRACE = [
     "0.00;;;;;;;;;",
     "1.00;90;;12#0_0;;;;;100;100",

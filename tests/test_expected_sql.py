@@ -8,11 +8,11 @@ import pandas as pd
 import pytest
 
 from roadgrid.plans.catalog import JOBS
-from roadgrid.plans.reference_sql import reference_sql, unrounded_twin
+from roadgrid.plans.expected_sql import expected_sql, unrounded_twin
 from tests.frames import assert_same_rows, duck, duck_rows, spark_rows
 
-ROUNDED = sorted(n for n in reference_sql() if unrounded_twin(n) is not None)
-EXACT = sorted(n for n in reference_sql() if n not in ROUNDED)
+ROUNDED = sorted(n for n in expected_sql() if unrounded_twin(n) is not None)
+EXACT = sorted(n for n in expected_sql() if n not in ROUNDED)
 MEANS = ["avg_CO", "avg_CO2", "avg_HC", "avg_NOx", "avg_PMx"]
 _NUM = re.compile(r"-?\d+\.\d+")
 
@@ -27,10 +27,10 @@ def dataset(request, data_root):
 
 @pytest.mark.slow
 @pytest.mark.parametrize("name", EXACT)
-def test_job_matches_reference_sql(spark, dataset, name):
+def test_job_matches_expected_sql(spark, dataset, name):
     path, con = dataset
     got = spark_rows(JOBS[name](spark, path))
-    want = duck_rows(con, reference_sql()[name])
+    want = duck_rows(con, expected_sql()[name])
     assert_same_rows(got, want)
 
 
@@ -47,11 +47,11 @@ def _rounded_ok(got: pd.Series, want: pd.Series, raw: pd.Series) -> pd.Series:
 
 @pytest.mark.slow
 @pytest.mark.parametrize("name", ROUNDED)
-def test_rounded_job_matches_reference_sql(spark, dataset, name):
-    """Rounded means equal the reference's, except that means within 1e-9 of a tie may round either way."""
+def test_rounded_job_matches_expected_sql(spark, dataset, name):
+    """Rounded means equal the expected ones, except that means within 1e-9 of a tie may round either way."""
     path, con = dataset
     got = spark_rows(JOBS[name](spark, path))
-    want = duck_rows(con, reference_sql()[name])
+    want = duck_rows(con, expected_sql()[name])
     raw = duck_rows(con, unrounded_twin(name))
     assert len(got) == len(want) == len(raw)
     keys = ["zone", "window_start"]
