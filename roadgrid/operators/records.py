@@ -71,43 +71,81 @@ def event_time(text: Column, time_format: str = "calendar") -> Column:
     raise ValueError(f"time_format must be one of {TIME_FORMATS}, got {time_format!r}")
 
 
-def parse_emissions(lines: DataFrame, time_format: str = "calendar", line: str = "line") -> DataFrame:
-    """Add ``event_time, CO, CO2, HC, NOx, PMx, x, y, n_fields`` to each line."""
-    with_fields = lines.withColumn("_fields", split_fields(line))
+FIELD_TYPES = ("string", "double", "calendar", "elapsed_ms", "lane")
+
+
+def _typed_field(text: Column, kind: str) -> Column:
+    if kind == "string":
+        return text
+    if kind == "double":
+        return number(text)
+    if kind in TIME_FORMATS:
+        return event_time(text, kind)
+    if kind == "lane":
+        return cut_lane(text)
+    raise ValueError(f"field type must be one of {FIELD_TYPES}, got {kind!r}")
+
+
+def parse_delimited(
+    lines: DataFrame, spec: list[tuple[int, str, str]], line: str = "line", sep: str = ";"
+) -> DataFrame:
+    """Add one typed column per ``(index, name, type)`` entry, plus ``n_fields``.
+
+    The line is split once on ``sep`` with no quoting, empty fields kept.
+    Types: ``string`` (as is), ``double`` (strict number), ``calendar`` or
+    ``elapsed_ms`` (event time), ``lane`` (text before the first '#'). A
+    field past the end of the line, or one that does not parse, is null.
+    """
+    split = F.split(F.col(line), sep, -1) if sep != ";" else split_fields(line)
+    with_fields = lines.withColumn("_fields", split)
     f = F.col("_fields")
-    typed = [
-        event_time(field(f, 0), time_format).alias("event_time"),
-        *[number(field(f, i + 1)).alias(name) for i, name in enumerate(POLLUTANTS)],
-        number(field(f, EMS_X)).alias("x"),
-        number(field(f, EMS_Y)).alias("y"),
-        F.size(f).alias("n_fields"),
+    typed = [_typed_field(field(f, i), kind).alias(name) for i, name, kind in spec]
+    return with_fields.select(*[c for c in lines.columns], *typed, F.size(f).alias("n_fields"))
+
+
+def emission_spec(time_format: str = "calendar") -> list[tuple[int, str, str]]:
+    """Fields an emission line is read for: time, five pollutants, x and y."""
+    return [
+        (0, "event_time", time_format),
+        *[(i + 1, name, "double") for i, name in enumerate(POLLUTANTS)],
+        (EMS_X, "x", "double"),
+        (EMS_Y, "y", "double"),
     ]
-    return with_fields.select(*[c for c in lines.columns], *typed)
+
+
+def position_spec(time_format: str = "calendar", lane_index: int = FCD_LANE) -> list[tuple[int, str, str]]:
+    """Fields a position line is read for: time, raw and cut lane, x, y and field 1."""
+    return [
+        (0, "event_time", time_format),
+        (lane_index, "raw_lane", "string"),
+        (lane_index, "lane", "lane"),
+        (FCD_X, "x", "double"),
+        (FCD_Y, "y", "double"),
+        (1, "step_field", "string"),
+    ]
+
+
+def parse_emissions(lines: DataFrame, time_format: str = "calendar", line: str = "line") -> DataFrame:
+    """Add ``event_time, CO, CO2, HC, NOx, PMx, x, y, n_fields`` to each line."""
+    return parse_delimited(lines, emission_spec(time_format), line)
 
 
 def parse_positions(
     lines: DataFrame, time_format: str = "calendar", lane_index: int = FCD_LANE, line: str = "line"
 ) -> DataFrame:
-    """Add ``event_time, raw_lane, lane, x, y, n_fields, step_field`` to each line.
+    """Add ``event_time, raw_lane, lane, x, y, step_field, n_fields`` to each line.
 
     ``lane_index`` picks the lane field: 3 holds the lane id; 1 (the heading
     angle in this layout) is what one consumer variant keys on. ``lane`` is
     the raw value cut before its first '#'. ``step_field`` is field 1,
     which is empty on an empty time step.
     """
-    with_fields = lines.withColumn("_fields", split_fields(line))
-    f = F.col("_fields")
-    raw_lane = field(f, lane_index)
-    typed = [
-        event_time(field(f, 0), time_format).alias("event_time"),
-        raw_lane.alias("raw_lane"),
-        cut_lane(raw_lane).alias("lane"),
-        number(field(f, FCD_X)).alias("x"),
-        number(field(f, FCD_Y)).alias("y"),
-        F.size(f).alias("n_fields"),
-        field(f, 1).alias("step_field"),
-    ]
-    return with_fields.select(*[c for c in lines.columns], *typed)
+    return parse_delimited(lines, position_spec(time_format, lane_index), line)
+
+
+def normalize_lane(df: DataFrame, column: str = "lane", out: str | None = None) -> DataFrame:
+    """Replace (or add as ``out``) a lane id column by its road id: '12#3_0' -> '12'."""
+    return df.withColumn(out or column, cut_lane(F.col(column)))
 
 
 def emissions_complete() -> Column:

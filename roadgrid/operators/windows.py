@@ -78,3 +78,13 @@ def processing_clock(df: DataFrame, clock: str | None = None, name: str = "proc_
     timestamp column to use instead, which makes runs repeatable.
     """
     return df.withColumn(name, F.current_timestamp() if clock is None else F.col(clock))
+
+
+def with_event_time(df: DataFrame, ms_col: str, delay_s: float = 10, out: str = "event_time") -> DataFrame:
+    """Event time from a column of elapsed milliseconds, with ``delay_s`` of allowed lateness.
+
+    On a stream the watermark lets append-mode windows close and drops rows
+    that arrive behind it; on a batch it has no effect.
+    """
+    stamped = df.withColumn(out, F.timestamp_millis(F.col(ms_col).cast("long")))
+    return stamped.withWatermark(out, _interval(delay_s))

@@ -177,3 +177,24 @@ def test_scan_trace_file_skips_only_the_header(spark, scratch, tmp_path):
     (folder / "b.csv").write_text("step;co\r\n5.00;\"3\"\r\n")
     got = sorted(r.line for r in scan_trace_file(spark, str(folder)).collect())
     assert got == ["0.00;1", "1.00;2 ", '5.00;"3"']
+
+
+def test_parse_delimited_by_spec(spark):
+    from roadgrid.operators.records import normalize_lane, parse_delimited
+
+    lines = spark.createDataFrame([("1500;12#3_0;x;2.5",), ("abc;;",), ("7",)], "line string")
+    spec = [(0, "t", "elapsed_ms"), (1, "lane", "lane"), (2, "tag", "string"), (3, "v", "double")]
+    got = [tuple(r) for r in parse_delimited(lines, spec).select("lane", "tag", "v", "n_fields", F.unix_millis("t")).collect()]
+    assert got == [("12", "x", 2.5, 4, 1500), ("", "", None, 3, None), (None, None, None, 1, 7)]
+    with pytest.raises(ValueError):
+        parse_delimited(lines, [(0, "t", "int")])
+    lanes = spark.createDataFrame([("12#3_0",), (":j1_0",)], "lane string")
+    assert [r.lane for r in normalize_lane(lanes).collect()] == ["12", ":j1_0"]
+
+
+def test_elapsed_ms_event_time(spark):
+    from roadgrid.operators.windows import with_event_time
+
+    df = spark.createDataFrame([(1500,), (1000,)], "ms long")
+    got = [r.s for r in with_event_time(df, "ms").select(F.unix_millis("event_time").alias("s")).collect()]
+    assert got == [1500, 1000]
