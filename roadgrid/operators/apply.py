@@ -178,3 +178,68 @@ def apply_window(
 
     pieces = windowed.mapInPandas(summarize, StructType([*key_fields, *part_schema.fields]))
     return run_groups(pieces, part_names)
+
+
+def stream_apply_window(
+    df: DataFrame,
+    keys: Sequence[str],
+    windows: TimeWindows,
+    ts: str,
+    fn: GroupFn,
+    schema: str | StructType,
+    partial: PartialFn,
+    partial_schema: str | StructType,
+    rows_as: str = "numpy",
+) -> DataFrame:
+    """Streaming split-group form: ``fn`` once per (key, window) when the watermark passes its end.
+
+    ``df`` is a stream with a watermark on ``ts``. Each micro-batch's rows of
+    a group are folded by ``partial`` into one summary kept in the group's
+    state, so state holds one small row per group and micro-batch, never
+    the rows themselves. When the watermark passes the window end the
+    group times out, ``fn(key, window, partials)`` runs once, its row is
+    emitted (append mode) and the state is removed.
+    """
+    import json
+
+    if rows_as not in ("pandas", "numpy"):
+        raise ValueError("rows_as must be 'pandas' or 'numpy'")
+    keys = list(keys)
+    out_schema = _struct(schema)
+    part_schema = _struct(partial_schema)
+    part_names = [f.name for f in part_schema.fields]
+    names = [f.name for f in out_schema.fields]
+    windowed = windows.assign(df, ts).select(
+        *[c for c in df.columns],
+        F.unix_millis(windows.start()).alias("window_start"),
+        F.unix_millis(windows.end()).alias("window_end"),
+    )
+    group_cols = [*keys, "window_start", "window_end"]
+    key_fields = [windowed.schema[c] for c in group_cols]
+    result_schema = StructType([*key_fields, *out_schema.fields])
+    n_keys = len(keys)
+
+    def step(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        if state.hasTimedOut:
+            pieces = json.loads(state.get[0])
+            state.remove()
+            columns = {n: np.array([p[n] for p in pieces]) for n in part_names}
+            payload = columns if rows_as == "numpy" else pd.DataFrame(columns)
+            window = (int(key[n_keys]), int(key[n_keys + 1]))
+            result = fn(tuple(_plain(k) for k in key[:n_keys]), window, payload)
+            yield pd.DataFrame.from_records([(*key, *[result.get(n) for n in names])], columns=[*group_cols, *names])
+            return
+        pieces = json.loads(state.get[0]) if state.exists else []
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            frame = _Frame(pdf, rows_as)
+            summary = partial(frame.rows(0, len(frame.pdf)))
+            pieces.append({n: _plain(summary.get(n)) for n in part_names})
+        state.update((json.dumps(pieces),))
+        state.setTimeoutTimestamp(int(key[n_keys + 1]))
+        yield pd.DataFrame(columns=[*group_cols, *names])
+
+    return windowed.groupBy(*group_cols).applyInPandasWithState(
+        step, result_schema, "pieces string", "append", "EventTimeTimeout"
+    )

@@ -257,3 +257,47 @@ def start_watermarked_counts(
     sinks = _sinks(console, console_rows, None, None, result_path, count_console_line, count_result_value,
                    per_batch=True)
     return _start(result, "append", sinks, checkpoint, trigger, name)
+
+
+def start_window_summaries(
+    records: DataFrame,
+    checkpoint: str,
+    feed: str = "ems",
+    delay: str = "10 seconds",
+    windows: TimeWindows = TUMBLING_5S,
+    grid: Grid = DEFAULT_GRID,
+    result_path: str | None = None,
+    console: bool = True,
+    console_rows: int = 20,
+    trigger: dict | None = None,
+    name: str | None = None,
+) -> StreamingQuery:
+    """The per-window Python summaries of ``window_function_apply`` on a stream.
+
+    Event-time windows close when a ``delay`` watermark passes their end;
+    each group's summary is emitted once. Landed copies are removed within
+    the same watermark.
+    """
+    from pyspark.sql import functions as F
+
+    from roadgrid.operators.apply import stream_apply_window
+    from roadgrid.plans.windowing import (
+        RESULT_SCHEMA,
+        SUMMARY_SCHEMA,
+        _describe_emissions,
+        _describe_positions,
+        _summarize,
+    )
+
+    if feed == "ems":
+        events, keys, describe = emission_events(records, grid, dedupe=False), ["zone"], _describe_emissions
+    elif feed == "fcd":
+        events, keys, describe = position_events(records, grid, dedupe=False), ["lane", "zone"], _describe_positions
+    else:
+        raise ValueError(f"feed must be 'ems' or 'fcd', got {feed!r}")
+    deduped = _event_watermarked(events, delay).dropDuplicatesWithinWatermark(RECORD_KEY)
+    result = stream_apply_window(deduped, keys, windows, "event_time", describe, RESULT_SCHEMA,
+                                 partial=_summarize, partial_schema=SUMMARY_SCHEMA)
+    sinks = _sinks(console, console_rows, None, None, result_path,
+                   lambda d: F.concat_ws(" ", *[F.col(c).cast("string") for c in d.columns]), None, per_batch=True)
+    return _start(result, "append", sinks, checkpoint, trigger, name)

@@ -151,3 +151,37 @@ def test_processing_clock_windows_cover_the_run(spark, data_root, run_dir):
     with pytest.raises(ValueError):
         jobs.start_final_counts(landed_message_stream(spark, folder, 1), os.path.join(run_dir, "ck2"),
                                 clock="processing", result_path=out, console=False)
+
+
+def test_window_summaries_stream_matches_batch(spark, data_root, run_dir):
+    from roadgrid.functions import parse_calendar_utc
+    from roadgrid.plans.windowing import window_function_apply
+
+    msgs = spark.read.parquet(os.path.join(data_root, "sf0.001", "ems_messages.parquet"))
+    # batches in event-time order, so no row is behind the watermark and every closed window is complete
+    t = F.coalesce(F.unix_seconds(parse_calendar_utc(F.split(F.col("msg_value").cast("string"), ";")[0])), F.lit(0))
+    keyed = msgs.withColumn("msg_ts", F.timestamp_seconds(t))
+    folder = os.path.join(run_dir, "landed")
+    write_batches(spark, split_by_arrival(keyed, 4), folder)
+    out = os.path.join(run_dir, "out")
+    _run(jobs.start_window_summaries(landed_message_stream(spark, folder, 1), os.path.join(run_dir, "ck"),
+                                     feed="ems", result_path=out, console=False, trigger=AVAILABLE_NOW))
+    got = spark.read.parquet(out).drop("batch").toPandas()
+    want = window_function_apply(spark, os.path.join(data_root, "sf0.001")).where("feed = 'ems'").toPandas()
+    assert not got.duplicated(["zone", "window_start"]).any()
+    merged = got.merge(want, on=["zone", "window_start"], suffixes=("", "_batch"))
+    assert len(merged) == len(got)
+    import re
+
+    def numbers(text):
+        return [float(v) for v in re.findall(r"-?\d+\.?\d*", text)]
+
+    for a, b in zip(merged["summary"], merged["summary_batch"]):
+        assert re.sub(r"-?\d+\.?\d*", "#", a) == re.sub(r"-?\d+\.?\d*", "#", b)
+        for x, y in zip(numbers(a), numbers(b)):
+            # means summed in another order may round the other way only at a half-cent tie
+            tie = abs(((x + y) / 2 * 100) % 1 - 0.5) < 1e-6
+            assert x == y or (abs(x - y) <= 0.01 + 1e-9 and tie), (a, b)
+    # all windows that ended 10 s before the last event time are closed and emitted
+    last = want["window_end"].max()
+    assert len(got) >= (want["window_end"] <= last - 15000).sum()
