@@ -15,7 +15,7 @@ SUMMARY_SCHEMA = "n long, " + ", ".join(f"sum_{p} double, n_{p} long" for p in P
 RESULT_SCHEMA = "feed string, summary string"
 
 
-def _summarize(rows: dict) -> dict:
+def summarize_piece(rows: dict) -> dict:
     """Observation count and per-pollutant sum and count of one piece of a group."""
     out = {"n": len(rows["msg_offset"])}
     for p in POLLUTANTS:
@@ -26,7 +26,8 @@ def _summarize(rows: dict) -> dict:
     return out
 
 
-def _describe_emissions(key: tuple, window: tuple, pieces: dict) -> dict:
+def describe_emissions(key: tuple, window: tuple, pieces: dict) -> dict:
+    """Rounded mean of each pollutant over a group's summaries."""
     parts = []
     for p in POLLUTANTS:
         n = int(pieces[f"n_{p}"].sum())
@@ -34,7 +35,8 @@ def _describe_emissions(key: tuple, window: tuple, pieces: dict) -> dict:
     return {"feed": "ems", "summary": "; ".join(parts)}
 
 
-def _describe_positions(key: tuple, window: tuple, pieces: dict) -> dict:
+def describe_positions(key: tuple, window: tuple, pieces: dict) -> dict:
+    """Observation count over a group's summaries."""
     return {"feed": "fcd", "summary": f"Count: {int(pieces['n'].sum())}"}
 
 
@@ -49,12 +51,12 @@ def window_function_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     ems = emission_events(messages(spark, data_dir, "ems"))
     fcd = position_events(messages(spark, data_dir, "fcd"))
     ems_out = apply_window(
-        ems, ["zone"], TUMBLING_5S, "event_time", _describe_emissions, RESULT_SCHEMA,
-        partial=_summarize, partial_schema=SUMMARY_SCHEMA, rows_as="numpy",
+        ems, ["zone"], TUMBLING_5S, "event_time", describe_emissions, RESULT_SCHEMA,
+        partial=summarize_piece, partial_schema=SUMMARY_SCHEMA, rows_as="numpy",
     )
     fcd_out = apply_window(
-        fcd, ["lane", "zone"], TUMBLING_5S, "event_time", _describe_positions, RESULT_SCHEMA,
-        partial=_summarize, partial_schema=SUMMARY_SCHEMA, rows_as="numpy",
+        fcd, ["lane", "zone"], TUMBLING_5S, "event_time", describe_positions, RESULT_SCHEMA,
+        partial=summarize_piece, partial_schema=SUMMARY_SCHEMA, rows_as="numpy",
     )
     cols = ["feed", "lane", "zone", "window_start", "window_end", "summary"]
     ems_out = ems_out.withColumn("lane", F.lit(None).cast("string"))

@@ -33,9 +33,9 @@ from roadgrid.operators.formats import (
     emission_console_line,
     emission_framed_line,
     emission_result_value,
+    window_bounds_ms,
 )
 from roadgrid.operators.metrics import busiest_order, lane_counts, zone_means
-from roadgrid.operators.formats import window_bounds_ms
 from roadgrid.operators.records import RECORD_KEY
 from roadgrid.operators.windows import SLIDING_5S_BY_1S, TUMBLING_5S, TimeWindows, processing_clock
 from roadgrid.plans.observations import emission_arrivals, emission_events, position_arrivals, position_events
@@ -284,20 +284,20 @@ def start_window_summaries(
     from roadgrid.plans.windowing import (
         RESULT_SCHEMA,
         SUMMARY_SCHEMA,
-        _describe_emissions,
-        _describe_positions,
-        _summarize,
+        describe_emissions,
+        describe_positions,
+        summarize_piece,
     )
 
     if feed == "ems":
-        events, keys, describe = emission_events(records, grid, dedupe=False), ["zone"], _describe_emissions
+        events, keys, describe = emission_events(records, grid, dedupe=False), ["zone"], describe_emissions
     elif feed == "fcd":
-        events, keys, describe = position_events(records, grid, dedupe=False), ["lane", "zone"], _describe_positions
+        events, keys, describe = position_events(records, grid, dedupe=False), ["lane", "zone"], describe_positions
     else:
         raise ValueError(f"feed must be 'ems' or 'fcd', got {feed!r}")
     deduped = _event_watermarked(events, delay).dropDuplicatesWithinWatermark(RECORD_KEY)
     result = stream_apply_window(deduped, keys, windows, "event_time", describe, RESULT_SCHEMA,
-                                 partial=_summarize, partial_schema=SUMMARY_SCHEMA)
+                                 partial=summarize_piece, partial_schema=SUMMARY_SCHEMA)
     sinks = _sinks(console, console_rows, None, None, result_path,
                    lambda d: F.concat_ws(" ", *[F.col(c).cast("string") for c in d.columns]), None, per_batch=True)
     return _start(result, "append", sinks, checkpoint, trigger, name)
