@@ -83,13 +83,20 @@ def trace_line_problem(lines: DataFrame, feed: str, line: str = "line") -> DataF
     return lines.withColumn("reason", reason).drop("_fields")
 
 
+# Every quarantine reason, in the order the checks apply.
+REASONS = ("short", "bad_time", "empty_step", "no_position", "bad_number")
+
+
 def flagged_once(checked: DataFrame, key: list[str], payload: list[str] = ()) -> DataFrame:
-    """Rows with a reason, one per key, shuffling only narrow rows.
+    """Rows with a reason, one per key.
 
-    The reason is computed where the data is read and only flagged rows
-    reach the de-duplicating shuffle, carrying the key, the reason and the
-    payload columns.
+    The reason is computed where the data is read and travels through the
+    de-duplicating shuffle as a small code, with the payload columns filled
+    for flagged rows only. Filtering on the code after the aggregate keeps
+    the checks from being evaluated a second time inside the scan.
     """
+    names = F.array(*[F.lit(r) for r in REASONS])
     carried = [F.when(F.col("reason").isNotNull(), F.col(c)).alias(c) for c in payload]
-    narrow = checked.select(*key, "reason", *carried)
-    return distinct_records(narrow, key).where(F.col("reason").isNotNull())
+    narrow = checked.select(*key, F.array_position(names, F.col("reason")).cast("int").alias("_code"), *carried)
+    deduped = distinct_records(narrow, key).where(F.col("_code") > 0)
+    return deduped.select(*key, F.element_at(names, F.col("_code")).alias("reason"), *payload)
