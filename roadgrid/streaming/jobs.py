@@ -42,6 +42,9 @@ from roadgrid.plans.observations import emission_arrivals, emission_events, posi
 from roadgrid.streaming.sinks import ConsoleSink, TableSink, TopicSink, tee
 
 DEFAULT_DEDUPE = "10 minutes"
+# How long past a window's end its closing waits for records from slower
+# topic partitions, whose broker times trail the newest one seen.
+DEFAULT_CLOSE_AFTER = "10 seconds"
 CLOCKS = ("arrival", "processing")
 
 
@@ -154,7 +157,7 @@ def start_final_means(
     windows: TimeWindows = TUMBLING_5S,
     grid: Grid = DEFAULT_GRID,
     on_error: str = "fail",
-    close_after: str = "0 seconds",
+    close_after: str = DEFAULT_CLOSE_AFTER,
     servers: str | None = None,
     out_topic: str | None = None,
     result_path: str | None = None,
@@ -188,7 +191,7 @@ def start_final_counts(
     grid: Grid = DEFAULT_GRID,
     lane_index: int = 3,
     on_error: str = "fail",
-    close_after: str = "0 seconds",
+    close_after: str = DEFAULT_CLOSE_AFTER,
     servers: str | None = None,
     out_topic: str | None = None,
     result_path: str | None = None,
