@@ -30,6 +30,10 @@ STREAMS = {
     "final-counts": streaming_jobs.start_final_counts,
     "watermarked-means": streaming_jobs.start_watermarked_means,
     "watermarked-counts": streaming_jobs.start_watermarked_counts,
+    "window-summaries-ems": lambda records, checkpoint, **kw: streaming_jobs.start_window_summaries(
+        records, checkpoint, feed="ems", **kw),
+    "window-summaries-fcd": lambda records, checkpoint, **kw: streaming_jobs.start_window_summaries(
+        records, checkpoint, feed="fcd", **kw),
 }
 TOPIC_SINKS = {"running-means", "running-counts", "final-means", "final-counts"}
 
