@@ -53,7 +53,7 @@ def _parser() -> argparse.ArgumentParser:
     run = sub.add_parser("run", help="run a batch job")
     run.add_argument("job", choices=sorted(JOBS))
     run.add_argument("data_dir", help="folder holding <table>.parquet inputs")
-    run.add_argument("--out", help="write the result here as Parquet (replacing it)")
+    run.add_argument("--out", help="write the result here as Parquet (the path must not exist yet)")
     run.add_argument("--show", type=int, default=0, help="print this many result rows")
     explain = sub.add_parser("explain", help="print a job's physical plan")
     explain.add_argument("job", choices=sorted(JOBS))
@@ -89,7 +89,7 @@ def main(argv: list[str] | None = None) -> int:
     if args.command == "run":
         result = JOBS[args.job](spark, args.data_dir)
         if args.out:
-            result.write.mode("overwrite").parquet(args.out)
+            result.write.mode("errorifexists").parquet(args.out)
         if args.show:
             result.show(args.show, truncate=False)
         if not args.out and not args.show:

@@ -5,6 +5,7 @@ from roadgrid.streaming.sinks import (
     TableSink,
     TopicSink,
     kafka_write_options,
+    latest_result,
     tee,
 )
 from roadgrid.streaming.jobs import (
@@ -21,6 +22,7 @@ __all__ = [
     "TableSink",
     "TopicSink",
     "kafka_write_options",
+    "latest_result",
     "start_final_counts",
     "start_final_means",
     "start_running_counts",

@@ -75,15 +75,14 @@ def _dedupe(records: DataFrame, within: str | None) -> DataFrame:
     return records.withWatermark("msg_ts", within).dropDuplicatesWithinWatermark(RECORD_KEY)
 
 
-def _sinks(console, console_rows, servers, out_topic, result_path, text_console, text_topic,
-           per_batch: bool = False) -> list:
+def _sinks(console, console_rows, servers, out_topic, result_path, text_console, text_topic) -> list:
     sinks = []
     if console:
         sinks.append(ConsoleSink(text_console, console_rows))
     if out_topic:
         sinks.append(TopicSink(text_topic, servers, out_topic))
     if result_path:
-        sinks.append(TableSink(result_path, per_batch=per_batch))
+        sinks.append(TableSink(result_path))
     if not sinks:
         raise ValueError("a job needs at least one sink: console, an output topic or a result path")
     return sinks
@@ -180,7 +179,7 @@ def start_final_means(
     arrivals = emission_arrivals(clocked, grid, on_error, dedupe=False, keep=(ts,))
     result = window_bounds_ms(zone_means(arrivals, windows, ts=ts, rounded=True))
     sinks = _sinks(console, console_rows, servers, out_topic, result_path,
-                   emission_framed_line, emission_framed_line, per_batch=True)
+                   emission_framed_line, emission_framed_line)
     return _start(result, "append", sinks, checkpoint, trigger, name)
 
 
@@ -207,7 +206,7 @@ def start_final_counts(
     arrivals = position_arrivals(clocked, grid, lane_index, on_error, dedupe=False, keep=(ts,))
     result = window_bounds_ms(lane_counts(arrivals, windows, ts=ts))
     sinks = _sinks(console, console_rows, servers, out_topic, result_path,
-                   count_framed_line, count_framed_line, per_batch=True)
+                   count_framed_line, count_framed_line)
     return _start(result, "append", sinks, checkpoint, trigger, name)
 
 
@@ -235,8 +234,7 @@ def start_watermarked_means(
     events = emission_events(records, grid, dedupe=False)
     deduped = _event_watermarked(events, delay).dropDuplicatesWithinWatermark(RECORD_KEY)
     result = zone_means(deduped, windows)
-    sinks = _sinks(console, console_rows, None, None, result_path, emission_console_line, emission_result_value,
-                   per_batch=True)
+    sinks = _sinks(console, console_rows, None, None, result_path, emission_console_line, emission_result_value)
     return _start(result, "append", sinks, checkpoint, trigger, name)
 
 
@@ -257,8 +255,7 @@ def start_watermarked_counts(
     events = position_events(records, grid, lane_index=lane_index, dedupe=False)
     deduped = _event_watermarked(events, delay).dropDuplicatesWithinWatermark(RECORD_KEY)
     result = lane_counts(deduped, windows)
-    sinks = _sinks(console, console_rows, None, None, result_path, count_console_line, count_result_value,
-                   per_batch=True)
+    sinks = _sinks(console, console_rows, None, None, result_path, count_console_line, count_result_value)
     return _start(result, "append", sinks, checkpoint, trigger, name)
 
 
@@ -302,5 +299,5 @@ def start_window_summaries(
     result = stream_apply_window(deduped, keys, windows, "event_time", describe, RESULT_SCHEMA,
                                  partial=summarize_piece, partial_schema=SUMMARY_SCHEMA)
     sinks = _sinks(console, console_rows, None, None, result_path,
-                   lambda d: F.concat_ws(" ", *[F.col(c).cast("string") for c in d.columns]), None, per_batch=True)
+                   lambda d: F.concat_ws(" ", *[F.col(c).cast("string") for c in d.columns]), None)
     return _start(result, "append", sinks, checkpoint, trigger, name)

@@ -74,25 +74,47 @@ class TopicSink:
         )
 
 
+def _path_state(spark, path: str) -> str:
+    """'missing', 'complete' (has a _SUCCESS marker) or 'partial', on any Hadoop file system."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hadoop_path):
+        return "missing"
+    return "complete" if fs.exists(jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")) else "partial"
+
+
 @dataclass(frozen=True)
 class TableSink:
-    """Write results to a Parquet folder.
-
-    ``per_batch=False`` replaces the folder with each result (for running
-    results, where every micro-batch carries the whole table).
-    ``per_batch=True`` writes micro-batch ``n`` to ``path/batch=n``,
-    replacing only that sub-folder, so a retried micro-batch is not written
-    twice; reading ``path`` gives every emitted row.
+    """Write each micro-batch's rows to ``path/batch=<id>`` as Parquet.
+
+    Nothing is overwritten or removed. A micro-batch that is replayed after
+    a restart finds its folder complete and is skipped, so no row is written
+    twice; a folder left half-written by a failed attempt stops the query
+    with a message naming it. Reading ``path`` gives every emitted row (with
+    a ``batch`` column); for running results, where every micro-batch holds
+    the whole table, :func:`latest_result` reads the newest complete one.
     """
 
     path: str
-    per_batch: bool = False
 
     def write(self, df: DataFrame, batch_id: int | None = None) -> None:
-        if self.per_batch and batch_id is not None:
-            df.write.mode("overwrite").parquet(f"{self.path.rstrip('/')}/batch={int(batch_id)}")
-        else:
-            df.write.mode("overwrite").parquet(self.path)
+        target = f"{self.path.rstrip('/')}/batch={int(batch_id or 0)}"
+        state = _path_state(df.sparkSession, target)
+        if state == "complete":
+            return
+        if state == "partial":
+            raise RuntimeError(f"{target} holds an incomplete earlier write; move it away and restart")
+        df.write.mode("errorifexists").parquet(target)
+
+
+def latest_result(spark, path: str) -> DataFrame:
+    """The newest complete micro-batch written by a :class:`TableSink` of running results."""
+    from pyspark.sql import functions as F
+
+    written = spark.read.parquet(path)
+    newest = written.agg(F.max("batch")).first()[0]
+    return written.where(F.col("batch") == newest).drop("batch")
 
 
 def tee(sinks: Sequence) -> Callable[[DataFrame, int], None]:

@@ -51,26 +51,29 @@ def test_decoding_replaces_invalid_bytes(spark):
 
 
 def test_console_and_table_sinks_through_tee(spark, tmp_path, capfd):
+    from roadgrid.streaming.sinks import latest_result
+
     df = spark.range(3).select(F.col("id").alias("n"))
     out = str(tmp_path / "table")
     write = tee([ConsoleSink(lambda d: F.format_string("row %d", F.col("n")), max_rows=5), TableSink(out)])
     write(df, 0)
+    write(df.where("n > 0"), 1)
     printed = capfd.readouterr().out
     assert "row 0" in printed and "row 2" in printed
-    assert sorted(r.n for r in spark.read.parquet(out).collect()) == [0, 1, 2]
+    assert sorted(r.n for r in latest_result(spark, out).collect()) == [1, 2]
 
 
-def test_per_batch_table_sink_rewrites_a_retried_batch(spark, tmp_path):
+def test_table_sink_skips_a_replayed_batch_and_never_overwrites(spark, tmp_path):
     out = str(tmp_path / "batches")
-    sink = TableSink(out, per_batch=True)
+    sink = TableSink(out)
     sink.write(spark.range(2), 0)
     sink.write(spark.range(3), 1)
-    sink.write(spark.range(3), 1)
+    sink.write(spark.range(5), 1)  # replayed after a restart: already complete, so skipped
     got = spark.read.parquet(out).groupBy("batch").count().orderBy("batch").collect()
     assert [(r.batch, r["count"]) for r in got] == [(0, 2), (1, 3)]
-    assert os.path.isdir(os.path.join(out, "batch=1"))
-
-
+    os.makedirs(os.path.join(out, "batch=2"))  # left behind by a failed attempt
+    with pytest.raises(RuntimeError, match="incomplete earlier write"):
+        sink.write(spark.range(1), 2)
 def test_replay_payload_addresses_each_record_to_its_run_topic(spark):
     values = spark.createDataFrame([(1, 1, "ems-a", "2024-01-01 00:00:01;1"), (2, 1, "ems-b", "1000;1")],
                                    "run_id long, line_no long, topic string, value string")

@@ -12,6 +12,7 @@ from roadgrid.operators.windows import TUMBLING_5S
 from roadgrid.plans import emissions, traffic
 from roadgrid.sources.messages import landed_message_stream
 from roadgrid.streaming import jobs
+from roadgrid.streaming.sinks import latest_result
 from tests.frames import assert_same_rows
 from tests.landed import position_records, split_by_arrival, write_batches
 
@@ -40,7 +41,7 @@ def test_running_means_equal_batch_result(spark, data_root, run_dir):
     out = os.path.join(run_dir, "out")
     _run(jobs.start_running_means(landed_message_stream(spark, folder, 1), os.path.join(run_dir, "ck"),
                                   result_path=out, console=False, trigger=AVAILABLE_NOW))
-    got = spark.read.parquet(out).toPandas()
+    got = latest_result(spark, out).toPandas()
     want = emissions.emissions_running_means(spark, os.path.join(data_root, "sf0.001")).toPandas()
     assert_same_rows(got, want)
 
@@ -58,7 +59,7 @@ def test_running_means_resume_from_checkpoint(spark, data_root, run_dir):
         os.utime(os.path.join(folder, f"batch-{i + 2:04d}.parquet"), (2_000_000 + i, 2_000_000 + i))
     _run(jobs.start_running_means(landed_message_stream(spark, folder, 1), ck, result_path=out,
                                   console=False, trigger=AVAILABLE_NOW))
-    got = spark.read.parquet(out).toPandas()
+    got = latest_result(spark, out).toPandas()
     want = emissions.emissions_running_means(spark, os.path.join(data_root, "sf0.001")).toPandas()
     assert_same_rows(got, want)
 
@@ -68,7 +69,7 @@ def test_running_counts_sorted_busiest_first(spark, data_root, run_dir):
     out = os.path.join(run_dir, "out")
     _run(jobs.start_running_counts(landed_message_stream(spark, folder, 1), os.path.join(run_dir, "ck"),
                                    result_path=out, console=False, trigger=AVAILABLE_NOW))
-    got = spark.read.parquet(out).toPandas()
+    got = latest_result(spark, out).toPandas()
     want = traffic.traffic_running_counts(spark, os.path.join(data_root, "sf0.001")).toPandas()
     assert_same_rows(got, want)
     assert list(want["count"]) == sorted(want["count"], reverse=True)
@@ -123,7 +124,7 @@ def test_late_row_is_counted_in_running_mode(spark, run_dir):
     out = os.path.join(run_dir, "out")
     _run(jobs.start_running_counts(landed_message_stream(spark, folder, 1), os.path.join(run_dir, "ck"),
                                    windows=TUMBLING_5S, result_path=out, console=False, trigger=AVAILABLE_NOW))
-    assert _counts_by_start(spark.read.parquet(out).toPandas()) == [(0, 3), (30, 2), (60, 1)]
+    assert _counts_by_start(latest_result(spark, out).toPandas()) == [(0, 3), (30, 2), (60, 1)]
 
 
 def test_late_row_is_dropped_behind_watermark(spark, run_dir):
@@ -132,7 +133,7 @@ def test_late_row_is_dropped_behind_watermark(spark, run_dir):
     out = os.path.join(run_dir, "out")
     _run(jobs.start_watermarked_counts(landed_message_stream(spark, folder, 1), os.path.join(run_dir, "ck"),
                                        result_path=out, console=False, trigger=AVAILABLE_NOW))
-    assert _counts_by_start(spark.read.parquet(out).toPandas()) == [(0, 2), (30, 2)]
+    assert _counts_by_start(spark.read.parquet(out).drop("batch").toPandas()) == [(0, 2), (30, 2)]
 
 
 def test_processing_clock_windows_cover_the_run(spark, data_root, run_dir):
@@ -146,7 +147,7 @@ def test_processing_clock_windows_cover_the_run(spark, data_root, run_dir):
                                  console=False, trigger=AVAILABLE_NOW))
     finished = time.time()
     if os.path.isdir(out):
-        got = spark.read.parquet(out).toPandas()
+        got = spark.read.parquet(out).drop("batch").toPandas()
         assert ((got["window_start"] >= (started - 5) * 1000) & (got["window_end"] <= (finished + 5) * 1000)).all()
     with pytest.raises(ValueError):
         jobs.start_final_counts(landed_message_stream(spark, folder, 1), os.path.join(run_dir, "ck2"),
