@@ -40,3 +40,22 @@ def test_header_filter_reaches_the_trace_scan(spark, data_root, name):
     plan = _plan(spark, name, data_root)
     scans = [line for line in plan.splitlines() if "FileScan parquet" in line and "trace_lines" in line]
     assert scans and all("GreaterThan(line_no,0)" in line for line in scans), scans
+
+
+@pytest.mark.parametrize(
+    "name,partial",
+    [
+        ("emissions_running_means", "partial_avg"),
+        ("traffic_running_counts", "partial_count"),
+        ("lane_normalization", "partial_count"),
+        ("emission_grid_sweep", "partial_avg"),
+    ],
+)
+def test_hot_keys_are_combined_before_the_shuffle(spark, data_root, name, partial):
+    """A zone or lane holding a large share of rows is reduced on every task before it is shuffled."""
+    plan = _plan(spark, name, data_root)
+    lines = plan.splitlines()
+    partial_at = [i for i, line in enumerate(lines) if partial in line]
+    assert partial_at, plan
+    # the partial aggregate sits under (after, in the printed tree) an exchange on its keys
+    assert any("Exchange hashpartitioning" in line for line in lines[: partial_at[0]]), plan
