@@ -223,8 +223,8 @@ def stream_apply_window(
         if state.hasTimedOut:
             pieces = json.loads(state.get[0])
             state.remove()
-            columns = {n: np.array([p[n] for p in pieces]) for n in part_names}
-            payload = columns if rows_as == "numpy" else pd.DataFrame(columns)
+            table = pd.DataFrame.from_records(pieces, columns=part_names)
+            payload = {n: table[n].to_numpy() for n in part_names} if rows_as == "numpy" else table
             window = (int(key[n_keys]), int(key[n_keys + 1]))
             result = fn(tuple(_plain(k) for k in key[:n_keys]), window, payload)
             yield pd.DataFrame.from_records([(*key, *[result.get(n) for n in names])], columns=[*group_cols, *names])
