@@ -4,6 +4,7 @@
     python -m roadgrid run JOB DATA_DIR [--out PATH] [--show N]
     python -m roadgrid explain JOB DATA_DIR
     python -m roadgrid publish {ingest_emission_trace,ingest_position_trace} DATA_DIR --servers HOST:PORT
+    python -m roadgrid land RECORDS_PATH TABLE --buckets N
     python -m roadgrid stream KIND --checkpoint DIR (--landed PATH | --servers HOST:PORT --topic NAME)
                               [--out-topic NAME] [--result PATH] [--strict]
 
@@ -19,6 +20,7 @@ import sys
 from pyspark.sql import SparkSession
 
 from roadgrid.plans.catalog import JOBS
+from roadgrid.sources.landing import land_bucketed
 from roadgrid.sources.messages import landed_message_stream, topic_stream
 from roadgrid.streaming import jobs as streaming_jobs
 from roadgrid.streaming.sinks import publish_replay
@@ -62,6 +64,10 @@ def _parser() -> argparse.ArgumentParser:
     publish.add_argument("job", choices=["ingest_emission_trace", "ingest_position_trace"])
     publish.add_argument("data_dir")
     publish.add_argument("--servers", required=True, help="broker bootstrap servers")
+    land = sub.add_parser("land", help="append landed records to a table bucketed by record key")
+    land.add_argument("records", help="Parquet folder or file of landed records")
+    land.add_argument("table", help="catalog table name")
+    land.add_argument("--buckets", type=int, required=True)
     stream = sub.add_parser("stream", help="start a streaming job")
     stream.add_argument("kind", choices=sorted(STREAMS))
     stream.add_argument("--checkpoint", required=True, help="checkpoint folder on shared storage")
@@ -98,6 +104,9 @@ def main(argv: list[str] | None = None) -> int:
     if args.command == "publish":
         publish_replay(JOBS[args.job](spark, args.data_dir), args.servers)
         return 0
+    if args.command == "land":
+        land_bucketed(spark.read.parquet(args.records), args.table, args.buckets)
+        return 0
     if args.command == "explain":
         JOBS[args.job](spark, args.data_dir).explain("formatted")
         return 0
