@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadgrid.plans import emissions, records, texts, traces, traffic, windowing
+from roadgrid.plans import emissions, quality, records, texts, traces, traffic, windowing
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -53,4 +53,6 @@ JOBS: dict[str, Job] = {
     "ingest_position_trace": traces.ingest_position_trace,
     "emissions_backfill_from_traces": traces.emissions_backfill_from_traces,
     "traffic_backfill_from_traces": traces.traffic_backfill_from_traces,
+    "late_record_counts": quality.late_record_counts,
+    "quarantine_reason_counts": quality.quarantine_reason_counts,
 }

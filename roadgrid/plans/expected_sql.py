@@ -303,6 +303,28 @@ fcd_messages AS (SELECT run_id AS msg_partition, line_no AS msg_offset, NULL::TI
 SELECT lane, zone, {_ts_bounds()}, count(*) AS count FROM {_sliding_seconds('fcd_events')} w GROUP BY lane, zone, s"""
 
 
+QUARANTINE_REASON_COUNTS_SQL = f"""
+SELECT 'ems' AS feed, reason, count(*) AS n_records FROM ({EMISSION_MESSAGE_AUDIT_SQL}) a GROUP BY reason
+UNION ALL
+SELECT 'fcd' AS feed, reason, count(*) AS n_records FROM ({POSITION_MESSAGE_AUDIT_SQL}) b GROUP BY reason"""
+
+
+def _late_counts(feed: str, events: str, cte: str) -> str:
+    return f"""(WITH {cte},
+ev AS (SELECT *, epoch_us(msg_ts) // 1000000 AS tick, t - t % 5 AS s FROM {events}),
+ticks AS (SELECT tick, max(t) AS tick_max FROM ev GROUP BY tick),
+marks AS (SELECT tick, max(tick_max) OVER (ORDER BY tick ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS seen
+          FROM ticks)
+SELECT '{feed}' AS feed, to_timestamp(s) AS window_start, to_timestamp(s + 5) AS window_end, count(*) AS n_records,
+       count(*) FILTER (WHERE seen IS NOT NULL AND s + 5 <= seen - 10) AS n_late
+FROM ev JOIN marks USING (tick) GROUP BY s)"""
+
+
+LATE_RECORD_COUNTS_SQL = (
+    f"SELECT * FROM {_late_counts('ems', 'ems_events', _EMS)} UNION ALL SELECT * FROM {_late_counts('fcd', 'fcd_events', _FCD)}"
+)
+
+
 def expected_sql() -> dict[str, str]:
     """Query name -> DuckDB statement."""
     return {
@@ -344,6 +366,8 @@ def expected_sql() -> dict[str, str]:
         "ingest_position_trace": INGEST_POSITION_TRACE_SQL,
         "emissions_backfill_from_traces": EMISSIONS_BACKFILL_FROM_TRACES_SQL,
         "traffic_backfill_from_traces": TRAFFIC_BACKFILL_FROM_TRACES_SQL,
+        "late_record_counts": LATE_RECORD_COUNTS_SQL,
+        "quarantine_reason_counts": QUARANTINE_REASON_COUNTS_SQL,
     }
 
 

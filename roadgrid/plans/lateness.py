@@ -47,7 +47,7 @@ def tick_watermarks(df: DataFrame, ts: str = "event_time", arrival: str = "msg_t
     )
 
 
-def drop_late_rows(
+def flag_late_rows(
     df: DataFrame,
     windows: TimeWindows,
     delay_s: float,
@@ -55,7 +55,7 @@ def drop_late_rows(
     arrival: str = "msg_ts",
     tick_seconds: float = TICK_SECONDS,
 ) -> DataFrame:
-    """Rows whose tumbling window had not closed when their tick began.
+    """Add ``late``: the row's tumbling window had closed when its tick began.
 
     A row is late when ``window_end <= max_seen - delay``; rows of the first
     tick, before any watermark exists, are never late.
@@ -67,6 +67,18 @@ def drop_late_rows(
     window_end = t - F.pmod(t, F.lit(size_us)) + F.lit(size_us)
     marks = tick_watermarks(df, ts, arrival, tick_seconds)
     tagged = df.withColumn("_tick", F.floor(F.unix_micros(F.col(arrival)) / F.lit(tick_us)))
-    joined = tagged.join(marks, "_tick")
-    late = window_end <= F.unix_micros(F.col("max_seen")) - F.lit(delay_us)
-    return joined.where(F.col("max_seen").isNull() | ~late).drop("_tick", "max_seen")
+    late = F.coalesce(window_end <= F.unix_micros(F.col("max_seen")) - F.lit(delay_us), F.lit(False))
+    return tagged.join(marks, "_tick").withColumn("late", late).drop("_tick", "max_seen")
+
+
+def drop_late_rows(
+    df: DataFrame,
+    windows: TimeWindows,
+    delay_s: float,
+    ts: str = "event_time",
+    arrival: str = "msg_ts",
+    tick_seconds: float = TICK_SECONDS,
+) -> DataFrame:
+    """Rows whose tumbling window had not closed when their tick began (see :func:`flag_late_rows`)."""
+    flagged = flag_late_rows(df, windows, delay_s, ts, arrival, tick_seconds)
+    return flagged.where(~F.col("late")).drop("late")
