@@ -86,5 +86,7 @@ def with_event_time(df: DataFrame, ms_col: str, delay_s: float = 10, out: str =
     On a stream the watermark lets append-mode windows close and drops rows
     that arrive behind it; on a batch it has no effect.
     """
+    if delay_s < 0:
+        raise ValueError("a watermark delay cannot be negative")
     stamped = df.withColumn(out, F.timestamp_millis(F.col(ms_col).cast("long")))
-    return stamped.withWatermark(out, _interval(delay_s))
+    return stamped.withWatermark(out, f"{round(delay_s * 1000)} milliseconds")

@@ -1,8 +1,9 @@
 """Typed, de-duplicated observation tables that the window jobs aggregate.
 
 Each builder takes a messages DataFrame (batch or stream) and returns only
-the columns its aggregate needs. Parsing and filtering run before the
-de-duplication so the shuffle carries narrow, already-filtered rows.
+the columns its aggregate needs. Lines are parsed where they are read, so
+the de-duplicating shuffle carries narrow typed rows; validity filters run
+after it, on the typed columns.
 """
 
 from __future__ import annotations
