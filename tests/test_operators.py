@@ -198,3 +198,21 @@ def test_elapsed_ms_event_time(spark):
     df = spark.createDataFrame([(1500,), (1000,)], "ms long")
     got = [r.s for r in with_event_time(df, "ms").select(F.unix_millis("event_time").alias("s")).collect()]
     assert got == [1500, 1000]
+
+
+def test_processing_windows_over_an_injected_clock(spark):
+    from roadgrid.operators.windows import processing_clock
+
+    df = spark.range(10).select(F.timestamp_seconds("id").alias("clock"), F.lit("12").alias("lane"), F.lit(0).alias("zone"))
+    counts = lane_counts(processing_clock(df, clock="clock"), TimeWindows(2, 5), ts="proc_time")
+    got = sorted((r.s, r.e, r["count"]) for r in counts.select(
+        F.unix_seconds("window_start").alias("s"), F.unix_seconds("window_end").alias("e"), "count").collect())
+    assert got == [(0, 2, 2), (5, 7, 2)]
+
+
+def test_wall_clock_puts_one_run_in_one_window(spark):
+    from roadgrid.operators.windows import processing_clock
+
+    df = spark.range(50).select(F.lit("12").alias("lane"), F.lit(0).alias("zone"))
+    counts = lane_counts(processing_clock(df), TUMBLING_5S, ts="proc_time").collect()
+    assert len(counts) == 1 and counts[0]["count"] == 50
