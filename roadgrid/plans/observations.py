@@ -25,14 +25,18 @@ from roadgrid.operators.records import (
     record_lines,
 )
 from roadgrid.operators.zones import assign_zone
-from roadgrid.sources.tables import read_table
+from roadgrid.sources.tables import read_table, spread_by_key
 
 
 def messages(spark, data_dir: str, feed: str) -> DataFrame:
-    """The landed records of one feed: ``ems_messages`` or ``fcd_messages``."""
+    """The landed records of one feed: ``ems_messages`` or ``fcd_messages``.
+
+    A scan with fewer splits than cores is hash-partitioned by the record
+    key first (see :func:`roadgrid.sources.tables.spread_by_key`).
+    """
     if feed not in ("ems", "fcd"):
         raise ValueError(f"feed must be 'ems' or 'fcd', got {feed!r}")
-    return read_table(spark, data_dir, f"{feed}_messages")
+    return spread_by_key(read_table(spark, data_dir, f"{feed}_messages"), RECORD_KEY)
 
 
 def _dedupe(df: DataFrame, dedupe: bool) -> DataFrame:

@@ -19,10 +19,9 @@ def summarize_piece(rows: dict) -> dict:
     """Observation count and per-pollutant sum and count of one piece of a group."""
     out = {"n": len(rows["msg_offset"])}
     for p in POLLUTANTS:
-        values = rows[p].astype(float) if p in rows else np.empty(0)
-        present = ~np.isnan(values)
-        out[f"sum_{p}"] = float(values[present].sum())
-        out[f"n_{p}"] = int(present.sum())
+        values = np.asarray(rows[p], dtype=float) if p in rows else np.empty(0)
+        out[f"sum_{p}"] = float(np.nansum(values))
+        out[f"n_{p}"] = int(np.count_nonzero(~np.isnan(values)))
     return out
 
 
