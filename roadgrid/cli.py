@@ -126,8 +126,24 @@ def main(argv: list[str] | None = None) -> int:
             options["dedupe_within"] = None
     query = STREAMS[args.kind](records, args.checkpoint, **options)
     query.awaitTermination()
+    if args.once and args.landed and args.result and args.kind in ("final-means", "final-counts") \
+            and args.clock == "arrival":
+        _flush(spark, args, query)
     return 0
 
 
+def _flush(spark: SparkSession, args, query) -> None:
+    """After a bounded replay, emit the windows the stream left open, once, as one more batch folder."""
+    from roadgrid.plans.emissions import final_means
+    from roadgrid.plans.traffic import final_counts
+    from roadgrid.streaming.sinks import TableSink
+
+    build = final_means if args.kind == "final-means" else final_counts
+    batch = build(spark.read.parquet(args.landed), on_error="fail" if args.strict else "drop")
+    rest = streaming_jobs.open_windows(batch, streaming_jobs.stream_watermark_ms(query))
+    last = (query.lastProgress or {}).get("batchId", -1)
+    TableSink(args.result).write(rest, int(last) + 1)
+
+
 if __name__ == "__main__":
     sys.exit(main())

@@ -301,3 +301,30 @@ def start_window_summaries(
     sinks = _sinks(console, console_rows, None, None, result_path,
                    lambda d: F.concat_ws(" ", *[F.col(c).cast("string") for c in d.columns]), None)
     return _start(result, "append", sinks, checkpoint, trigger, name)
+
+
+def stream_watermark_ms(query: StreamingQuery) -> int | None:
+    """The event-time watermark a stopped or finished query reached, in epoch milliseconds."""
+    import datetime as dt
+
+    progress = query.lastProgress or {}
+    mark = (progress.get("eventTime") or {}).get("watermark")
+    if not mark:
+        return None
+    stamp = dt.datetime.fromisoformat(mark.replace("Z", "+00:00"))
+    return int(stamp.timestamp() * 1000)
+
+
+def open_windows(batch_result: DataFrame, watermark_ms: int | None) -> DataFrame:
+    """Rows of a batch result (epoch-ms bounds) for windows a stream has not closed yet.
+
+    After a bounded replay (``availableNow``) a closed-window stream keeps
+    the windows ending after its final watermark open. Computing those
+    from the same input as a batch job and emitting them once completes
+    the result: every window, the last included, each exactly once.
+    """
+    from pyspark.sql import functions as F
+
+    if watermark_ms is None:
+        return batch_result
+    return batch_result.where(F.col("window_end") > F.lit(int(watermark_ms)))

@@ -186,3 +186,20 @@ def test_window_summaries_stream_matches_batch(spark, data_root, run_dir):
     # all windows that ended 10 s before the last event time are closed and emitted
     last = want["window_end"].max()
     assert len(got) >= (want["window_end"] <= last - 15000).sum()
+
+
+def test_flush_completes_a_bounded_replay(spark, data_root, run_dir):
+    from roadgrid.plans.traffic import final_counts
+    from roadgrid.streaming.jobs import open_windows, stream_watermark_ms
+
+    folder = _landed(spark, data_root, "fcd", run_dir)
+    out = os.path.join(run_dir, "out")
+    query = _run(jobs.start_final_counts(landed_message_stream(spark, folder, 1), os.path.join(run_dir, "ck"),
+                                         on_error="drop", result_path=out, console=False, trigger=AVAILABLE_NOW))
+    streamed = spark.read.parquet(out).drop("batch")
+    batch = final_counts(spark.read.parquet(folder))
+    rest = open_windows(batch, stream_watermark_ms(query))
+    whole = streamed.unionByName(rest).toPandas()
+    want = batch.toPandas()
+    assert not whole.duplicated(["lane", "zone", "window_start"]).any()
+    assert_same_rows(whole, want)
