@@ -20,10 +20,17 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
-def _canon_text(s):
+def _skeleton(s):
+    """Text with every number replaced by '#'; numbers are compared by value separately."""
     if s is None or (isinstance(s, float) and math.isnan(s)):
         return None
-    return _NUMBER.sub(lambda m: format(float(m.group()), ".10g"), s)
+    return _NUMBER.sub("#", s)
+
+
+def _numbers(s) -> list[float]:
+    if s is None or (isinstance(s, float) and math.isnan(s)):
+        return []
+    return [float(m.group()) for m in _NUMBER.finditer(s)]
 
 
 def _normalize(df: pd.DataFrame) -> pd.DataFrame:
@@ -54,17 +61,27 @@ def assert_same_rows(got: pd.DataFrame, want: pd.DataFrame, text_numbers: bool =
     floats = [c for c in got.columns if pd.api.types.is_float_dtype(want[c]) or pd.api.types.is_float_dtype(got[c])]
     others = [c for c in got.columns if c not in floats]
 
+    texts = [c for c in others if text_numbers and got[c].dtype == object and want[c].dtype == object]
+
     def keyed(df):
         k = df.copy()
-        for c in others:
-            if k[c].dtype == object and text_numbers:
-                k[c] = k[c].map(_canon_text)
+        for c in texts:
+            k[f"_n_{c}"] = k[c].map(_numbers)
+            k[c] = k[c].map(_skeleton)
         k["_k"] = k[others].astype(str).agg("\x1f".join, axis=1) if others else ""
-        return k.sort_values(["_k", *floats], kind="stable").reset_index(drop=True)
+        # rows equal in every key and skeleton are ordered by their numbers, rounded well above the tolerance
+        k["_order"] = k[[f"_n_{c}" for c in texts]].apply(
+            lambda r: "|".join(format(v, ".6g") for ns in r for v in ns), axis=1) if texts else ""
+        return k.sort_values(["_k", "_order", *floats], kind="stable").reset_index(drop=True)
 
     a, b = keyed(got), keyed(want)
     bad_keys = (a["_k"] != b["_k"]).sum()
     assert bad_keys == 0, f"{bad_keys} rows differ in their non-float columns; first:\n{a[a['_k'] != b['_k']].head(3)}\n{b[a['_k'] != b['_k']].head(3)}"
+    for c in texts:
+        for i, (xs, ys) in enumerate(zip(a[f"_n_{c}"], b[f"_n_{c}"])):
+            assert len(xs) == len(ys), (c, i, xs, ys)
+            for x, y in zip(xs, ys):
+                assert abs(x - y) <= rel * max(abs(x), abs(y)) + 1e-12, f"column {c} row {i}: {x} != {y}"
     for c in floats:
         x, y = a[c].astype(float), b[c].astype(float)
         both_null = x.isna() & y.isna()
