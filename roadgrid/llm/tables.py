@@ -1,0 +1,33 @@
+"""Intermediate tables in the folder that the driver and all executors share."""
+
+from __future__ import annotations
+
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The cluster's checkpoint folder; one under the warehouse where none is set."""
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not folder:
+        folder = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/checkpoints"
+        spark.sparkContext.setCheckpointDir(folder)
+    return folder.rstrip("/")
+
+
+def saved(df: DataFrame) -> DataFrame:
+    """Write `df` once and read it back.
+
+    The copy survives lost executors, cuts the lineage, and gives the planner
+    the table's true size, so it broadcasts only what is small. The files stay
+    in the shared folder like other checkpoints.
+    """
+    path = f"{shared_folder(df.sparkSession)}/roadgrid-{uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def task_count(spark: SparkSession) -> int:
+    """Partitions for a stage that multiplies its rows, where input size says little."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
