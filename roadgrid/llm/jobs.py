@@ -7,11 +7,14 @@ from pyspark.sql import functions as F
 
 from roadgrid.llm.language import fit_languages, identify_language
 from roadgrid.llm.mixing import mix_sources
+from roadgrid.llm.ngram_model import score_texts
 from roadgrid.llm.overlap import find_benchmark_text, is_contaminated
+from roadgrid.llm.repeated_text import remove_repeats
 from roadgrid.llm.secret_scan import BASE_RULES, find_secrets
 from roadgrid.llm.simhash import near_duplicates
 from roadgrid.llm.toxicity import fit_toxicity, score_toxicity
 from roadgrid.llm.url_rules import judge_urls
+from roadgrid.llm.vector_search import top_matches
 
 #: Sites that a crawl lets in or keeps out, as (host, path, verdict).
 URL_RULES = (
@@ -90,3 +93,24 @@ def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_urls(table(spark, data_dir, "pages").select("page_id", "url"), rules).select(
         "page_id", "host", "path", "rule", "verdict"
     )
+
+
+def document_log_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document is under an n-gram model that never saw one fold in ten."""
+    held_out = fold("doc_id", 10) == 0
+    scored = score_texts(table(spark, data_dir, "documents").select("doc_id", "text"), ~held_out)
+    return scored.select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth embedding."""
+    return top_matches(table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document is left without the passages of 100 bytes and more that occur earlier."""
+    return remove_repeats(table(spark, data_dir, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
+    )

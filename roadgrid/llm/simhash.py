@@ -100,8 +100,9 @@ def near_duplicates(
             connected_components(ball_links(groups.select("fp"), max_bits)), F.col("fp") == F.col("node"), "left"
         ).select("fp", "first", "component")
         linked = saved(linked)
-        smallest = linked.where("component is not null").groupBy("component").agg(F.min("first").alias("smallest"))
-        groups = linked.join(smallest, "component", "left").select("fp", F.coalesce("smallest", "first").alias("first"))
+        alone, joined = linked.where("component is null"), linked.where("component is not null")
+        smallest = joined.groupBy("component").agg(F.min("first").alias("smallest"))
+        groups = alone.select("fp", "first").union(joined.join(smallest, "component").select("fp", "smallest"))
     return prints.join(saved(groups), "fp").select(
         F.col("id").alias(id_col),
         F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"),

@@ -34,44 +34,42 @@ class ToxicityModel:
         return np.append(self.vectors @ (self.weights[:, 1] - self.weights[:, 0]), 0.0)
 
 
-def text_bags(texts: pd.Series) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For every text its subwords and their shares in the text's average."""
-    for text in texts:
-        found = np.concatenate([ids for _, _, ngrams in hashed_ngrams([text], ORDERS, BITS) for ids in ngrams])
-        ids, counts = np.unique(found[found < 1 << BITS], return_counts=True)
-        yield ids.astype(np.int32), (counts * GAIN / (counts.sum() + PADDING)).astype(np.float32)
+def text_bag(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """A text's subwords and their shares in its average."""
+    found = np.concatenate([ids for _, _, ngrams in hashed_ngrams([text], ORDERS, BITS) for ids in ngrams])
+    ids, counts = np.unique(found[found < 1 << BITS], return_counts=True)
+    return ids.astype(np.int32), (counts * GAIN / (counts.sum() + PADDING)).astype(np.float32)
 
 
 def train(
-    bags: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, row_weights: np.ndarray,
+    text: np.ndarray, ids: np.ndarray, shares: np.ndarray, labels: np.ndarray, row_weights: np.ndarray,
     dimensions: int = 8, steps: int = 60, rate: float = 0.05, decay: float = 3e-5,
 ) -> ToxicityModel:
-    """Fit vectors, weights and biases together by full-batch Adam on the weighted cross-entropy."""
+    """Fit vectors, weights and biases together by full-batch Adam on the weighted cross-entropy.
+
+    `text`, `ids` and `shares` list every subword of every text, by text.
+    """
     random = np.random.default_rng(7)
     parameters = [
-        random.normal(0, 0.01, (1 << BITS, dimensions)), random.normal(0, 0.3, (dimensions, 2)), np.zeros(2)
+        random.normal(0, 0.01, (1 << BITS, dimensions)).astype(np.float32),
+        random.normal(0, 0.3, (dimensions, 2)).astype(np.float32), np.zeros(2, dtype=np.float32),
     ]
     means, squares = [np.zeros_like(p) for p in parameters], [np.zeros_like(p) for p in parameters]
-    ids = np.concatenate([b[0] for b in bags]).astype(np.int32)
-    shares = np.concatenate([b[1] for b in bags])
-    text = np.repeat(np.arange(len(bags)), [len(b[0]) for b in bags])
     for step in range(1, steps + 1):
         vectors, weights, biases = parameters
         lead = weights[:, 1] - weights[:, 0]
-        logits = np.bincount(text, (vectors @ lead)[ids] * shares, len(bags)) + biases[1] - biases[0]
-        error = (1 / (1 + np.exp(-np.clip(logits, -50, 50))) - labels) * row_weights
-        by_subword = np.bincount(ids, shares * error[text], 1 << BITS)
+        logits = np.bincount(text, (vectors @ lead)[ids] * shares, len(labels)) + biases[1] - biases[0]
+        error = ((1 / (1 + np.exp(-np.clip(logits, -50, 50))) - labels) * row_weights).astype(np.float32)
+        by_subword = np.bincount(ids, shares * error[text], 1 << BITS).astype(np.float32)
         by_lead = vectors.T @ by_subword
         gradients = [
-            np.outer(by_subword, lead) + decay * vectors,
+            np.outer(by_subword, lead) + np.float32(decay) * vectors,
             np.stack([-by_lead, by_lead], axis=1), np.array([-error.sum(), error.sum()]),
         ]
-        for k, gradient in enumerate(gradients):
-            means[k] = 0.9 * means[k] + 0.1 * gradient
-            squares[k] = 0.999 * squares[k] + 0.001 * gradient**2
-            parameters[k] = parameters[k] - rate * (means[k] / (1 - 0.9**step)) / (
-                np.sqrt(squares[k] / (1 - 0.999**step)) + 1e-8
-            )
+        for parameter, mean, square, gradient in zip(parameters, means, squares, gradients):
+            mean += 0.1 * (gradient - mean)
+            square += 0.001 * (gradient * gradient - square)
+            parameter -= rate / (1 - 0.9**step) * mean / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
     return ToxicityModel(*parameters)
 
 
@@ -81,28 +79,34 @@ def fit_toxicity(
     """Learn from about `sample` toxic and three times as many other documents.
 
     `labels` has `id_col` and `toxic` (0 or 1; other rows are ignored). Only
-    the sampled ids, a bounded number, are broadcast to the documents.
+    the sampled ids, a bounded number, are broadcast to the documents, and the
+    driver gets the sampled texts' subwords.
     """
     known = labels.where("toxic in (0, 1)").groupBy(id_col).agg(F.max("toxic").alias("toxic"))
     chosen, counts = label_sample(known, "toxic", id_col, {0: 3 * sample, 1: sample})
 
     def bags(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for toxic, (ids, shares) in zip(batch["toxic"], text_bags(batch["text"])):
-                yield pd.DataFrame({"toxic": [toxic], "ids": [ids], "shares": [shares]})
+            found = [text_bag(text) for text in batch["text"]]
+            yield pd.DataFrame({"toxic": batch["toxic"], "ids": [b[0] for b in found], "shares": [b[1] for b in found]})
 
     rows = (
         docs.select(F.col(id_col), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
         .join(F.broadcast(chosen), id_col).select("text", "toxic")
-        .mapInPandas(bags, "toxic int, ids array<int>, shares array<float>").toPandas()
+        .mapInPandas(bags, "toxic int, ids array<int>, shares array<float>").toArrow()
     )
-    if rows["toxic"].nunique() < 2:
-        share = float(rows["toxic"].mean()) if len(rows) else 0.0
+    toxic = rows["toxic"].to_numpy()
+    share = float(toxic.mean()) if len(toxic) else 0.0
+    if share in (0.0, 1.0):
         lead = np.log((share + 0.01) / (1.01 - share))
         return ToxicityModel(np.zeros((1 << BITS, 1)), np.zeros((1, 2)), np.array([0.0, lead]))
-    toxic = rows["toxic"].to_numpy()
-    weight = {k: counts[k] / sum(counts.values()) / (toxic == k).sum() for k in (0, 1)}
-    return train(list(zip(rows["ids"], rows["shares"])), toxic, np.where(toxic == 1, weight[1], weight[0]))
+    lists = rows["ids"].combine_chunks()
+    text = np.repeat(np.arange(len(toxic), dtype=np.int32), lists.value_lengths().to_numpy())
+    weight = [counts[k] / sum(counts.values()) / (toxic == k).sum() for k in (0, 1)]
+    return train(
+        text, lists.flatten().to_numpy(), rows["shares"].combine_chunks().flatten().to_numpy(), toxic,
+        np.where(toxic == 1, weight[1], weight[0]),
+    )
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3, text_col: str = "text") -> DataFrame:
