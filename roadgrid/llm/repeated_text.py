@@ -100,17 +100,16 @@ def parse(length: int) -> Callable:
             if not found:
                 continue
             text, start, n, trigger, phrase = (np.concatenate(x) for x in zip(*found))
-            ids = batch["id"].to_numpy()[text]
+            ids, phrase = batch["id"].to_numpy()[text], (phrase >> 32).astype(np.int32)
             order, repeated = later([trigger, phrase], ids, start)
-            text, start, n, trigger, phrase, ids = (x[order] for x in (text, start, n, trigger, phrase, ids))
-            mixed = several(trigger, phrase)
-            state = np.where(repeated, REPEATED, np.where(mixed, MIXED, OPEN))
-            out = pd.DataFrame({
-                "key": np.where(state == OPEN, trigger, phrase ^ ids), "phrase": np.where(state == OPEN, phrase, 0), "id": ids,
+            mixed = several(trigger[order], phrase[order])
+            state = np.empty(len(order), dtype=np.int32)
+            state[order] = np.where(repeated, REPEATED, np.where(mixed, MIXED, OPEN))
+            yield pd.DataFrame({
+                "key": np.where(state == OPEN, trigger, trigger ^ ids), "phrase": np.where(state == OPEN, phrase, 0), "id": ids,
                 "version": batch["version"].to_numpy()[text], "start": start, "n": n, "state": state,
             })
-            markers = np.unique(trigger[mixed])
-            yield out
+            markers = np.unique(trigger[order[mixed]])
             yield pd.DataFrame({"key": markers, **dict.fromkeys(("phrase", "id", "version", "start", "n"), 0), "state": MARKER})
 
     return run
@@ -145,15 +144,19 @@ def strings_of(length: int) -> Callable:
                 rows.append(np.full(len(at), i))
                 starts.append(at)
                 hashes.append(Substrings(np.frombuffer(text, dtype=np.uint8)).hashes(at, at + length).view(np.int64))
-            if not rows:
+            if not sum(map(len, rows)):
                 continue
             row, start, string = np.concatenate(rows), np.concatenate(starts), np.concatenate(hashes)
             ids = batch["id"].to_numpy()[row]
-            order, repeated = later([string], ids, start)
-            ids, start, row, string = ids[order], start[order], row[order], string[order]
+            order, is_later = later([string], ids, start)
+            repeated = np.empty(len(order), dtype=bool)
+            repeated[order] = is_later
+            follows = repeated[1:] & repeated[:-1] & (row[1:] == row[:-1]) & (start[1:] == start[:-1] + 1)
+            run_start = np.flatnonzero(np.r_[True, ~follows])
             yield pd.DataFrame({
-                "key": string, "id": ids, "version": batch["version"].to_numpy()[row], "start": start,
-                "state": np.where(repeated, REPEATED, OPEN),
+                "key": string[run_start], "id": ids[run_start], "version": batch["version"].to_numpy()[row[run_start]],
+                "start": start[run_start], "n": np.diff(run_start, append=len(row)),
+                "state": np.where(repeated[run_start], REPEATED, OPEN),
             })
 
     return run
@@ -163,12 +166,12 @@ def resolve_strings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Strings that occur at an earlier place."""
     waiting = []
     for batch in batches:
-        yield batch.loc[batch["state"] == REPEATED, ["id", "version", "start"]].assign(n=1)
+        yield batch.loc[batch["state"] == REPEATED, ["id", "version", "start", "n"]]
         waiting.append(batch[batch["state"] == OPEN])
     if waiting:
         rows = pd.concat(waiting)
         order, repeated = later([rows["key"].to_numpy()], rows["id"].to_numpy(), rows["start"].to_numpy())
-        yield rows.iloc[order[repeated]][["id", "version", "start"]].assign(n=1)
+        yield rows.iloc[order[repeated]][["id", "version", "start", "n"]]
 
 
 def remove_repeats(docs: DataFrame, length: int = 100, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -181,30 +184,31 @@ def remove_repeats(docs: DataFrame, length: int = 100, id_col: str = "doc_id", t
     Rows with a null id stay whole and do not count as earlier text; rows that
     repeat an id and text are the same place, so neither removes the other.
 
-    Strings are compared by 64-bit hashes, whole phrases by 128 bits. What
+    Strings are compared by 64-bit hashes, whole phrases by 96 bits. What
     repeats within a batch of documents is settled there, so a passage that
-    many documents share reaches a shuffle once for each batch.
+    many documents share reaches a shuffle once for each batch. The texts are
+    shuffled once; both joins read the same shuffle.
     """
     if length < 16:
         raise ValueError("length must be at least 16 bytes")
     spark = docs.sparkSession
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     texts = texts.withColumns({"version": F.hash("text"), "text": F.col("text").cast("binary")})
-    long_enough = texts.where(F.col("id").isNotNull() & (F.octet_length("text") >= length))
-    total = long_enough.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    known = texts.where(F.col("id").isNotNull())
+    total = known.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     tasks = max(task_count(spark), -(-total // TASK_BYTES))
 
     parsed = saved(
-        long_enough.mapInPandas(parse(length), f"key long, phrase long, {PLACE}, state int")
+        known.mapInPandas(parse(length), f"key long, phrase int, {PLACE}, state int")
         .repartition(tasks, "key").mapInPandas(resolve, f"{PLACE}, state int")
     )
     listed = parsed.where(F.col("state") == MIXED).groupBy("id", "version").agg(
         F.collect_list(F.struct("start", "n")).alias("phrases")
     )
     single = (
-        long_enough.join(listed, ["id", "version"])
+        known.join(listed, ["id", "version"])
         .select("id", "version", "text", F.col("phrases.start").alias("starts"), F.col("phrases.n").alias("counts"))
-        .mapInPandas(strings_of(length), "key long, id long, version int, start int, state int")
+        .mapInPandas(strings_of(length), f"key long, {PLACE}, state int")
         .repartition(tasks, "key").mapInPandas(resolve_strings, PLACE)
     )
     repeats = (
@@ -227,8 +231,10 @@ def remove_repeats(docs: DataFrame, length: int = 100, id_col: str = "doc_id", t
             rows.append((kept, int(covered.sum()), int((np.diff(covered, prepend=False) & covered).sum())))
         return pd.DataFrame(rows, columns=["kept", "n_removed", "n_spans"])
 
+    nowhere = F.lit(None).cast("array<struct<start:int,n:int>>").alias("repeats")
     return (
-        texts.join(repeats, ["id", "version"], "left")
+        known.join(repeats, ["id", "version"], "left")
+        .unionByName(texts.where(F.col("id").isNull()).select("*", nowhere))
         .select("id", F.octet_length("text").cast("long").alias("n_bytes"), cut("text", "repeats.start", "repeats.n").alias("cut"))
         .select(F.col("id").alias(id_col), "n_bytes", "cut.n_removed", "cut.n_spans", "cut.kept")
     )
