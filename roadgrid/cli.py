@@ -37,6 +37,7 @@ STREAMS = {
     "window-summaries-fcd": lambda records, checkpoint, **kw: streaming_jobs.start_window_summaries(
         records, checkpoint, feed="fcd", **kw),
 }
+FINISHING_BATCH = -1
 TOPIC_SINKS = {"running-means", "running-counts", "final-means", "final-counts"}
 
 
@@ -79,6 +80,10 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--strict", action="store_true", help="stop at the first malformed record")
     stream.add_argument("--max-files", type=int, help="files per micro-batch when streaming a folder")
     stream.add_argument("--once", action="store_true", help="process what is there, then stop")
+    stream.add_argument("--finish", action="store_true",
+                        help="with --once, --landed and --result: the input is complete, so emit the windows still open")
+    stream.add_argument("--quarantine", help="folder for the malformed records that the final jobs leave out")
+    stream.add_argument("--quarantine-checkpoint", help="checkpoint folder of the quarantine")
     stream.add_argument("--clock", choices=["arrival", "processing"], default="arrival",
                         help="window clock of the final jobs")
     return p
@@ -112,28 +117,47 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if bool(args.landed) == bool(args.topic):
         raise SystemExit("give exactly one input: --landed PATH or --servers with --topic")
+    if args.finish and not (args.once and args.landed and args.result and args.kind in ("final-means", "final-counts")
+                            and args.clock == "arrival"):
+        raise SystemExit("--finish goes with --once, --landed and --result, and the final jobs on the arrival clock")
     if args.landed:
-        records, dedupe = landed_message_stream(spark, args.landed, args.max_files), streaming_jobs.DEFAULT_DEDUPE
+        records = landed_message_stream(spark, args.landed, args.max_files)
     else:
-        records, dedupe = topic_stream(spark, args.servers, args.topic), None
+        records = topic_stream(spark, args.servers, args.topic)
     options = {"result_path": args.result, "trigger": {"availableNow": True} if args.once else None}
     if args.kind in TOPIC_SINKS:
-        options.update(servers=args.servers, out_topic=args.out_topic, dedupe_within=dedupe)
+        options.update(servers=args.servers, out_topic=args.out_topic)
+    if args.kind.startswith("running"):
+        options["landed_copies"] = bool(args.landed)
     if args.kind.startswith("final"):
         options["on_error"] = "fail" if args.strict else "drop"
         options["clock"] = args.clock
-        if args.clock == "processing":
+        if args.clock == "processing" or args.topic:
             options["dedupe_within"] = None
+        if args.quarantine:
+            if not args.quarantine_checkpoint:
+                raise SystemExit("--quarantine needs --quarantine-checkpoint")
+            bad = streaming_jobs.start_quarantine(
+                records, "ems" if args.kind == "final-means" else "fcd", args.quarantine, args.quarantine_checkpoint,
+                options["trigger"],
+            )
+            if args.once:
+                bad.awaitTermination()
     query = STREAMS[args.kind](records, args.checkpoint, **options)
     query.awaitTermination()
-    if args.once and args.landed and args.result and args.kind in ("final-means", "final-counts") \
-            and args.clock == "arrival":
+    late = streaming_jobs.rows_behind_watermark(query) if args.kind.startswith("final") else 0
+    if late:
+        raise SystemExit(f"{late} rows came behind the watermark and are missing: land the files in order of arrival")
+    if args.finish:
         _flush(spark, args, query)
     return 0
 
 
 def _flush(spark: SparkSession, args, query) -> None:
-    """After a bounded replay, emit the windows the stream left open, once, as one more batch folder."""
+    """Emit the windows the stream left open, now that its input is complete.
+
+    They go to a batch folder of their own, outside the stream's numbers.
+    """
     from roadgrid.plans.emissions import final_means
     from roadgrid.plans.traffic import final_counts
     from roadgrid.streaming.sinks import TableSink
@@ -141,8 +165,7 @@ def _flush(spark: SparkSession, args, query) -> None:
     build = final_means if args.kind == "final-means" else final_counts
     batch = build(spark.read.parquet(args.landed), on_error="fail" if args.strict else "drop")
     rest = streaming_jobs.open_windows(batch, streaming_jobs.stream_watermark_ms(query))
-    last = (query.lastProgress or {}).get("batchId", -1)
-    TableSink(args.result).write(rest, int(last) + 1)
+    TableSink(args.result).write(rest, FINISHING_BATCH)
 
 
 if __name__ == "__main__":

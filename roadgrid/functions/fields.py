@@ -10,7 +10,7 @@ SEPARATOR = ";"
 # A number is an optional sign, digits with an optional point (or a point and
 # digits), and an optional exponent. Anything else is not a number: empty
 # text, "n/a", "-", "NULL", "1,5e2", "NaN", "Infinity", padded text.
-NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # Characters removed from both ends of a line before it is sent or checked:
 # space, tab, line feed, carriage return, vertical tab, form feed.

@@ -53,6 +53,9 @@ JOBS: dict[str, Job] = {
     "ingest_position_trace": traces.ingest_position_trace,
     "emissions_backfill_from_traces": traces.emissions_backfill_from_traces,
     "traffic_backfill_from_traces": traces.traffic_backfill_from_traces,
+    "elapsed_time_emission_means": emissions.elapsed_time_emission_means,
+    "zone_emission_running_text": texts.zone_emission_running_text,
+    "lane_counts_processing_sliding": traffic.lane_counts_processing_sliding,
     "late_record_counts": quality.late_record_counts,
     "quarantine_reason_counts": quality.quarantine_reason_counts,
 }

@@ -8,8 +8,16 @@ from pyspark.sql import functions as F
 from roadgrid.grid import DEFAULT_GRID, Grid
 from roadgrid.operators.formats import window_bounds_ms
 from roadgrid.operators.metrics import zone_means
+from roadgrid.operators.records import (
+    POLLUTANTS,
+    RECORD_KEY,
+    distinct_records,
+    emissions_complete,
+    parse_emissions,
+    record_lines,
+)
 from roadgrid.operators.windows import SLIDING_5S_BY_1S, TUMBLING_5S, TimeWindows, processing_clock
-from roadgrid.operators.zones import assign_zones_for_grids
+from roadgrid.operators.zones import assign_zone, assign_zones_for_grids
 from roadgrid.plans.lateness import drop_late_rows
 from roadgrid.plans.observations import emission_arrivals, emission_events, messages
 
@@ -79,6 +87,18 @@ def arrival_sliding_emission_means(spark: SparkSession, data_dir: str) -> DataFr
     return final_means(messages(spark, data_dir, "ems"), SLIDING_5S_BY_1S)
 
 
+def elapsed_time_emission_means(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rounded means per zone and 5 s window for records that carry elapsed milliseconds in field 0.
+
+    Only complete records whose field 0 is 1 to 15 digits count; windows are in milliseconds since the runs began.
+    """
+    parsed = parse_emissions(record_lines(messages(spark, data_dir, "ems")), "elapsed_ms")
+    elapsed = F.when(F.substring_index("line", ";", 1).rlike(r"^[0-9]{1,15}\z"), F.col("event_time"))
+    typed = distinct_records(parsed.select(*RECORD_KEY, elapsed.alias("event_time"), *POLLUTANTS, "x", "y", "n_fields"))
+    placed = assign_zone(typed.where(F.col("event_time").isNotNull() & emissions_complete())).where("zone is not null")
+    return window_bounds_ms(zone_means(placed, TUMBLING_5S, rounded=True))
+
+
 def wall_clock_emission_windows(spark: SparkSession, data_dir: str, clock: str | None = None) -> DataFrame:
     """Rounded means per zone over tumbling 5 s windows of the processing machine's clock.
 

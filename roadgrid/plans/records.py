@@ -46,21 +46,21 @@ def parsed_position_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def emission_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each emission record with a position, in its cell of the default 4 x 4 grid."""
     parsed = parse_emissions(record_lines(messages(spark, data_dir, "ems")))
-    placed = assign_zone(parsed.where(F.col("x").isNotNull() & F.col("y").isNotNull()))
-    return distinct_records(placed.select(*RECORD_KEY, "x", "y", "zone"))
+    placed = distinct_records(parsed.select(*RECORD_KEY, "x", "y")).where("x is not null and y is not null")
+    return assign_zone(placed).select(*RECORD_KEY, "x", "y", "zone")
 
 
 def position_zones_8x8(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each position record with a position, in its cell of a finer 8 x 8 grid."""
     parsed = parse_positions(record_lines(messages(spark, data_dir, "fcd")))
-    placed = assign_zone(parsed.where(F.col("x").isNotNull() & F.col("y").isNotNull()), FINE_GRID)
-    return distinct_records(placed.select(*RECORD_KEY, "lane", "x", "y", "zone"))
+    placed = distinct_records(parsed.select(*RECORD_KEY, "lane", "x", "y")).where("x is not null and y is not null")
+    return assign_zone(placed, FINE_GRID).select(*RECORD_KEY, "lane", "x", "y", "zone")
 
 
 def lane_normalization(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw lane id seen, with the road id it is cut to and the records carrying it."""
     parsed = parse_positions(record_lines(messages(spark, data_dir, "fcd")))
-    records = distinct_records(parsed.where(F.col("raw_lane").isNotNull()).select(*RECORD_KEY, "raw_lane"))
+    records = distinct_records(parsed.select(*RECORD_KEY, "raw_lane")).where("raw_lane is not null")
     return records.groupBy("raw_lane").agg(F.count(F.lit(1)).alias("n_records")).select(
         "raw_lane", F.substring_index("raw_lane", "#", 1).alias("lane"), "n_records"
     )

@@ -14,7 +14,7 @@ from roadgrid.operators.formats import (
     window_bounds_ms as bounds_ms,
     window_bounds_text as bounds_text,
 )
-from roadgrid.plans.emissions import emissions_final_means, zone_emission_means_tumbling
+from roadgrid.plans.emissions import emissions_final_means, emissions_running_means, zone_emission_means_tumbling
 from roadgrid.plans.traffic import lane_zone_counts_tumbling, traffic_final_counts
 
 
@@ -34,6 +34,12 @@ def emission_result_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return means.select("zone", "window_start", emission_result_value(means).alias("value"))
 
 
+def zone_emission_running_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each running zone-mean row, one per overlapping window, as its ';'-joined output-topic line."""
+    means = emissions_running_means(spark, data_dir)
+    return means.select("zone", "window_start", emission_result_value(means).alias("value"))
+
+
 def count_result_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each tumbling lane-count row as its ';'-joined output-topic line, trailing ';' included."""
     counts = lane_zone_counts_tumbling(spark, data_dir)

@@ -68,6 +68,11 @@ def arrival_sliding_lane_counts(spark: SparkSession, data_dir: str) -> DataFrame
     return final_counts(messages(spark, data_dir, "fcd"), SLIDING_5S_BY_1S)
 
 
+def lane_counts_processing_sliding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts keyed by field 1 of the line over 5 s arrival-time windows sliding by 1 s."""
+    return final_counts(messages(spark, data_dir, "fcd"), SLIDING_5S_BY_1S, lane_index=HEADING_FIELD)
+
+
 def arrival_gap_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts over 2 s arrival-time windows starting every 5 s; records in the gaps count nowhere."""
     return final_counts(messages(spark, data_dir, "fcd"), TimeWindows(2, 5))

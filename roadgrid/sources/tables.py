@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -15,21 +13,3 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Lazily scan one table; Spark prunes columns and pushes filters into the scan."""
     return spark.read.parquet(table_path(data_dir, name))
-
-
-def spread_by_key(df: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Hash-partition a scan by its record key when it yields fewer splits than there are cores.
-
-    A small file written as one row group is read by a single task, which
-    would then parse every line alone. Partitioning it by the record key
-    spreads the parsing, and it is the partitioning the de-duplication by
-    that key needs, so that step then runs without a shuffle of its own.
-    Inputs that already arrive in many splits are returned unchanged and
-    de-duplicate on narrow parsed rows instead.
-    """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores, *key)
-    return df

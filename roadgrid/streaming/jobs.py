@@ -12,10 +12,11 @@ without losing or recounting input.
 * final jobs emit each window once, when the watermark on the clock column
   passes its end (append mode), and then free its state.
 
-De-duplication of records that were landed twice (same partition and
-offset) keeps the keys it has seen for ``dedupe_within`` of arrival time:
-copies are identical, arrival time included, so they meet within it. A
-live topic has unique offsets; pass ``dedupe_within=None`` there.
+Records that were landed twice (same partition and offset) count once. The
+running jobs keep the keys of all records for that; a live topic has unique
+offsets, so pass ``landed_copies=False`` there. The final jobs keep keys within
+the watermark of their clock, which loses records that arrive behind it: read
+landed files in order of arrival, and check :func:`rows_behind_watermark`.
 """
 
 from __future__ import annotations
@@ -36,7 +37,8 @@ from roadgrid.operators.formats import (
     window_bounds_ms,
 )
 from roadgrid.operators.metrics import busiest_order, lane_counts, zone_means
-from roadgrid.operators.records import RECORD_KEY
+from roadgrid.operators.audit import emission_problem, position_problem
+from roadgrid.operators.records import RECORD_KEY, parse_emissions, parse_positions, record_lines
 from roadgrid.operators.windows import SLIDING_5S_BY_1S, TUMBLING_5S, TimeWindows, processing_clock
 from roadgrid.plans.observations import emission_arrivals, emission_events, position_arrivals, position_events
 from roadgrid.streaming.sinks import ConsoleSink, TableSink, TopicSink, tee
@@ -69,10 +71,9 @@ def _clocked(records: DataFrame, clock: str, close_after: str, dedupe_within: st
     raise ValueError(f"clock must be one of {CLOCKS}, got {clock!r}")
 
 
-def _dedupe(records: DataFrame, within: str | None) -> DataFrame:
-    if within is None:
-        return records
-    return records.withWatermark("msg_ts", within).dropDuplicatesWithinWatermark(RECORD_KEY)
+def _dedupe(records: DataFrame, landed_copies: bool) -> DataFrame:
+    """Drop copies without a watermark, so no record is ever too late; the state keeps every record's key."""
+    return records.dropDuplicates(RECORD_KEY) if landed_copies else records
 
 
 def _sinks(console, console_rows, servers, out_topic, result_path, text_console, text_topic) -> list:
@@ -109,8 +110,8 @@ def start_running_means(
     out_topic: str | None = None,
     result_path: str | None = None,
     console: bool = True,
-    console_rows: int = 20,
-    dedupe_within: str | None = DEFAULT_DEDUPE,
+    console_rows: int | None = None,
+    landed_copies: bool = True,
     trigger: dict | None = None,
     name: str | None = None,
 ) -> StreamingQuery:
@@ -120,7 +121,7 @@ def start_running_means(
     published as ';'-joined lines to ``out_topic`` and/or written to
     ``result_path``.
     """
-    events = emission_events(_dedupe(records, dedupe_within), grid, dedupe=False)
+    events = emission_events(_dedupe(records, landed_copies), grid, dedupe=False)
     result = zone_means(events, windows)
     sinks = _sinks(console, console_rows, servers, out_topic, result_path,
                    emission_console_line, emission_result_value)
@@ -137,13 +138,13 @@ def start_running_counts(
     out_topic: str | None = None,
     result_path: str | None = None,
     console: bool = True,
-    console_rows: int = 20,
-    dedupe_within: str | None = DEFAULT_DEDUPE,
+    console_rows: int | None = None,
+    landed_copies: bool = True,
     trigger: dict | None = None,
     name: str | None = None,
 ) -> StreamingQuery:
     """Running lane counts per zone and event-time window, whole result sorted busiest first."""
-    events = position_events(_dedupe(records, dedupe_within), grid, lane_index=lane_index, dedupe=False)
+    events = position_events(_dedupe(records, landed_copies), grid, lane_index=lane_index, dedupe=False)
     result = lane_counts(events, windows).orderBy(*busiest_order())
     sinks = _sinks(console, console_rows, servers, out_topic, result_path,
                    count_console_line, count_result_value)
@@ -161,7 +162,7 @@ def start_final_means(
     out_topic: str | None = None,
     result_path: str | None = None,
     console: bool = True,
-    console_rows: int = 20,
+    console_rows: int | None = None,
     dedupe_within: str | None = DEFAULT_DEDUPE,
     clock: str = "arrival",
     trigger: dict | None = None,
@@ -195,7 +196,7 @@ def start_final_counts(
     out_topic: str | None = None,
     result_path: str | None = None,
     console: bool = True,
-    console_rows: int = 20,
+    console_rows: int | None = None,
     dedupe_within: str | None = DEFAULT_DEDUPE,
     clock: str = "arrival",
     trigger: dict | None = None,
@@ -222,7 +223,7 @@ def start_watermarked_means(
     grid: Grid = DEFAULT_GRID,
     result_path: str | None = None,
     console: bool = True,
-    console_rows: int = 20,
+    console_rows: int | None = None,
     trigger: dict | None = None,
     name: str | None = None,
 ) -> StreamingQuery:
@@ -247,7 +248,7 @@ def start_watermarked_counts(
     lane_index: int = 3,
     result_path: str | None = None,
     console: bool = True,
-    console_rows: int = 20,
+    console_rows: int | None = None,
     trigger: dict | None = None,
     name: str | None = None,
 ) -> StreamingQuery:
@@ -268,7 +269,7 @@ def start_window_summaries(
     grid: Grid = DEFAULT_GRID,
     result_path: str | None = None,
     console: bool = True,
-    console_rows: int = 20,
+    console_rows: int | None = None,
     trigger: dict | None = None,
     name: str | None = None,
 ) -> StreamingQuery:
@@ -303,6 +304,39 @@ def start_window_summaries(
     return _start(result, "append", sinks, checkpoint, trigger, name)
 
 
+def start_quarantine(
+    records: DataFrame, feed: str, path: str, checkpoint: str, trigger: dict | None = None, name: str | None = None,
+) -> StreamingQuery:
+    """Append every record that the jobs cannot use in full to ``path``, with the first reason that applies.
+
+    Runs beside a job with ``on_error="drop"`` on the same records. Columns:
+    the record's key and arrival time, the reason and the line. Copies landed
+    twice are written twice.
+    """
+    lines = record_lines(records, keep=("msg_ts",))
+    if feed == "ems":
+        checked = emission_problem(parse_emissions(lines))
+    elif feed == "fcd":
+        checked = position_problem(parse_positions(lines))
+    else:
+        raise ValueError(f"feed must be 'ems' or 'fcd', got {feed!r}")
+    writer = (
+        checked.where("reason is not null").select(*RECORD_KEY, "msg_ts", "reason", "line")
+        .writeStream.format("parquet").option("path", path).option("checkpointLocation", checkpoint)
+    )
+    if trigger:
+        writer = writer.trigger(**trigger)
+    return (writer.queryName(name) if name else writer).start()
+
+
+def rows_behind_watermark(query: StreamingQuery) -> int:
+    """Rows that a query's recent micro-batches left out because they came behind the watermark."""
+    return sum(
+        int(operator.get("numRowsDroppedByWatermark", 0))
+        for progress in query.recentProgress for operator in progress["stateOperators"]
+    )
+
+
 def stream_watermark_ms(query: StreamingQuery) -> int | None:
     """The event-time watermark a stopped or finished query reached, in epoch milliseconds."""
     import datetime as dt

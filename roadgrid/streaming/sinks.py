@@ -46,13 +46,18 @@ def publish_replay(values: DataFrame, servers: str, acks: str = "all", linger_ms
 
 @dataclass(frozen=True)
 class ConsoleSink:
-    """Print up to ``max_rows`` text lines of each result, untruncated."""
+    """Print the text lines of each result: all, or the first ``max_rows``.
+
+    The driver fetches one partition at a time, never the whole result.
+    """
 
     text: TextFn
-    max_rows: int = 20
+    max_rows: int | None = None
 
     def write(self, df: DataFrame, batch_id: int | None = None) -> None:
-        df.select(self.text(df).alias("line")).show(self.max_rows, truncate=False)
+        lines = df.select(self.text(df).alias("line"))
+        for row in (lines if self.max_rows is None else lines.limit(self.max_rows)).toLocalIterator():
+            print(row["line"])
 
 
 @dataclass(frozen=True)

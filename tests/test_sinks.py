@@ -80,3 +80,11 @@ def test_replay_payload_addresses_each_record_to_its_run_topic(spark):
     got = sorted((r.topic, bytes(r.value).decode()) for r in replay_payload(values).collect())
     assert got == [("ems-a", "2024-01-01 00:00:01;1"), ("ems-b", "1000;1")]
     assert replay_payload(values).schema.simpleString() == "struct<value:binary,topic:string>"
+
+
+def test_console_prints_every_row_unless_limited(spark, capsys):
+    rows = spark.range(50).withColumnRenamed("id", "n")
+    ConsoleSink(lambda d: F.format_string("row %d", F.col("n"))).write(rows)
+    assert capsys.readouterr().out.splitlines() == [f"row {i}" for i in range(50)]
+    ConsoleSink(lambda d: F.col("n").cast("string"), max_rows=3).write(rows)
+    assert len(capsys.readouterr().out.splitlines()) == 3
