@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
 
@@ -79,11 +80,16 @@ class TopicSink:
         )
 
 
+def _file_system(spark, path: str):
+    """The Hadoop file system of a path, and the path as it knows it."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+
 def _path_state(spark, path: str) -> str:
     """'missing', 'complete' (has a _SUCCESS marker) or 'partial', on any Hadoop file system."""
     jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hadoop_path = _file_system(spark, path)
     if not fs.exists(hadoop_path):
         return "missing"
     return "complete" if fs.exists(jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")) else "partial"
@@ -93,10 +99,12 @@ def _path_state(spark, path: str) -> str:
 class TableSink:
     """Write each micro-batch's rows to ``path/batch=<id>`` as Parquet.
 
-    Nothing is overwritten or removed. A micro-batch that is replayed after
-    a restart finds its folder complete and is skipped, so no row is written
-    twice; a folder left half-written by a failed attempt stops the query
-    with a message naming it. Reading ``path`` gives every emitted row (with
+    Nothing is overwritten or removed. Rows go to a folder of their own under
+    ``path/_attempts``, which readers skip, and take their place when complete;
+    what a crash leaves there is in nobody's way. A micro-batch that is replayed
+    after a restart finds its folder complete and is skipped, so no row is
+    written twice; an incomplete folder in its place is not this sink's, and
+    stops the query with a message naming it. Reading ``path`` gives every emitted row (with
     a ``batch`` column); for running results, where every micro-batch holds
     the whole table, :func:`latest_result` reads the newest complete one.
     """
@@ -110,7 +118,11 @@ class TableSink:
             return
         if state == "partial":
             raise RuntimeError(f"{target} holds an incomplete earlier write; move it away and restart")
-        df.write.mode("errorifexists").parquet(target)
+        attempt = f"{self.path.rstrip('/')}/_attempts/{uuid4().hex}"
+        df.write.mode("errorifexists").parquet(attempt)
+        fs, written = _file_system(df.sparkSession, attempt)
+        if not fs.rename(written, _file_system(df.sparkSession, target)[1]):
+            raise RuntimeError(f"{attempt} could not be moved to {target}")
 
 
 def latest_result(spark, path: str) -> DataFrame:

@@ -88,3 +88,22 @@ def test_console_prints_every_row_unless_limited(spark, capsys):
     assert capsys.readouterr().out.splitlines() == [f"row {i}" for i in range(50)]
     ConsoleSink(lambda d: F.col("n").cast("string"), max_rows=3).write(rows)
     assert len(capsys.readouterr().out.splitlines()) == 3
+
+
+def test_table_sink_resumes_after_a_crash_during_a_write(spark, tmp_path):
+    out = str(tmp_path / "batches")
+    sink = TableSink(out)
+
+    class Crash(Exception):
+        pass
+
+    def fail(batches):
+        yield from batches
+        raise Crash("made up for the test")
+
+    sink.write(spark.range(2), 0)
+    with pytest.raises(Exception, match="made up for the test"):
+        sink.write(spark.range(3).repartition(1).mapInPandas(fail, "id long"), 1)
+    assert spark.read.parquet(out).count() == 2
+    sink.write(spark.range(3), 1)
+    assert spark.read.parquet(out).count() == 5
