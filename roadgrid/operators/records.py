@@ -24,8 +24,8 @@ FCD_FIELD_COUNT = 10
 
 # Pollutant columns of an EMS line, in field order 1 to 5.
 POLLUTANTS = ("CO", "CO2", "HC", "NOx", "PMx")
-EMS_X, EMS_Y = 18, 19
-FCD_LANE, FCD_X, FCD_Y = 3, 8, 9
+EMS_VEHICLE, EMS_X, EMS_Y = 10, 18, 19
+FCD_VEHICLE, FCD_LANE, FCD_SPEED, FCD_X, FCD_Y = 2, 3, 6, 8, 9
 
 TIME_FORMATS = ("calendar", "elapsed_ms")
 RECORD_KEY = ["msg_partition", "msg_offset"]
@@ -114,7 +114,7 @@ def emission_spec(time_format: str = "calendar") -> list[tuple[int, str, str]]:
 
 
 def position_spec(time_format: str = "calendar", lane_index: int = FCD_LANE) -> list[tuple[int, str, str]]:
-    """Fields a position line is read for: time, raw and cut lane, x, y and field 1."""
+    """Fields a position line is read for: time, raw and cut lane, x, y, field 1, vehicle and speed."""
     return [
         (0, "event_time", time_format),
         (lane_index, "raw_lane", "string"),
@@ -122,6 +122,8 @@ def position_spec(time_format: str = "calendar", lane_index: int = FCD_LANE) ->
         (FCD_X, "x", "double"),
         (FCD_Y, "y", "double"),
         (1, "step_field", "string"),
+        (FCD_VEHICLE, "vehicle", "string"),
+        (FCD_SPEED, "speed", "double"),
     ]
 
 
@@ -133,7 +135,7 @@ def parse_emissions(lines: DataFrame, time_format: str = "calendar", line: str =
 def parse_positions(
     lines: DataFrame, time_format: str = "calendar", lane_index: int = FCD_LANE, line: str = "line"
 ) -> DataFrame:
-    """Add ``event_time, raw_lane, lane, x, y, step_field, n_fields`` to each line.
+    """Add ``event_time, raw_lane, lane, x, y, step_field, vehicle, speed, n_fields`` to each line.
 
     ``lane_index`` picks the lane field: 3 holds the lane id; 1 (the heading
     angle in this layout) is what one consumer variant keys on. ``lane`` is

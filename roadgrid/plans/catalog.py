@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadgrid.plans import emissions, quality, records, texts, traces, traffic, windowing
+from roadgrid.plans import emissions, quality, records, texts, traces, traffic, trips, windowing
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -58,4 +58,9 @@ JOBS: dict[str, Job] = {
     "lane_counts_processing_sliding": traffic.lane_counts_processing_sliding,
     "late_record_counts": quality.late_record_counts,
     "quarantine_reason_counts": quality.quarantine_reason_counts,
+    "topic_delivery_audit": quality.topic_delivery_audit,
+    "slow_traffic_episodes": traffic.slow_traffic_episodes,
+    "zone_traffic_and_emissions": traffic.zone_traffic_and_emissions,
+    "vehicle_trips": trips.vehicle_trips,
+    "zone_origin_destination": trips.zone_origin_destination,
 }

@@ -324,6 +324,57 @@ LATE_RECORD_COUNTS_SQL = (
     f"SELECT * FROM {_late_counts('ems', 'ems_events', _EMS)} UNION ALL SELECT * FROM {_late_counts('fcd', 'fcd_events', _FCD)}"
 )
 
+ZONE_TRAFFIC_AND_EMISSIONS_SQL = f"""WITH {_FCD},
+traffic AS (SELECT zone, {_ts_bounds()}, count(*) AS observations, count(DISTINCT nullif(f[3], '')) AS vehicles
+            FROM {_tumbling_seconds('fcd_events')} w WHERE zone IS NOT NULL GROUP BY zone, s)
+SELECT zone, window_start, window_end, coalesce(observations, 0) AS observations, coalesce(vehicles, 0) AS vehicles,
+       {', '.join(f'avg_{m}' for m in _MEANS)}
+FROM traffic FULL JOIN ({ZONE_EMISSION_MEANS_TUMBLING_SQL}) e USING (zone, window_start, window_end)"""
+
+SLOW_TRAFFIC_EPISODES_SQL = f"""WITH {_FCD},
+slow AS (SELECT lane, event_time, nullif(f[3], '') AS vehicle,
+                lag(event_time) OVER (PARTITION BY lane ORDER BY event_time) AS before
+         FROM fcd_parsed WHERE event_time IS NOT NULL AND n_fields >= 10 AND lane <> '' AND {_num('f[7]')} < 1.39),
+numbered AS (SELECT *, count(*) FILTER (WHERE before IS NULL OR event_time - before > INTERVAL 5 SECONDS)
+                       OVER (PARTITION BY lane ORDER BY event_time) AS episode FROM slow)
+SELECT lane, min(event_time) AS episode_start, max(event_time) AS episode_end, count(*) AS observations,
+       count(DISTINCT vehicle) AS vehicles FROM numbered GROUP BY lane, episode"""
+
+
+def _delivery(feed: str) -> str:
+    return f"""SELECT '{feed}' AS feed, msg_partition, count(*) AS records, min(msg_offset) AS first_offset,
+  max(msg_offset) AS last_offset, max(msg_offset) - min(msg_offset) + 1 - count(*) AS missing,
+  CAST(sum(n) - count(*) AS BIGINT) AS copies, count(*) FILTER (WHERE filled AND nth > 1) AS resent
+FROM (SELECT *, trim(substr(line, strpos(line || ';', ';')), ';') <> '' AS filled,
+             row_number() OVER (PARTITION BY line ORDER BY msg_ts, msg_partition, msg_offset) AS nth
+      FROM (SELECT msg_partition, msg_offset, msg_ts, decode(msg_value) AS line, count(*) AS n
+            FROM {feed}_messages GROUP BY ALL) r) s GROUP BY msg_partition"""
+
+
+TOPIC_DELIVERY_AUDIT_SQL = f"{_delivery('ems')} UNION ALL {_delivery('fcd')}"
+
+_TRIP_LINES = f"""{_BODY},
+ems_fields AS (SELECT trace_id, line_no, string_split(trim(line, {_BLANKS}), ';') AS f FROM ems_body),
+fcd_fields AS (SELECT trace_id, line_no, string_split(trim(line, {_BLANKS}), ';') AS f FROM fcd_body),
+fcd_trip_lines AS (SELECT trace_id, f[3] AS vehicle_id, line_no, {_num('f[1]')} AS s, {_num('f[9]')} AS x, {_num('f[10]')} AS y
+                   FROM fcd_fields WHERE len(f) >= 10 AND f[3] <> ''),
+points AS (SELECT *, lag(x) OVER t AS px, lag(y) OVER t AS py FROM fcd_trip_lines
+           WHERE x IS NOT NULL AND y IS NOT NULL WINDOW t AS (PARTITION BY trace_id, vehicle_id ORDER BY line_no))"""
+
+VEHICLE_TRIPS_SQL = f"""WITH {_TRIP_LINES},
+times AS (SELECT trace_id, vehicle_id, min(s) AS first_s, max(s) AS last_s FROM fcd_trip_lines GROUP BY ALL),
+driven AS (SELECT trace_id, vehicle_id, sum(coalesce(sqrt((x - px) ** 2 + (y - py) ** 2), 0)) AS distance_m
+           FROM points GROUP BY ALL),
+emitted AS (SELECT trace_id, f[11] AS vehicle_id, {', '.join(f"avg({_num(f'f[{i + 2}]')}) AS avg_{m}" for i, m in enumerate(_MEANS))}
+            FROM ems_fields WHERE len(f) >= 20 AND f[11] <> '' GROUP BY trace_id, f[11])
+SELECT trace_id, vehicle_id, first_s, last_s, distance_m, {', '.join(f'avg_{m}' for m in _MEANS)}
+FROM times LEFT JOIN driven USING (trace_id, vehicle_id) FULL JOIN emitted USING (trace_id, vehicle_id)"""
+
+ZONE_ORIGIN_DESTINATION_SQL = f"""WITH {_TRIP_LINES},
+ends AS (SELECT arg_min({_zone('x', 'y', 4)}, line_no) AS from_zone, arg_max({_zone('x', 'y', 4)}, line_no) AS to_zone
+         FROM points GROUP BY trace_id, vehicle_id)
+SELECT from_zone, to_zone, count(*) AS trips FROM ends GROUP BY from_zone, to_zone"""
+
 
 def expected_sql() -> dict[str, str]:
     """Query name -> DuckDB statement."""
@@ -368,6 +419,11 @@ def expected_sql() -> dict[str, str]:
         "traffic_backfill_from_traces": TRAFFIC_BACKFILL_FROM_TRACES_SQL,
         "late_record_counts": LATE_RECORD_COUNTS_SQL,
         "quarantine_reason_counts": QUARANTINE_REASON_COUNTS_SQL,
+        "topic_delivery_audit": TOPIC_DELIVERY_AUDIT_SQL,
+        "slow_traffic_episodes": SLOW_TRAFFIC_EPISODES_SQL,
+        "zone_traffic_and_emissions": ZONE_TRAFFIC_AND_EMISSIONS_SQL,
+        "vehicle_trips": VEHICLE_TRIPS_SQL,
+        "zone_origin_destination": ZONE_ORIGIN_DESTINATION_SQL,
     }
 
 

@@ -73,12 +73,16 @@ def position_events(
     lane_index: int = 3,
     dedupe: bool = True,
     keep: tuple[str, ...] = (),
+    extra: tuple[str, ...] = (),
 ) -> DataFrame:
-    """Position records with an event time and a position: ``..., *keep, event_time, lane, zone``."""
+    """Position records with an event time and a position: ``..., *keep, event_time, lane, *extra, zone``.
+
+    ``keep`` names columns of the messages, ``extra`` more columns of :func:`parse_positions`.
+    """
     parsed = parse_positions(record_lines(msgs, keep=keep), time_format, lane_index)
-    typed = _dedupe(parsed.select(*RECORD_KEY, *keep, "event_time", "lane", "x", "y"), dedupe)
+    typed = _dedupe(parsed.select(*RECORD_KEY, *keep, "event_time", "lane", *extra, "x", "y"), dedupe)
     placed = assign_zone(typed.where(has_time_and_position()), grid).where(F.col("zone").isNotNull())
-    return placed.select(*RECORD_KEY, *keep, "event_time", "lane", "zone")
+    return placed.select(*RECORD_KEY, *keep, "event_time", "lane", *extra, "zone")
 
 
 def emission_arrivals(

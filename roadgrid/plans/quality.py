@@ -1,8 +1,8 @@
-"""Feed quality reports: late records per window, quarantined records per reason."""
+"""Feed quality reports: late, quarantined, lost, doubly landed and re-sent records."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadgrid.operators.windows import TUMBLING_5S
@@ -43,3 +43,35 @@ def quarantine_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     ems = emission_message_audit(spark, data_dir).select(F.lit("ems").alias("feed"), "reason")
     fcd = position_message_audit(spark, data_dir).select(F.lit("fcd").alias("feed"), "reason")
     return ems.unionByName(fcd).groupBy("feed", "reason").agg(F.count(F.lit(1)).alias("n_records"))
+
+
+def topic_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feed and topic partition: records, offsets that are missing, rows landed twice, and re-sent records.
+
+    A record is re-sent if an earlier one of its feed, in any partition, has
+    the same value. Lines without a vehicle (nothing but separators after
+    field 0) are never re-sent, as several producers send the same ones.
+    Values travel as SHA-256 digests, summed up per partition first, so a value
+    sent very often costs each later step one row per partition.
+    """
+    value = F.when(F.col("msg_value").cast("string").rlike(";[^;]"), F.unhex(F.sha2("msg_value", 256))).alias("value")
+    parts = []
+    for feed in ("ems", "fcd"):
+        landed = messages(spark, data_dir, feed).select("msg_partition", "msg_offset", "msg_ts", value)
+        records = landed.groupBy("msg_partition", "msg_offset", "msg_ts", "value").agg(F.count(F.lit(1)).alias("rows"))
+        sent = records.groupBy("value", "msg_partition").agg(
+            F.count(F.lit(1)).alias("records"), F.sum("rows").alias("rows"), F.min("msg_ts").alias("since"),
+            F.min("msg_offset").alias("first_offset"), F.max("msg_offset").alias("last_offset"),
+        )
+        place = F.row_number().over(Window.partitionBy("value").orderBy("since", "msg_partition"))
+        resent = F.when(F.col("value").isNotNull(), F.col("records") - (F.col("place") == 1).cast("long")).otherwise(0)
+        totals = sent.withColumn("place", place).groupBy("msg_partition").agg(
+            F.sum("records").alias("records"), F.min("first_offset").alias("first_offset"),
+            F.max("last_offset").alias("last_offset"), F.sum("rows").alias("rows"), F.sum(resent).alias("resent"),
+        )
+        parts.append(totals.select(
+            F.lit(feed).alias("feed"), "msg_partition", "records", "first_offset", "last_offset",
+            (F.col("last_offset") - F.col("first_offset") + 1 - F.col("records")).alias("missing"),
+            (F.col("rows") - F.col("records")).alias("copies"), "resent",
+        ))
+    return parts[0].unionByName(parts[1])

@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from roadgrid.grid import DEFAULT_GRID, Grid
 from roadgrid.operators.formats import window_bounds_ms
 from roadgrid.operators.metrics import lane_counts, order_busiest
 from roadgrid.operators.ranking import rank_busiest
-from roadgrid.operators.records import FCD_LANE
+from roadgrid.operators.records import FCD_FIELD_COUNT, FCD_LANE, RECORD_KEY, distinct_records, parse_positions, record_lines
+from roadgrid.operators.spells import assign_spells
 from roadgrid.operators.windows import SLIDING_5S_BY_1S, TUMBLING_5S, TimeWindows
+from roadgrid.plans.emissions import zone_emission_means_tumbling
 from roadgrid.plans.lateness import drop_late_rows
 from roadgrid.plans.observations import messages, position_arrivals, position_events
 
@@ -83,3 +86,33 @@ def watermarked_final_counts(spark: SparkSession, data_dir: str, delay_s: float
     events = position_events(messages(spark, data_dir, "fcd"), keep=("msg_ts",))
     on_time = drop_late_rows(events, TUMBLING_5S, delay_s)
     return lane_counts(on_time, TUMBLING_5S)
+
+
+def zone_traffic_and_emissions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observations, distinct vehicles and mean pollutants side by side per zone and tumbling 5 s window.
+
+    Zones and windows found in one feed only are kept: without positions the
+    counts are 0, without emissions the means are null.
+    """
+    events = TUMBLING_5S.assign(position_events(messages(spark, data_dir, "fcd"), extra=("vehicle",)), "event_time")
+    traffic = events.groupBy("zone", "window").agg(
+        F.count(F.lit(1)).alias("observations"), F.countDistinct(F.nullif("vehicle", F.lit(""))).alias("vehicles")
+    ).select("zone", TUMBLING_5S.start().alias("window_start"), TUMBLING_5S.end().alias("window_end"), "observations", "vehicles")
+    joined = traffic.join(zone_emission_means_tumbling(spark, data_dir), ["zone", "window_start", "window_end"], "full")
+    return joined.fillna(0, ["observations", "vehicles"])
+
+
+def slow_traffic_episodes(spark: SparkSession, data_dir: str, below: float = 1.39, gap_s: int = 5) -> DataFrame:
+    """Where and when traffic crawls: spells of records slower than ``below`` m/s (5 km/h) on each lane.
+
+    A spell goes on while the next slow record of its lane is at most
+    ``gap_s`` seconds later; faster records in between do not end it.
+    """
+    parsed = parse_positions(record_lines(messages(spark, data_dir, "fcd")))
+    records = distinct_records(parsed.select(*RECORD_KEY, "event_time", "lane", "vehicle", "speed", "n_fields"))
+    slow = records.where((F.col("n_fields") >= FCD_FIELD_COUNT) & (F.col("lane") != "") & (F.col("speed") < below))
+    spells = assign_spells(slow.select("lane", "event_time", "vehicle"), "lane", "event_time", gap_s, "episode_start")
+    return spells.groupBy("lane", "episode_start").agg(
+        F.max("event_time").alias("episode_end"), F.count(F.lit(1)).alias("observations"),
+        F.countDistinct(F.nullif("vehicle", F.lit(""))).alias("vehicles"),
+    )
