@@ -6,8 +6,10 @@ from collections import Counter, defaultdict
 
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from roadgrid.llm import jobs
+from roadgrid.llm.overlap import find_benchmark_text
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -97,6 +99,16 @@ def test_benchmark_text(spark, tables):
         same(jobs.benchmark_contamination(spark, folder).collect(), expected)
 
 
+def test_benchmark_text_in_several_passes(spark, tables):
+    for folder in tables:
+        docs, items = (spark.read.parquet(f"{folder}/{name}.parquet") for name in ("documents", "benchmark"))
+        once, often = (
+            find_benchmark_text(docs, items, max_automaton_chars=n).select("doc_id", F.to_json("overlap")).collect()
+            for n in (5_000_000, 20_000)
+        )
+        same(often, map(tuple, once))
+
+
 def test_page_verdicts(spark, tables):
     for folder in tables:
         expected = []
