@@ -189,16 +189,17 @@ def stream_apply_window(
     schema: str | StructType,
     partial: PartialFn,
     partial_schema: str | StructType,
+    merge: PartialFn,
     rows_as: str = "numpy",
 ) -> DataFrame:
     """Streaming split-group form: ``fn`` once per (key, window) when the watermark passes its end.
 
-    ``df`` is a stream with a watermark on ``ts``. Each micro-batch's rows of
-    a group are folded by ``partial`` into one summary kept in the group's
-    state, so state holds one small row per group and micro-batch, never
-    the rows themselves. When the watermark passes the window end the
-    group times out, ``fn(key, window, partials)`` runs once, its row is
-    emitted (append mode) and the state is removed.
+    ``df`` is a stream with a watermark on ``ts``. ``partial`` summarises the
+    rows of a group as they come, and ``merge(partials)`` folds the summaries
+    into one, so a group's state is one small row however many micro-batches
+    it spans. When the watermark passes the window end the group times out,
+    ``fn(key, window, partials)`` runs once, its row is emitted (append mode)
+    and the state is removed.
     """
     import json
 
@@ -219,27 +220,33 @@ def stream_apply_window(
     result_schema = StructType([*key_fields, *out_schema.fields])
     n_keys = len(keys)
 
+    def together(pieces: list[dict]):
+        table = pd.DataFrame.from_records(pieces, columns=part_names)
+        return {n: table[n].to_numpy() for n in part_names} if rows_as == "numpy" else table
+
     def step(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
         if state.hasTimedOut:
-            pieces = json.loads(state.get[0])
+            summary = json.loads(state.get[0])
             state.remove()
-            table = pd.DataFrame.from_records(pieces, columns=part_names)
-            payload = {n: table[n].to_numpy() for n in part_names} if rows_as == "numpy" else table
             window = (int(key[n_keys]), int(key[n_keys + 1]))
-            result = fn(tuple(_plain(k) for k in key[:n_keys]), window, payload)
+            result = fn(tuple(_plain(k) for k in key[:n_keys]), window, together([summary]))
             yield pd.DataFrame.from_records([(*key, *[result.get(n) for n in names])], columns=[*group_cols, *names])
             return
-        pieces = json.loads(state.get[0]) if state.exists else []
+        kept = json.loads(state.get[0]) if state.exists else None
         for pdf in batches:
             if pdf.empty:
                 continue
             frame = _Frame(pdf, rows_as)
             summary = partial(frame.rows(0, len(frame.pdf)))
-            pieces.append({n: _plain(summary.get(n)) for n in part_names})
-        state.update((json.dumps(pieces),))
+            if kept is not None:
+                summary = merge(together([kept, summary]))
+            kept = {n: _plain(summary.get(n)) for n in part_names}
+        if kept is None:
+            return
+        state.update((json.dumps(kept),))
         state.setTimeoutTimestamp(int(key[n_keys + 1]))
         yield pd.DataFrame(columns=[*group_cols, *names])
 
     return windowed.groupBy(*group_cols).applyInPandasWithState(
-        step, result_schema, "pieces string", "append", "EventTimeTimeout"
+        step, result_schema, "summary string", "append", "EventTimeTimeout"
     )

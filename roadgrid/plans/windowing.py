@@ -25,6 +25,11 @@ def summarize_piece(rows: dict) -> dict:
     return out
 
 
+def merge_pieces(pieces: dict) -> dict:
+    """One summary of several: every column of a summary adds up."""
+    return {name: values.sum() for name, values in pieces.items()}
+
+
 def describe_emissions(key: tuple, window: tuple, pieces: dict) -> dict:
     """Rounded mean of each pollutant over a group's summaries."""
     parts = []
@@ -39,13 +44,19 @@ def describe_positions(key: tuple, window: tuple, pieces: dict) -> dict:
     return {"feed": "fcd", "summary": f"Count: {int(pieces['n'].sum())}"}
 
 
+def describe_position_rows(key: tuple, window: tuple, rows: dict) -> dict:
+    """Observation count over a group's rows."""
+    return {"feed": "fcd", "summary": f"Count: {len(rows['msg_offset'])}"}
+
+
 def window_function_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     """A Python function called once per key and tumbling 5 s event-time window, one result each.
 
-    Emission groups (key: zone) report their rounded pollutant means;
-    position groups (key: lane, zone) their observation count. Each input
-    batch is summarised per group before the shuffle and the summaries are
-    combined per group, so a hot key never lands whole in one Python worker.
+    Emission groups (key: zone) report their rounded pollutant means. A zone
+    can be busy, so each input batch is summarised per group before the shuffle
+    and the function combines the summaries. Position groups (key: lane, zone)
+    report their observation count over all their rows, which are no more than
+    the vehicles that a lane holds in five seconds.
     """
     ems = emission_events(messages(spark, data_dir, "ems"))
     fcd = position_events(messages(spark, data_dir, "fcd"))
@@ -54,8 +65,7 @@ def window_function_apply(spark: SparkSession, data_dir: str) -> DataFrame:
         partial=summarize_piece, partial_schema=SUMMARY_SCHEMA, rows_as="numpy",
     )
     fcd_out = apply_window(
-        fcd, ["lane", "zone"], TUMBLING_5S, "event_time", describe_positions, RESULT_SCHEMA,
-        partial=summarize_piece, partial_schema=SUMMARY_SCHEMA, rows_as="numpy",
+        fcd, ["lane", "zone"], TUMBLING_5S, "event_time", describe_position_rows, RESULT_SCHEMA, rows_as="numpy",
     )
     cols = ["feed", "lane", "zone", "window_start", "window_end", "summary"]
     ems_out = ems_out.withColumn("lane", F.lit(None).cast("string"))

@@ -287,6 +287,7 @@ def start_window_summaries(
         SUMMARY_SCHEMA,
         describe_emissions,
         describe_positions,
+        merge_pieces,
         summarize_piece,
     )
 
@@ -298,7 +299,7 @@ def start_window_summaries(
         raise ValueError(f"feed must be 'ems' or 'fcd', got {feed!r}")
     deduped = _event_watermarked(events, delay).dropDuplicatesWithinWatermark(RECORD_KEY)
     result = stream_apply_window(deduped, keys, windows, "event_time", describe, RESULT_SCHEMA,
-                                 partial=summarize_piece, partial_schema=SUMMARY_SCHEMA)
+                                 partial=summarize_piece, partial_schema=SUMMARY_SCHEMA, merge=merge_pieces)
     sinks = _sinks(console, console_rows, None, None, result_path,
                    lambda d: F.concat_ws(" ", *[F.col(c).cast("string") for c in d.columns]), None)
     return _start(result, "append", sinks, checkpoint, trigger, name)

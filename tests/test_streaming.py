@@ -154,11 +154,12 @@ def test_processing_clock_windows_cover_the_run(spark, data_root, run_dir):
                                 clock="processing", result_path=out, console=False)
 
 
-def test_window_summaries_stream_matches_batch(spark, data_root, run_dir):
+@pytest.mark.parametrize("feed, keys", [("ems", ["zone"]), ("fcd", ["lane", "zone"])])
+def test_window_summaries_stream_matches_batch(spark, data_root, run_dir, feed, keys):
     from roadgrid.functions import parse_calendar_utc
     from roadgrid.plans.windowing import window_function_apply
 
-    msgs = spark.read.parquet(os.path.join(data_root, "sf0.001", "ems_messages.parquet"))
+    msgs = spark.read.parquet(os.path.join(data_root, "sf0.001", f"{feed}_messages.parquet"))
     # batches in event-time order, so no row is behind the watermark and every closed window is complete
     t = F.coalesce(F.unix_seconds(parse_calendar_utc(F.split(F.col("msg_value").cast("string"), ";")[0])), F.lit(0))
     keyed = msgs.withColumn("msg_ts", F.timestamp_seconds(t))
@@ -166,11 +167,11 @@ def test_window_summaries_stream_matches_batch(spark, data_root, run_dir):
     write_batches(spark, split_by_arrival(keyed, 4), folder)
     out = os.path.join(run_dir, "out")
     _run(jobs.start_window_summaries(landed_message_stream(spark, folder, 1), os.path.join(run_dir, "ck"),
-                                     feed="ems", result_path=out, console=False, trigger=AVAILABLE_NOW))
+                                     feed=feed, result_path=out, console=False, trigger=AVAILABLE_NOW))
     got = spark.read.parquet(out).drop("batch").toPandas()
-    want = window_function_apply(spark, os.path.join(data_root, "sf0.001")).where("feed = 'ems'").toPandas()
-    assert not got.duplicated(["zone", "window_start"]).any()
-    merged = got.merge(want, on=["zone", "window_start"], suffixes=("", "_batch"))
+    want = window_function_apply(spark, os.path.join(data_root, "sf0.001")).where(F.col("feed") == feed).toPandas()
+    assert not got.duplicated([*keys, "window_start"]).any()
+    merged = got.merge(want, on=[*keys, "window_start"], suffixes=("", "_batch"))
     assert len(merged) == len(got)
     import re
 
