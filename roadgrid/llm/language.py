@@ -79,11 +79,11 @@ def identify_language(docs: DataFrame, model: LanguageModel, text_col: str = "te
     text if the model has no language. Equal scores go to the first language
     by name. The log-probability matrix (256 KB a language) is broadcast.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = docs.sparkSession.sparkContext.broadcast(vars(model))
 
     @F.pandas_udf("language string, score double")
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        model = shared.value
+        model = LanguageModel(**shared.value)
         names = np.array(model.languages, dtype=object)
         for texts in batches:
             scores = model.log_scores(texts)

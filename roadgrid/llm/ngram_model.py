@@ -84,16 +84,16 @@ class Vocabulary:
 
 def class_pairs(docs: DataFrame, vocabulary: Vocabulary, half: Column, text_col: str) -> np.ndarray:
     """Counts of class pairs (half of the corpus, class before, class), at most 2 * 513 * 513 of them."""
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    shared = docs.sparkSession.sparkContext.broadcast(vars(vocabulary))
     size = vocabulary.n_classes
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros(2 * size * size, dtype=np.int64)
+        vocabulary, total = Vocabulary(**shared.value), np.zeros(2 * size * size, dtype=np.int64)
         for batch in batches:
             halves = batch["half"].to_numpy()
             for first, _, text, words in tokens(batch["text"]):
-                classes = shared.value.look_up(words)[1]
-                before = np.r_[shared.value.look_up(np.array([END]))[1], classes[:-1]]
+                classes = vocabulary.look_up(words)[1]
+                before = np.r_[vocabulary.look_up(np.array([END]))[1], classes[:-1]]
                 total += np.bincount((halves[first + text] * size + before) * size + classes, minlength=len(total))
         pair = np.flatnonzero(total)
         yield pd.DataFrame({"pair": pair, "n": total[pair]})
@@ -163,11 +163,12 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
     log_pairs = interpolate(class_pairs(known, vocabulary, F.pmod(F.xxhash64(id_col), F.lit(2)), text_col))
     base_total = total + SMOOTHING * (distinct + 1)
     rest_total = total - int(n[own].sum()) + SMOOTHING * (distinct - int(own.sum()) + 1)
-    shared = docs.sparkSession.sparkContext.broadcast((vocabulary, log_pairs))
+    shared = docs.sparkSession.sparkContext.broadcast((vars(vocabulary), log_pairs))
 
     @F.pandas_udf("n_tokens long, n_known long, base_score double, score double, rare array<long>")
     def read(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        vocabulary, log_pairs = shared.value
+        known_words, log_pairs = shared.value
+        vocabulary = Vocabulary(**known_words)
         start = vocabulary.look_up(np.array([END]))[1]
         for texts in batches:
             parts = []
