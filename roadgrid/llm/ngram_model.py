@@ -1,26 +1,37 @@
-"""Log-probabilities of texts under an interpolated n-gram model of the corpus."""
+"""Log-probabilities of texts under an interpolated bigram model of the corpus."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadgrid.llm.rolling import Substrings
-from roadgrid.llm.tables import saved
+from roadgrid.llm.tables import saved, task_count
 
-#: A word is common if it makes up at least this share of all tokens, so there are at most 2**20 such words.
-COMMON = 2.0**-20
-#: Words of at least this share have their own class (at most 512); all others share class 0.
-OWN_CLASS = 2.0**-9
+#: So many of the most frequent words at most are known to all tasks.
+MOST_COMMON = 1 << 20
+PLACE_BITS = 21
+#: Words of at least this share of all tokens (at most 1024) have their pairs counted in one table.
+FREQUENT = 2.0**-10
 #: The token that ends every text. It also stands before the first word.
 END = -1
 SMOOTHING = 0.1
 BLOCK = 1 << 18
+#: Tokens that a task handles at once.
+CHUNK = 1 << 20
+BUCKETS = 64
+#: Steps of a sixteenth of a power of two, for how much likelier a pair makes its word.
+LIFTS = 1024
+#: Sums of rounded parts do not depend on their order.
+FIXED_POINT = 2.0**32
+MIX = np.int64(0x1E3779B97F4A7C15)
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 IS_SPACE = np.isin(np.arange(256), [32, 9, 10, 11, 12, 13])
@@ -49,155 +60,329 @@ def tokens(texts: pd.Series) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]
         first = last
 
 
-def token_counts(docs: DataFrame, text_col: str) -> DataFrame:
-    """How often every token occurs: (word, n). Tasks add up what they read before the shuffle."""
+def token_counts(docs: DataFrame) -> DataFrame:
+    """How often every token occurs in either half of the training texts: (word, n0, n1).
+
+    Tasks add up what they read before the shuffle.
+    """
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            words = np.concatenate([np.zeros(0, dtype=np.int64), *(w for *_, w in tokens(batch["text"]))])
-            word, n = np.unique(words, return_counts=True)
-            yield pd.DataFrame({"word": word, "n": n})
+            halves = batch["half"].to_numpy()
+            found = tokens(batch["text"])
+            while blocks := list(islice(found, 16)):
+                words = np.concatenate([words for *_, words in blocks])
+                half = np.concatenate([halves[first + text] for first, _, text, _ in blocks])
+                for h in (0, 1):
+                    word, n = np.unique(words[half == h], return_counts=True)
+                    yield pd.DataFrame({"word": word, "n0": n * (h == 0), "n1": n * (h == 1)})
 
-    texts = docs.select(F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text"))
-    return texts.mapInPandas(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    found = docs.where("half < 2").select("text", "half").mapInPandas(count, "word long, n0 long, n1 long")
+    return found.groupBy("word").agg(F.sum("n0").alias("n0"), F.sum("n1").alias("n1"))
 
 
 @dataclass
 class Vocabulary:
-    """Common words (sorted hashes), their counts and their classes; totals over all training tokens."""
+    """Common words (sorted hashes) and their counts by half; totals over all training tokens.
+
+    The words that make up the largest shares are also numbered from 1 in `frequent` (0: not one of them).
+    """
 
     words: np.ndarray
     counts: np.ndarray
-    classes: np.ndarray
-    n_classes: int
-    n_tokens: int
+    frequent: np.ndarray
+    totals: np.ndarray
     n_distinct: int
 
-    def look_up(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Counts (0: not common) and classes of `words`."""
-        if not len(self.words):
-            return np.zeros(len(words), dtype=np.int64), np.zeros(len(words), dtype=np.int64)
+    def look_up(self, words: np.ndarray) -> np.ndarray:
+        """Places of `words` in the vocabulary, -1 for words that are not common."""
         at = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
-        known = self.words[at] == words
-        return np.where(known, self.counts[at], 0), np.where(known, self.classes[at], 0)
+        return np.where(self.words[at] == words, at, -1)
 
 
-def class_pairs(docs: DataFrame, vocabulary: Vocabulary, half: Column, text_col: str) -> np.ndarray:
-    """Counts of class pairs (half of the corpus, class before, class), at most 2 * 513 * 513 of them."""
-    shared = docs.sparkSession.sparkContext.broadcast(vars(vocabulary))
-    size = vocabulary.n_classes
+def common_words(counts: DataFrame) -> Vocabulary:
+    """The most frequent words, at most MOST_COMMON of them and the end token."""
+    n = F.col("n0") + F.col("n1")
+    sizes = counts.groupBy(n.alias("n")).agg(F.count("*").alias("words"), F.sum("n0").alias("n0"), F.sum("n1").alias("n1")).toPandas()
+    sizes = sizes.astype(np.int64).sort_values("n", ascending=False)
+    kept = sizes["n"][sizes["words"].cumsum() <= MOST_COMMON]
+    least = int(kept.min()) if len(kept) else 1 << 62
+    found = counts.where((n >= least) | (F.col("word") == END)).sort("word").toArrow()
+    words, halves = found["word"].to_numpy(), np.stack([found["n0"].to_numpy(), found["n1"].to_numpy()])
+    if not len(words):
+        words, halves = np.array([END]), np.zeros((2, 1), dtype=np.int64)
+    totals = sizes[["n0", "n1"]].sum().to_numpy()
+    own = halves.sum(axis=0) >= max(totals.sum() * FREQUENT, 1)
+    return Vocabulary(words, halves, np.cumsum(own) * own, totals, int(sizes["words"].sum()))
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        vocabulary, total = Vocabulary(**shared.value), np.zeros(2 * size * size, dtype=np.int64)
-        for batch in batches:
-            halves = batch["half"].to_numpy()
-            for first, _, text, words in tokens(batch["text"]):
-                classes = vocabulary.look_up(words)[1]
-                before = np.r_[vocabulary.look_up(np.array([END]))[1], classes[:-1]]
-                total += np.bincount((halves[first + text] * size + before) * size + classes, minlength=len(total))
-        pair = np.flatnonzero(total)
-        yield pd.DataFrame({"pair": pair, "n": total[pair]})
-
-    found = (
-        docs.select(F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text"), half.cast("int").alias("half"))
-        .mapInPandas(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toPandas()
-    )
-    counts = np.zeros(2 * size * size)
-    counts[found["pair"].to_numpy(dtype=np.int64)] = found["n"]
-    return counts.reshape(2, size, size)
+
+def word_share(n: np.ndarray, total: int, distinct: int) -> np.ndarray:
+    """Probability of words seen `n` times by additive smoothing; all unknown words count as one more."""
+    return (n + SMOOTHING) / (total + SMOOTHING * (distinct + 1))
+
+
+def magnitude(n: np.ndarray) -> np.ndarray:
+    """Buckets of context counts: 0, 1, 2-3, 4-7, ..."""
+    return np.frexp(n)[1]
 
 
-def estimates(counts: np.ndarray) -> np.ndarray:
-    """Probabilities of class pairs by maximum likelihood from pairs, from single classes, and evenly."""
-    before = counts.sum(axis=1, keepdims=True)
-    single = np.broadcast_to(counts.sum(axis=0) / max(counts.sum(), 1), counts.shape)
-    return np.stack([np.divide(counts, before, out=single.copy(), where=before > 0), single, np.full_like(single, 1 / len(counts))])
+def lift(pair: np.ndarray, before: np.ndarray, word: np.ndarray, total: int, distinct: int) -> np.ndarray:
+    """How many times likelier a word is after the word before it than anywhere, from their counts."""
+    return pair / np.maximum(before, 1) / word_share(word, total, distinct)
 
 
-def buckets(counts: np.ndarray) -> np.ndarray:
-    """Contexts by the magnitude of their relative frequency."""
-    return -np.log2((counts.sum(axis=1) + 1) / (counts.sum() + len(counts))).astype(int)
+def evidence(pair: np.ndarray, before: np.ndarray, word: np.ndarray, totals: np.ndarray, distinct: int) -> np.ndarray:
+    """Occurrences of word pairs in each half by context bucket and by the lift that the other half gives them.
+
+    All counts have one row for each half.
+    """
+    found = np.zeros(BUCKETS * LIFTS)
+    for known, held_out in ((0, 1), (1, 0)):
+        by = lift(pair[known], before[known], word[known], totals[known], distinct)
+        step = np.where(by > 0, np.clip(np.log2(np.maximum(by, 1e-300)) * 16 + LIFTS / 2, 1, LIFTS - 1), 0).astype(np.int64)
+        found += np.bincount(magnitude(before[known]) * LIFTS + step, pair[held_out], BUCKETS * LIFTS)
+    return found
 
 
-def interpolate(halves: np.ndarray, rounds: int = 30) -> np.ndarray:
-    """Log10-probabilities of all class pairs.
+def learn_weights(found: np.ndarray, rounds: int = 200) -> np.ndarray:
+    """Weight of the pair estimate for every context bucket, by expectation-maximisation on held-out occurrences.
 
-    Each half of the corpus is held out in turn from the estimates of the
-    other; expectation-maximisation on the held-out counts learns how to weigh
-    the estimates for every bucket of context frequency.
+    An unseen context has none. The weight of the bucket below counts as one
+    more occurrence, so a bucket without evidence takes it over.
     """
-    whole = halves.sum(axis=0)
-    weights = np.full((65, 3), 1 / 3)
-    for _ in range(rounds):
-        expected = np.full((65, 3), 1e-3)
-        for known, held_out in (halves, halves[::-1]):
-            bucket = buckets(known)
-            parts = estimates(known) * weights[bucket].T[:, :, None]
-            parts *= held_out / np.maximum(parts.sum(axis=0), 1e-300)
-            np.add.at(expected, bucket, parts.sum(axis=2).T)
-        weights = expected / expected.sum(axis=1, keepdims=True)
-    return np.log10((estimates(whole) * weights[buckets(whole)].T[:, :, None]).sum(axis=0))
+    found, weights = found.reshape(BUCKETS, LIFTS), np.zeros(BUCKETS)
+    by = np.r_[0, 2 ** ((np.arange(1, LIFTS) + 0.5 - LIFTS / 2) / 16)]
+    for k in range(1, BUCKETS):
+        weight = 0.5
+        for _ in range(rounds):
+            expected = found[k] @ (weight * by / (weight * by + 1 - weight))
+            weight = (expected + weights[k - 1]) / (found[k].sum() + 1)
+        weights[k] = weight
+    return weights
+
+
+def gain(pair: np.ndarray, before: np.ndarray, word: np.ndarray, weights: np.ndarray, total: int, distinct: int) -> np.ndarray:
+    """What a seen pair adds to the log10-probability of its word, next to an unseen pair with the same context."""
+    weight = weights[magnitude(before)]
+    return np.log10(1 + weight / (1 - weight) * lift(pair, before, word, total, distinct))
+
+
+def pack(keys: np.ndarray, values: np.ndarray) -> bytes:
+    """Sorted keys and their values, compressed with the bytes of the same place side by side."""
+    planes = np.stack([np.diff(keys, prepend=0), values]).view(np.uint8).reshape(2, -1, 8).transpose(0, 2, 1)
+    return len(keys).to_bytes(8, "little") + pa.compress(planes.tobytes(), "zstd", asbytes=True)
+
+
+def unpack(blocks: Iterable[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Keys and values of all `blocks`, sorted by key."""
+    parts = [np.zeros((2, 0), dtype=np.int64)]
+    for block in blocks:
+        size = 16 * int.from_bytes(block[:8], "little")
+        data = pa.decompress(bytes(block[8:]), size, "zstd", asbytes=True)
+        planes = np.frombuffer(data, dtype=np.uint8).reshape(2, 8, -1).transpose(0, 2, 1)
+        part = np.ascontiguousarray(planes).reshape(2, -1).view(np.int64)
+        parts.append(np.stack([np.cumsum(part[0]), part[1]]))
+    keys, values = np.concatenate(parts, axis=1)
+    order = np.argsort(keys, kind="stable")
+    return keys[order], values[order]
+
+
+def deal(keys: np.ndarray, values: np.ndarray, to: np.ndarray, parts: int) -> Iterator[tuple[int, bytes]]:
+    """Packed blocks of `keys` and `values` for each of the `parts` that `to` names."""
+    order = np.argsort(keys, kind="stable")
+    order = order[np.argsort(to[order].astype(np.int32), kind="stable")]
+    edges = np.searchsorted(to[order], np.arange(parts + 1))
+    for part in np.flatnonzero(np.diff(edges)):
+        own = order[edges[part]:edges[part + 1]]
+        yield int(part), pack(keys[own], values[own])
+
+
+def starts(ordered: np.ndarray) -> np.ndarray:
+    """Where each run of equal values begins."""
+    return np.flatnonzero(np.r_[True, ordered[1:] != ordered[:-1]][:len(ordered)])
+
+
+def pairs_of(texts: pd.Series, end: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Text, place of the word before and place of the word, for every token of `texts` (packed places)."""
+    words = np.frombuffer(b"".join(texts), dtype=np.int32).astype(np.int64)
+    return np.repeat(np.arange(len(texts)), texts.str.len() // 4), np.r_[end, words[:-1]][:len(words)], words
+
+
+def chunks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Rows of packed texts in groups of about CHUNK tokens."""
+    for batch in batches:
+        for _, part in batch.groupby(batch["words"].str.len().cumsum() // (4 * CHUNK)):
+            yield part
 
 
 def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Log10-probability of every text under a model of the texts that `training` selects.
+    """Log10-probability of every text under a bigram model of the texts that `training` selects.
 
     Returns for each row `id_col`, n_tokens (words and one end), n_known
     (tokens seen in training), train_tokens, base_score (single words with
     additive smoothing) and score. Null texts count as empty: one end token.
     Repeated rows each return. Without any training text nothing is known.
 
-    The model gives a token's class by deleted interpolation over the class
-    before it; frequent words are classes of their own, and a word of the class
-    of all others has a share of it by its own smoothed count. Counts of common
-    words are broadcast (at most 2**20 by their definition). All other words
-    are looked up in a join; none of them is frequent enough to skew it.
+    A word's probability is w * count(before, word) / count(before) + (1 - w) *
+    its smoothed share of all tokens. The weight w depends on the magnitude of
+    count(before); each half of the training texts is held out in turn to learn it.
+
+    All pairs of words are counted. Pairs of the most frequent words are
+    counted in a table of bounded size that all tasks share, as one of them
+    could fill a task. Pairs of other common words are dealt out in packed
+    blocks, with the rows they occur in. Pairs with an uncommon word are joined.
     """
-    known = docs.where(training)
-    counts = saved(token_counts(known, text_col))
-    total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    common = counts.where((F.col("n") >= total * COMMON) | (F.col("word") == END)).toPandas().sort_values("word")
-    words, n = common["word"].to_numpy(dtype=np.int64), common["n"].to_numpy(dtype=np.int64)
-    own = (n >= total * OWN_CLASS) | (words == END)
-    vocabulary = Vocabulary(words, n, np.cumsum(own) * own, int(own.sum()) + 1, total, distinct)
-    log_pairs = interpolate(class_pairs(known, vocabulary, F.pmod(F.xxhash64(id_col), F.lit(2)), text_col))
-    base_total = total + SMOOTHING * (distinct + 1)
-    rest_total = total - int(n[own].sum()) + SMOOTHING * (distinct - int(own.sum()) + 1)
-    shared = docs.sparkSession.sparkContext.broadcast((vars(vocabulary), log_pairs))
-
-    @F.pandas_udf("n_tokens long, n_known long, base_score double, score double, rare array<long>")
-    def read(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        known_words, log_pairs = shared.value
-        vocabulary = Vocabulary(**known_words)
-        start = vocabulary.look_up(np.array([END]))[1]
+    spark = docs.sparkSession
+    half = F.when(training, F.pmod(F.xxhash64(id_col), F.lit(2))).otherwise(2).cast("int")
+    source = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text"), half.alias("half"))
+    counts = saved(token_counts(source))
+    vocabulary = common_words(counts)
+    totals, distinct = vocabulary.totals, vocabulary.n_distinct
+    total = int(totals.sum())
+    end = int(vocabulary.look_up(np.array([END]))[0])
+    shared = spark.sparkContext.broadcast(vars(vocabulary))
+
+    @F.pandas_udf("words binary, before array<long>, word array<long>")
+    def look_up(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        vocabulary = Vocabulary(**shared.value)
         for texts in batches:
             parts = []
             for _, size, text, words in tokens(texts):
-                counts, classes = vocabulary.look_up(words)
-                rare = counts == 0
-                base = np.where(rare, 0.0, np.log10((counts + SMOOTHING) / base_total))
-                score = log_pairs[np.r_[start, classes[:-1]], classes]
-                score = score + np.where(rare | (classes > 0), 0.0, np.log10((counts + SMOOTHING) / rest_total))
+                at, before = vocabulary.look_up(words), np.r_[END, words[:-1]]
+                rare = (at < 0) | (np.r_[end, at[:-1]] < 0)
+                edges, cuts = np.searchsorted(text, np.arange(1, size)), np.searchsorted(text[rare], np.arange(1, size))
                 parts.append(pd.DataFrame({
-                    "n_tokens": np.bincount(text, minlength=size), "n_known": np.bincount(text[~rare], minlength=size),
-                    "base_score": np.bincount(text, base, size), "score": np.bincount(text, score, size),
-                    "rare": np.split(words[rare], np.searchsorted(text[rare], np.arange(1, size))),
+                    "words": [x.tobytes() for x in np.split(at.astype(np.int32), edges)],
+                    "before": np.split(before[rare], cuts), "word": np.split(words[rare], cuts),
                 }))
             yield pd.concat(parts, ignore_index=True)
 
-    texts = saved(
-        docs.select(F.col(id_col).alias("id"), read(F.coalesce(F.col(text_col), F.lit("")).cast("binary")).alias("of"))
-        .select("id", "of.*").withColumn("row", F.monotonically_increasing_id())
-    )
-    seen = F.coalesce("n", F.lit(0))
-    rare = (
-        texts.select("row", F.explode("rare").alias("word")).join(counts, "word", "left").groupBy("row").agg(
-            F.count("n").alias("more_known"), F.sum(F.log10((seen + SMOOTHING) / base_total)).alias("more_base"),
-            F.sum(F.log10((seen + SMOOTHING) / rest_total)).alias("more_score"),
-        )
+    texts = saved(source.select("id", "half", look_up("text").alias("of")).select("id", "half", "of.*")
+                  .withColumn("row", F.monotonically_increasing_id()))
+
+    size = int(vocabulary.frequent.max()) + 1
+
+    def count_frequent(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        frequent, found = shared.value["frequent"], np.zeros(2 * size * size, dtype=np.int64)
+        for part in chunks(batches):
+            text, before, word = pairs_of(part["words"], end)
+            a, b = (np.where(x < 0, 0, frequent[x]) for x in (before, word))
+            both = (a > 0) & (b > 0)
+            found += np.bincount(((part["half"].to_numpy()[text] * size + a) * size + b)[both], minlength=len(found))
+        pair = np.flatnonzero(found)
+        yield pd.DataFrame({"pair": pair, "n": found[pair]})
+
+    found = (texts.where("half < 2").select("words", "half").mapInPandas(count_frequent, "pair long, n long")
+             .groupBy("pair").agg(F.sum("n").alias("n")).toArrow())
+    frequent_pairs = np.zeros(2 * size * size, dtype=np.int64)
+    frequent_pairs[found["pair"].to_numpy()] = found["n"].to_numpy()
+    frequent_pairs = frequent_pairs.reshape(2, size, size)
+    own = np.r_[0, np.flatnonzero(vocabulary.frequent)]
+    a, b = (x.ravel() for x in np.meshgrid(own, own, indexing="ij"))
+    learned = evidence(frequent_pairs.reshape(2, -1), vocabulary.counts[:, a], vocabulary.counts[:, b], totals, distinct)
+
+    parts = max(task_count(spark), total // (2 * CHUNK))
+
+    def deal_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        frequent = shared.value["frequent"] > 0
+        for part in chunks(batches):
+            text, before, word = pairs_of(part["words"], end)
+            dealt = (before >= 0) & (word >= 0) & ~(frequent[before] & frequent[word])
+            text, pair = text[dealt], before[dealt] << PLACE_BITS | word[dealt]
+            to = ((pair * MIX) >> 33 & 0x7FFFFFFF) % parts
+            keys = pair << 2 | part["half"].to_numpy()[text]
+            yield pd.DataFrame(deal(keys, part["row"].to_numpy()[text], to, parts), columns=["part", "block"])
+
+    dealt = (texts.select("words", "half", "row").mapInPandas(deal_pairs, "part int, block binary")
+             .repartitionById(parts, F.col("part")).rdd)
+
+    def count_pairs(rows: Iterable) -> tuple:
+        """Rows in which pairs occur, the run of equal pairs each belongs to, and each run's counts."""
+        keys, row = unpack(r.block for r in rows)
+        pair, half = keys >> 2, keys & 3
+        first = starts(pair)
+        run = np.repeat(np.arange(len(first)), np.diff(np.r_[first, len(pair)]))
+        n = np.stack([np.bincount(run[half == h], minlength=len(first)) for h in (0, 1)])
+        counts = shared.value["counts"]
+        return row, run, n, counts[:, pair[first] >> PLACE_BITS], counts[:, pair[first] & (1 << PLACE_BITS) - 1]
+
+    learned = learned + dealt.mapPartitions(lambda rows: [evidence(*count_pairs(rows)[2:], totals, distinct)]).treeReduce(np.add)
+
+    counted = lambda name: counts.select(F.col("word").alias(name), F.col("n0").alias(f"{name}0"), F.col("n1").alias(f"{name}1"))
+    rare = texts.select("row", "half", F.inline(F.arrays_zip("before", "word")))
+    rare_pairs = saved(
+        rare.groupBy("before", "word").agg(F.count_if(F.col("half") == 0).alias("pair0"), F.count_if(F.col("half") == 1).alias("pair1"),
+                                      F.collect_list("row").alias("rows"))
+        .join(counted("before"), "before", "left").join(counted("word"), "word", "left").na.fill(0, ["before0", "before1", "word0", "word1"])
     )
-    plus = lambda a, b: (F.col(a) + F.coalesce(b, F.lit(0))).alias(a)
-    return texts.drop("rare").join(rare, "row", "left").select(
+
+    def weigh_rare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        found = np.zeros(BUCKETS * LIFTS)
+        for batch in batches:
+            found += evidence(*(batch[[f"{x}0", f"{x}1"]].to_numpy().T for x in ("pair", "before", "word")), totals, distinct)
+        at = np.flatnonzero(found)
+        yield pd.DataFrame({"at": at, "n": found[at]})
+
+    found = rare_pairs.drop("before", "word", "rows").mapInPandas(weigh_rare, "at long, n double").groupBy("at").agg(F.sum("n").alias("n")).toArrow()
+    learned[found["at"].to_numpy()] += found["n"].to_numpy()
+    weights = learn_weights(learned)
+    frequent_gain = gain(frequent_pairs.sum(axis=0).ravel(), *vocabulary.counts.sum(axis=0)[np.stack([a, b])], weights, total, distinct)
+    shared_gain = spark.sparkContext.broadcast(frequent_gain)
+
+    def add_gains(rows: Iterable) -> Iterator[tuple[int, bytes]]:
+        row, run, *counts = count_pairs(rows)
+        order = np.argsort(row, kind="stable")
+        row, by = row[order], gain(*(n.sum(axis=0) for n in counts), weights, total, distinct)[run[order]]
+        if len(row):
+            first = starts(row)
+            sums = np.rint(np.add.reduceat(by, first) * FIXED_POINT).astype(np.int64)
+            yield from deal(row[first], sums, ((row[first] >> 4) + (row[first] >> 33)) % parts, parts)
+
+    def sum_gains(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        row, sums = unpack(block for batch in batches for block in batch["block"])
+        if len(row):
+            first = starts(row)
+            yield pd.DataFrame({"row": row[first], "pair_gain": np.add.reduceat(sums, first) / FIXED_POINT})
+
+    gains = (spark.createDataFrame(dealt.mapPartitions(add_gains), "part int, block binary", verifySchema=False)
+             .repartitionById(parts, F.col("part")).mapInPandas(sum_gains, "row long, pair_gain double"))
+
+    @F.pandas_udf("base double, known long, score double")
+    def score_rare(pair: pd.Series, before: pd.Series, word: pd.Series, common: pd.Series) -> pd.DataFrame:
+        base = np.where(common, 0, np.log10(word_share(word.to_numpy(), total, distinct)))
+        score = base + np.where(common, 0, np.log10(1 - weights[magnitude(word.to_numpy())]))
+        score += gain(pair.to_numpy(), before.to_numpy(), word.to_numpy(), weights, total, distinct)
+        return pd.DataFrame({"base": base, "known": (~common & (word > 0)).astype(np.int64), "score": score})
+
+    @F.pandas_udf("boolean")
+    def is_common(words: pd.Series) -> pd.Series:
+        return pd.Series(Vocabulary(**shared.value).look_up(words.to_numpy()) >= 0)
+
+    both = lambda name: F.col(f"{name}0") + F.col(f"{name}1")
+    scored_pairs = rare_pairs.select("rows", score_rare(both("pair"), both("before"), both("word"), is_common("word")).alias("of"))
+    rare_scores = scored_pairs.select(F.explode("rows").alias("row"), "of").groupBy("row").agg(
+        F.sum("of.base").alias("more_base"), F.sum("of.known").alias("more_known"), F.sum("of.score").alias("more_score"))
+
+    def score_common(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        frequent, n = shared.value["frequent"], shared.value["counts"].sum(axis=0)
+        base = np.log10(word_share(n, total, distinct))
+        alone = base + np.log10(1 - weights[magnitude(n)])
+        for part in chunks(batches):
+            text, before, word = pairs_of(part["words"], end)
+            add = lambda of, rows=len(part), text=text, word=word: np.bincount(text, np.where(word < 0, 0, of[word]), rows)
+            both = (before >= 0) & (word >= 0) & (frequent[before] > 0) & (frequent[word] > 0)
+            pair = frequent[before[both]] * size + frequent[word[both]]
+            yield pd.DataFrame({
+                "id": part["id"], "row": part["row"], "n_tokens": np.bincount(text, minlength=len(part)),
+                "n_known": add(n > 0).astype(np.int64), "base_score": add(base),
+                "score": add(alone) + np.bincount(text[both], shared_gain.value[pair], len(part)),
+            })
+
+    id_type = texts.schema["id"].dataType.simpleString()
+    scored = texts.select("id", "row", "words").mapInPandas(
+        score_common, f"id {id_type}, row long, n_tokens long, n_known long, base_score double, score double")
+    plus = lambda name, *more: sum((F.coalesce(m, F.lit(0)) for m in more), F.col(name)).alias(name)
+    return scored.join(rare_scores, "row", "left").join(gains, "row", "left").select(
         F.col("id").alias(id_col), "n_tokens", plus("n_known", "more_known"), F.lit(total).cast("long").alias("train_tokens"),
-        plus("base_score", "more_base"), plus("score", "more_score"),
+        plus("base_score", "more_base"), plus("score", "more_score", "pair_gain"),
     )
