@@ -143,9 +143,14 @@ def main(argv: list[str] | None = None) -> int:
             )
             if args.once:
                 bad.awaitTermination()
-    query = STREAMS[args.kind](records, args.checkpoint, **options)
-    query.awaitTermination()
-    late = streaming_jobs.rows_behind_watermark(query) if args.kind.startswith("final") else 0
+    late_rows = streaming_jobs.LateRows(spark, args.checkpoint)
+    spark.streams.addListener(late_rows)
+    try:
+        query = STREAMS[args.kind](records, args.checkpoint, **options)
+        query.awaitTermination()
+        late = streaming_jobs.rows_behind_watermark(query, late_rows) if args.kind.startswith("final") else 0
+    finally:
+        spark.streams.removeListener(late_rows)
     if late:
         raise SystemExit(f"{late} rows came behind the watermark and are missing: land the files in order of arrival")
     if args.finish:

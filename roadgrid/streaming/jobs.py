@@ -21,10 +21,12 @@ landed files in order of arrival, and check :func:`rows_behind_watermark`.
 
 from __future__ import annotations
 
+import threading
+from collections import defaultdict
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
 from roadgrid.grid import DEFAULT_GRID, Grid
 from roadgrid.operators.formats import (
@@ -41,7 +43,7 @@ from roadgrid.operators.audit import emission_problem, position_problem
 from roadgrid.operators.records import RECORD_KEY, parse_emissions, parse_positions, record_lines
 from roadgrid.operators.windows import SLIDING_5S_BY_1S, TUMBLING_5S, TimeWindows, processing_clock
 from roadgrid.plans.observations import emission_arrivals, emission_events, position_arrivals, position_events
-from roadgrid.streaming.sinks import ConsoleSink, TableSink, TopicSink, tee
+from roadgrid.streaming.sinks import ConsoleSink, TableSink, TopicSink, file_system, tee
 
 DEFAULT_DEDUPE = "10 minutes"
 # How long past a window's end its closing waits for records from slower
@@ -330,12 +332,47 @@ def start_quarantine(
     return (writer.queryName(name) if name else writer).start()
 
 
-def rows_behind_watermark(query: StreamingQuery) -> int:
-    """Rows that a query's recent micro-batches left out because they came behind the watermark."""
-    return sum(
-        int(operator.get("numRowsDroppedByWatermark", 0))
-        for progress in query.recentProgress for operator in progress["stateOperators"]
-    )
+class LateRows(StreamingQueryListener):
+    """Keeps how many rows each micro-batch left out because they came behind the watermark.
+
+    Add it to ``spark.streams`` before the query starts. The counts are the
+    names of empty files in the query's checkpoint folder, so they cover every
+    micro-batch of every run on that checkpoint.
+    """
+
+    def __init__(self, spark: SparkSession, checkpoint: str):
+        self.spark = spark
+        self.folder = f"{checkpoint.rstrip('/')}/late_rows"
+        self.ended: dict[str, threading.Event] = defaultdict(threading.Event)
+
+    def onQueryStarted(self, event) -> None:
+        pass
+
+    def onQueryIdle(self, event) -> None:
+        pass
+
+    def onQueryProgress(self, event) -> None:
+        progress = event.progress
+        late = sum(operator.numRowsDroppedByWatermark for operator in progress.stateOperators)
+        if late:
+            fs, path = file_system(self.spark, f"{self.folder}/{progress.id}_{progress.batchId}_{late}")
+            fs.create(path, True).close()
+
+    def onQueryTerminated(self, event) -> None:
+        self.ended[str(event.runId)].set()
+
+
+def rows_behind_watermark(query: StreamingQuery, late_rows: LateRows) -> int:
+    """Rows that a finished query left out behind the watermark, in this run and earlier ones."""
+    if not late_rows.ended[str(query.runId)].wait(600):
+        raise TimeoutError("the end of the query was not reported, so its late rows are not known")
+    fs, folder = file_system(late_rows.spark, late_rows.folder)
+    batches: dict[str, int] = {}
+    for status in fs.listStatus(folder) if fs.exists(folder) else ():
+        query_id, batch, late = status.getPath().getName().split("_")
+        if query_id == str(query.id):
+            batches[batch] = max(int(late), batches.get(batch, 0))  # a micro-batch can run again after a crash
+    return sum(batches.values())
 
 
 def stream_watermark_ms(query: StreamingQuery) -> int | None:

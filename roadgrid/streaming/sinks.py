@@ -80,7 +80,7 @@ class TopicSink:
         )
 
 
-def _file_system(spark, path: str):
+def file_system(spark, path: str):
     """The Hadoop file system of a path, and the path as it knows it."""
     hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
@@ -89,7 +89,7 @@ def _file_system(spark, path: str):
 def _path_state(spark, path: str) -> str:
     """'missing', 'complete' (has a _SUCCESS marker) or 'partial', on any Hadoop file system."""
     jvm = spark.sparkContext._jvm
-    fs, hadoop_path = _file_system(spark, path)
+    fs, hadoop_path = file_system(spark, path)
     if not fs.exists(hadoop_path):
         return "missing"
     return "complete" if fs.exists(jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")) else "partial"
@@ -120,8 +120,8 @@ class TableSink:
             raise RuntimeError(f"{target} holds an incomplete earlier write; move it away and restart")
         attempt = f"{self.path.rstrip('/')}/_attempts/{uuid4().hex}"
         df.write.mode("errorifexists").parquet(attempt)
-        fs, written = _file_system(df.sparkSession, attempt)
-        if not fs.rename(written, _file_system(df.sparkSession, target)[1]):
+        fs, written = file_system(df.sparkSession, attempt)
+        if not fs.rename(written, file_system(df.sparkSession, target)[1]):
             raise RuntimeError(f"{attempt} could not be moved to {target}")
 
 

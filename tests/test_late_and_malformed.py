@@ -5,8 +5,10 @@ import re
 import tempfile
 from collections import defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
+from roadgrid.cli import main
 from roadgrid.functions.fields import number
 from roadgrid.operators.retime import quarantined_lines, replay_values
 from roadgrid.plans.emissions import elapsed_time_emission_means, emissions_running_means
@@ -33,6 +35,23 @@ def test_running_stream_counts_records_that_arrive_much_later(spark, scratch):
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0 and got.count() > 0
 
 
+def test_command_line_fails_for_rows_lost_in_any_micro_batch_or_run(spark, scratch):
+    run = tempfile.mkdtemp(dir=scratch)
+    folder = os.path.join(run, "landed")
+    seconds = [[5000], [5100], [0, 1], [5200], [5300], [5400]]
+    write_batches(spark, [position_records(spark, s, start_offset=10 * i) for i, s in enumerate(seconds)], folder)
+    command = ["stream", "final-counts", "--landed", folder, "--checkpoint", os.path.join(run, "ck"),
+               "--result", os.path.join(run, "out"), "--once", "--max-files", "1"]
+    kept = "spark.sql.streaming.numRecentProgressUpdates"
+    spark.conf.set(kept, "2")
+    try:
+        for _ in range(2):
+            with pytest.raises(SystemExit, match="2 rows came behind the watermark"):
+                main(command)
+    finally:
+        spark.conf.unset(kept)
+
+
 def test_quarantine_and_good_records_add_up(spark, scratch):
     run = tempfile.mkdtemp(dir=scratch)
     good = position_records(spark, [0, 1, 2])
