@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadgrid.llm.collocations import find_collocations
 from roadgrid.llm.language import fit_languages, identify_language
 from roadgrid.llm.mixing import mix_sources
 from roadgrid.llm.ngram_model import score_texts
@@ -12,6 +13,8 @@ from roadgrid.llm.overlap import find_benchmark_text, is_contaminated
 from roadgrid.llm.repeated_text import remove_repeats
 from roadgrid.llm.secret_scan import BASE_RULES, find_secrets
 from roadgrid.llm.simhash import near_duplicates
+from roadgrid.llm.tables import new_path
+from roadgrid.llm.token_files import default_tokenizer, read_token_files, write_token_files
 from roadgrid.llm.toxicity import fit_toxicity, score_toxicity
 from roadgrid.llm.url_rules import judge_urls
 from roadgrid.llm.vector_search import top_matches
@@ -114,3 +117,15 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return remove_repeats(table(spark, data_dir, "documents")).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
     )
+
+
+def document_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token ids of every document, written to compressed files and read back: where they start, how many, a checksum."""
+    path = new_path(spark)
+    write_token_files(table(spark, data_dir, "documents"), path, default_tokenizer("byte_bpe_50k.json"), end_id=2)
+    return read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def document_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words hold together best."""
+    return find_collocations(table(spark, data_dir, "documents"))

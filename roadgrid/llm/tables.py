@@ -16,6 +16,11 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+def new_path(spark: SparkSession) -> str:
+    """A path in the shared folder that nothing else uses."""
+    return f"{shared_folder(spark)}/roadgrid-{uuid4().hex}"
+
+
 def saved(df: DataFrame) -> DataFrame:
     """Write `df` once and read it back.
 
@@ -23,7 +28,7 @@ def saved(df: DataFrame) -> DataFrame:
     the table's true size, so it broadcasts only what is small. The files stay
     in the shared folder like other checkpoints.
     """
-    path = f"{shared_folder(df.sparkSession)}/roadgrid-{uuid4().hex}"
+    path = new_path(df.sparkSession)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
