@@ -153,9 +153,8 @@ def longer_phrases(rows: DataFrame, known: list, least: int) -> DataFrame:
                 found[both] = longer.numbers(joined_hash(shorter.hashes_of(now[both]), shorter.hashes_of(now[both + 1])))
                 now = found
             both = np.flatnonzero((now[:-1] != NONE) & (now[1:] != NONE))
-            for *pair, n in count_pairs(now[both], now[both + 1]):
-                a, b = map(ranks[-1].hashes_of, pair)
-                yield pd.DataFrame({"unit": joined_hash(a, b), "a": a, "b": b, "n": n})
+            for a, b, n in count_pairs(now[both], now[both + 1]):
+                yield pd.DataFrame({"a": a, "b": b, "n": n})
 
         for batch in batches:
             for words in batch["words"]:
@@ -167,8 +166,15 @@ def longer_phrases(rows: DataFrame, known: list, least: int) -> DataFrame:
         if held:
             yield from counted()
 
-    found = rows.mapInPandas(count, "unit long, a long, b long, n long")
-    return saved(found.groupBy("unit", "a", "b").agg(F.sum("n").alias("n")).where(F.col("n") >= least))
+    def name(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        last = Ranks(*known[-1].value)
+        for batch in batches:
+            a, b = (last.hashes_of(batch[c].to_numpy()) for c in ("a", "b"))
+            yield pd.DataFrame({"unit": joined_hash(a, b), "a": a, "b": b, "n": batch["n"]})
+
+    # Numbers, not hashes, are shuffled: they take a third of the room.
+    found = rows.mapInPandas(count, "a long, b long, n long").groupBy("a", "b").agg(F.sum("n").alias("n"))
+    return saved(found.where(F.col("n") >= least).mapInPandas(name, "unit long, a long, b long, n long"))
 
 
 def find_collocations(

@@ -53,8 +53,10 @@ def steps_of(turns: DataFrame, conversations: DataFrame | None) -> DataFrame:
         if last:
             yield pd.DataFrame([(*last, True)], columns=STEP_COLUMNS)
 
+    # Dealt by a hash of its own: a union of inputs that are dealt by conv_id would not be dealt again, but its parts
+    # may be merged differently.
     return (
-        rows.union(heads).where("conv_id is not null").repartition("conv_id").sortWithinPartitions("conv_id", "is_turn", "turn", "said")
+        rows.union(heads).where("conv_id is not null").repartition(F.xxhash64("conv_id")).sortWithinPartitions("conv_id", "is_turn", "turn", "said")
         .select("conv_id", "is_turn", "said", "bytes").mapInPandas(walk, STEP_SCHEMA)
     )
 

@@ -242,22 +242,20 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
     end = int(vocabulary.look_up(np.array([END]))[0])
     shared = spark.sparkContext.broadcast(vars(vocabulary))
 
-    @F.pandas_udf("words binary, before array<long>, word array<long>")
-    def look_up(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    def look_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         vocabulary = Vocabulary(**shared.value)
-        for texts in batches:
-            parts = []
-            for _, size, text, words in tokens(texts):
+        for batch in batches:
+            for first, size, text, words in tokens(batch["text"]):
                 at, before = vocabulary.look_up(words), np.r_[END, words[:-1]]
                 rare = (at < 0) | (np.r_[end, at[:-1]] < 0)
                 edges, cuts = np.searchsorted(text, np.arange(1, size)), np.searchsorted(text[rare], np.arange(1, size))
-                parts.append(pd.DataFrame({
-                    "words": [x.tobytes() for x in np.split(at.astype(np.int32), edges)],
-                    "before": np.split(before[rare], cuts), "word": np.split(words[rare], cuts),
-                }))
-            yield pd.concat(parts, ignore_index=True)
+                yield batch[["id", "half"]].iloc[first:first + size].assign(
+                    words=[x.tobytes() for x in np.split(at.astype(np.int32), edges)],
+                    before=np.split(before[rare], cuts), word=np.split(words[rare], cuts),
+                )
 
-    texts = saved(source.select("id", "half", look_up("text").alias("of")).select("id", "half", "of.*")
+    id_type = source.schema["id"].dataType.simpleString()
+    texts = saved(source.mapInPandas(look_up, f"id {id_type}, half int, words binary, before array<long>, word array<long>")
                   .withColumn("row", F.monotonically_increasing_id()))
 
     size = int(vocabulary.frequent.max()) + 1
@@ -378,7 +376,6 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
                 "score": add(alone) + np.bincount(text[both], shared_gain.value[pair], len(part)),
             })
 
-    id_type = texts.schema["id"].dataType.simpleString()
     scored = texts.select("id", "row", "words").mapInPandas(
         score_common, f"id {id_type}, row long, n_tokens long, n_known long, base_score double, score double")
     plus = lambda name, *more: sum((F.coalesce(m, F.lit(0)) for m in more), F.col(name)).alias(name)

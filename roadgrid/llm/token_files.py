@@ -46,12 +46,13 @@ RECORDS_PER_FILE = 16
 REMEMBERED = 1 << 19
 #: Characters of texts whose new words are encoded together.
 AT_ONCE = 1 << 22
-#: White space and what follows it up to the next white space. U+001C to U+001F are no white space to tokenizers.
-PIECE = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
+#: White space and the letters after it, or all that follows up to the next white space; a token never runs across
+#: the end of such a piece. U+001C to U+001F are no white space to tokenizers.
+PIECE = re.compile(r"[^\S\x1c-\x1f]*(?:[^\W\d_]++(?!\d)|[\S\x1c-\x1f]+)|[^\S\x1c-\x1f]+")
 
 
-def splits_before_space(tokenizer: str) -> bool:
-    """Whether a tokenizer (JSON) never has white space after other text in one token, whatever comes before."""
+def keeps_words_apart(tokenizer: str) -> bool:
+    """Whether a tokenizer (JSON) encodes every PIECE of a text as it would alone."""
     found = json.loads(tokenizer)
     before = found["pre_tokenizer"] or {}
     return (found["normalizer"] is None and before.get("type") == "ByteLevel"
@@ -67,7 +68,7 @@ class TextEncoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # the other cores have tasks of their own
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.tokenizer.encode_special_tokens = True  # the names of special tokens are ordinary text in a document
-        self.by_word = splits_before_space(tokenizer)
+        self.by_word = keeps_words_apart(tokenizer)
         self.size = self.tokenizer.get_vocab_size()
         self.forget()
 
@@ -223,7 +224,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     before = F.coalesce(F.sum("n").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     return (
         files.mapInPandas(documents, "part int, doc_id long, start long, n_tokens long, ids binary")
-        .join(parts.select("part", before.alias("before")), "part")
+        .join(F.broadcast(parts.select("part", before.alias("before"))), "part")  # a row for each task that wrote
         .select("doc_id", (F.col("start") + F.col("before")).alias("start"), "n_tokens", "ids")
     )
 
