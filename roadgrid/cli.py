@@ -21,7 +21,7 @@ from pyspark.sql import SparkSession
 
 from roadgrid.plans.catalog import JOBS
 from roadgrid.sources.landing import land_bucketed
-from roadgrid.sources.messages import landed_message_stream, topic_stream
+from roadgrid.sources.messages import landed_message_stream, landed_partition_streams, topic_stream
 from roadgrid.streaming import jobs as streaming_jobs
 from roadgrid.streaming.sinks import publish_replay
 
@@ -75,6 +75,8 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--landed", help="folder of landed records to stream, oldest file first")
     stream.add_argument("--servers", help="broker bootstrap servers")
     stream.add_argument("--topic", help="input topic")
+    stream.add_argument("--partitions", type=int,
+                        help="partitions of the input topic: the final jobs then wait for the slowest one")
     stream.add_argument("--out-topic", help="output topic for the result lines")
     stream.add_argument("--result", help="folder to write results to")
     stream.add_argument("--strict", action="store_true", help="stop at the first malformed record")
@@ -120,20 +122,23 @@ def main(argv: list[str] | None = None) -> int:
     if args.finish and not (args.once and args.landed and args.result and args.kind in ("final-means", "final-counts")
                             and args.clock == "arrival"):
         raise SystemExit("--finish goes with --once, --landed and --result, and the final jobs on the arrival clock")
-    if args.landed:
+    by_partition = args.kind.startswith("final") and args.clock == "arrival"
+    if args.landed and by_partition:
+        records = landed_partition_streams(spark, args.landed, args.max_files)
+    elif args.landed:
         records = landed_message_stream(spark, args.landed, args.max_files)
+    elif by_partition and args.partitions:
+        records = [topic_stream(spark, args.servers, args.topic, partition=p) for p in range(args.partitions)]
     else:
         records = topic_stream(spark, args.servers, args.topic)
     options = {"result_path": args.result, "trigger": {"availableNow": True} if args.once else None}
     if args.kind in TOPIC_SINKS:
         options.update(servers=args.servers, out_topic=args.out_topic)
-    if args.kind.startswith("running"):
+    if args.kind.startswith(("running", "final")):
         options["landed_copies"] = bool(args.landed)
     if args.kind.startswith("final"):
         options["on_error"] = "fail" if args.strict else "drop"
         options["clock"] = args.clock
-        if args.clock == "processing" or args.topic:
-            options["dedupe_within"] = None
         if args.quarantine:
             if not args.quarantine_checkpoint:
                 raise SystemExit("--quarantine needs --quarantine-checkpoint")

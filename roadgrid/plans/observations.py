@@ -8,6 +8,8 @@ after it, on the typed columns.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,7 +37,13 @@ def messages(spark, data_dir: str, feed: str) -> DataFrame:
     return read_table(spark, data_dir, f"{feed}_messages")
 
 
-def _dedupe(df: DataFrame, dedupe: bool) -> DataFrame:
+Dedupe = bool | Callable[[DataFrame], DataFrame]
+
+
+def _dedupe(df: DataFrame, dedupe: Dedupe) -> DataFrame:
+    """Keep each record once (True), all rows (False), or what a given function keeps."""
+    if callable(dedupe):
+        return dedupe(df)
     return distinct_records(df) if dedupe else df
 
 
@@ -43,7 +51,7 @@ def emission_events(
     msgs: DataFrame,
     grid: Grid | None = DEFAULT_GRID,
     time_format: str = "calendar",
-    dedupe: bool = True,
+    dedupe: Dedupe = True,
     keep: tuple[str, ...] = (),
 ) -> DataFrame:
     """Emission records with an event time and a position, placed on ``grid``.
@@ -71,7 +79,7 @@ def position_events(
     grid: Grid = DEFAULT_GRID,
     time_format: str = "calendar",
     lane_index: int = 3,
-    dedupe: bool = True,
+    dedupe: Dedupe = True,
     keep: tuple[str, ...] = (),
     extra: tuple[str, ...] = (),
 ) -> DataFrame:
@@ -86,7 +94,7 @@ def position_events(
 
 
 def emission_arrivals(
-    msgs: DataFrame, grid: Grid = DEFAULT_GRID, on_error: str = "drop", dedupe: bool = True,
+    msgs: DataFrame, grid: Grid = DEFAULT_GRID, on_error: str = "drop", dedupe: Dedupe = True,
     keep: tuple[str, ...] = ("msg_ts",),
 ) -> DataFrame:
     """Complete emission records with their clock columns: ``..., *keep, CO..PMx, zone``.
@@ -101,7 +109,7 @@ def emission_arrivals(
 
 
 def position_arrivals(
-    msgs: DataFrame, grid: Grid = DEFAULT_GRID, lane_index: int = 3, on_error: str = "drop", dedupe: bool = True,
+    msgs: DataFrame, grid: Grid = DEFAULT_GRID, lane_index: int = 3, on_error: str = "drop", dedupe: Dedupe = True,
     keep: tuple[str, ...] = ("msg_ts",),
 ) -> DataFrame:
     """Complete position records with their clock columns: ``..., *keep, lane, zone``."""

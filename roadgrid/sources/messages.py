@@ -8,6 +8,8 @@ append time and serves as the arrival clock.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,19 +40,37 @@ def landed_message_stream(
     return reader.parquet(path)
 
 
+def landed_partition_streams(
+    spark: SparkSession, path: str, max_files_per_trigger: int | None = None
+) -> list[DataFrame]:
+    """Stream a landed topic folder as one stream for each topic partition that it holds records of now.
+
+    Every stream looks at all files; Parquet statistics let it skip those
+    without its partition. A record of a partition that turns up later stops
+    the query, as none of the streams would have it.
+    """
+    found = sorted(r[0] for r in landed_messages(spark, path).select("msg_partition").distinct().collect())
+    partition = F.col("msg_partition")
+    new = F.raise_error(F.concat(F.lit("restart to read the new topic partition "), partition.cast("string")))
+    streams = [landed_message_stream(spark, path, max_files_per_trigger).where(partition == p) for p in found]
+    rest = landed_message_stream(spark, path, max_files_per_trigger).where(~partition.isin(found) & new.cast("boolean"))
+    return [streams[0].union(rest), *streams[1:]] if streams else [landed_message_stream(spark, path, max_files_per_trigger)]
+
+
 def topic_stream_options(
     servers: str,
     topic: str,
     starting_offsets: str = "earliest",
     group_id: str | None = None,
     min_partitions: int | None = None,
+    partition: int | None = None,
 ) -> dict[str, str]:
-    """Options of a Kafka subscription that starts at ``starting_offsets``."""
+    """Options of a Kafka subscription to a topic, or to one ``partition``, that starts at ``starting_offsets``."""
     if not servers or not topic:
         raise ValueError("a topic subscription needs bootstrap servers and a topic")
     options = {
         "kafka.bootstrap.servers": servers,
-        "subscribe": topic,
+        **({"subscribe": topic} if partition is None else {"assign": json.dumps({topic: [partition]})}),
         "startingOffsets": starting_offsets,
         "failOnDataLoss": "true",
     }
@@ -68,13 +88,14 @@ def topic_stream(
     starting_offsets: str = "earliest",
     group_id: str | None = None,
     min_partitions: int | None = None,
+    partition: int | None = None,
 ) -> DataFrame:
-    """Subscribe to a live topic; needs the Spark Kafka connector on the classpath.
+    """Subscribe to a live topic or one of its partitions; needs the Spark Kafka connector on the classpath.
 
     ``min_partitions`` lets Spark split a topic with few partitions into
     more read tasks.
     """
-    options = topic_stream_options(servers, topic, starting_offsets, group_id, min_partitions)
+    options = topic_stream_options(servers, topic, starting_offsets, group_id, min_partitions, partition)
     raw = spark.readStream.format("kafka").options(**options).load()
     return raw.select(
         F.col("partition").alias("msg_partition"),

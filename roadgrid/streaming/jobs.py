@@ -12,18 +12,22 @@ without losing or recounting input.
 * final jobs emit each window once, when the watermark on the clock column
   passes its end (append mode), and then free its state.
 
-Records that were landed twice (same partition and offset) count once. The
-running jobs keep the keys of all records for that; a live topic has unique
-offsets, so pass ``landed_copies=False`` there. The final jobs keep keys within
-the watermark of their clock, which loses records that arrive behind it: read
-landed files in order of arrival, and check :func:`rows_behind_watermark`.
+Records that were landed twice (same partition and offset) count once: the
+running and final jobs keep the ranges of offsets they have seen, so a copy is
+known however late it comes. A live topic has unique offsets; pass
+``landed_copies=False`` there. The final jobs lose records that arrive after
+their window has closed. Partitions are read in order of arrival, so one
+stream for each partition (:func:`~roadgrid.sources.messages.landed_partition_streams`)
+loses none; :class:`LateRows` reports losses.
 """
 
 from __future__ import annotations
 
+import logging
 import threading
 from collections import defaultdict
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
@@ -42,40 +46,38 @@ from roadgrid.operators.metrics import busiest_order, lane_counts, zone_means
 from roadgrid.operators.audit import emission_problem, position_problem
 from roadgrid.operators.records import RECORD_KEY, parse_emissions, parse_positions, record_lines
 from roadgrid.operators.windows import SLIDING_5S_BY_1S, TUMBLING_5S, TimeWindows, processing_clock
-from roadgrid.plans.observations import emission_arrivals, emission_events, position_arrivals, position_events
+from roadgrid.plans.observations import Dedupe, emission_arrivals, emission_events, position_arrivals, position_events
+from roadgrid.streaming.arrivals import first_arrivals, with_own_clocks
 from roadgrid.streaming.sinks import ConsoleSink, TableSink, TopicSink, file_system, tee
 
-DEFAULT_DEDUPE = "10 minutes"
-# How long past a window's end its closing waits for records from slower
-# topic partitions, whose broker times trail the newest one seen.
+Records = DataFrame | Sequence[DataFrame]
+# How long past a window's end its closing waits for records whose broker times trail the newest one seen.
 DEFAULT_CLOSE_AFTER = "10 seconds"
 CLOCKS = ("arrival", "processing")
 
 
-def _clocked(records: DataFrame, clock: str, close_after: str, dedupe_within: str | None) -> tuple[DataFrame, str]:
-    """Records with the watermarked clock column the windows group on, and its name.
+def _new_records(rows: DataFrame) -> DataFrame:
+    return first_arrivals(rows, *RECORD_KEY)
 
-    ``arrival`` is the broker time ``msg_ts``; landed copies are dropped
-    within that watermark. ``processing`` is the micro-batch's own
-    ``current_timestamp()``, as a record-at-a-time consumer's wall clock;
-    copies cannot be matched on it, so it takes input without copies (a
-    live topic) and ``dedupe_within`` must be None.
-    """
-    if clock == "arrival":
-        clocked = records.withWatermark("msg_ts", close_after)
-        if dedupe_within is not None:
-            clocked = clocked.dropDuplicatesWithinWatermark(RECORD_KEY)
-        return clocked, "msg_ts"
-    if clock == "processing":
-        if dedupe_within is not None:
-            raise ValueError("processing-time windows take input without landed copies; pass dedupe_within=None")
-        return processing_clock(records).withWatermark("proc_time", close_after), "proc_time"
-    raise ValueError(f"clock must be one of {CLOCKS}, got {clock!r}")
 
+def _clocked(records: Records, clock: str, close_after: str, landed_copies: bool) -> tuple[DataFrame, str, Dedupe]:
+    """Records with the clock column the windows group on, its name, and how to drop landed copies.
 
-def _dedupe(records: DataFrame, landed_copies: bool) -> DataFrame:
-    """Drop copies without a watermark, so no record is ever too late; the state keeps every record's key."""
-    return records.dropDuplicates(RECORD_KEY) if landed_copies else records
+    ``arrival`` is the broker time ``msg_ts``. With one stream for each topic
+    partition, the slowest one closes the windows. ``processing`` is the
+    micro-batch's own ``current_timestamp()``, as a record-at-a-time
+    consumer's wall clock.
+    """
+    if clock not in CLOCKS:
+        raise ValueError(f"clock must be one of {CLOCKS}, got {clock!r}")
+    streams, ts = [records] if isinstance(records, DataFrame) else list(records), "msg_ts"
+    if clock == "processing":
+        streams, ts = [processing_clock(reduce(DataFrame.union, streams))], "proc_time"
+    if not landed_copies:
+        return with_own_clocks(streams, ts, close_after), ts, False
+    # What the de-duplication returns has no watermark any more. The one it gets here is never the earliest.
+    clocked = with_own_clocks(streams, ts, close_after) if len(streams) > 1 else streams[0]
+    return clocked, ts, lambda rows: _new_records(rows).withWatermark(ts, close_after)
 
 
 def _sinks(console, console_rows, servers, out_topic, result_path, text_console, text_topic) -> list:
@@ -123,7 +125,7 @@ def start_running_means(
     published as ';'-joined lines to ``out_topic`` and/or written to
     ``result_path``.
     """
-    events = emission_events(_dedupe(records, landed_copies), grid, dedupe=False)
+    events = emission_events(records, grid, dedupe=landed_copies and _new_records)
     result = zone_means(events, windows)
     sinks = _sinks(console, console_rows, servers, out_topic, result_path,
                    emission_console_line, emission_result_value)
@@ -146,7 +148,7 @@ def start_running_counts(
     name: str | None = None,
 ) -> StreamingQuery:
     """Running lane counts per zone and event-time window, whole result sorted busiest first."""
-    events = position_events(_dedupe(records, landed_copies), grid, lane_index=lane_index, dedupe=False)
+    events = position_events(records, grid, lane_index=lane_index, dedupe=landed_copies and _new_records)
     result = lane_counts(events, windows).orderBy(*busiest_order())
     sinks = _sinks(console, console_rows, servers, out_topic, result_path,
                    count_console_line, count_result_value)
@@ -154,7 +156,7 @@ def start_running_counts(
 
 
 def start_final_means(
-    records: DataFrame,
+    records: Records,
     checkpoint: str,
     windows: TimeWindows = TUMBLING_5S,
     grid: Grid = DEFAULT_GRID,
@@ -165,7 +167,7 @@ def start_final_means(
     result_path: str | None = None,
     console: bool = True,
     console_rows: int | None = None,
-    dedupe_within: str | None = DEFAULT_DEDUPE,
+    landed_copies: bool = True,
     clock: str = "arrival",
     trigger: dict | None = None,
     name: str | None = None,
@@ -173,13 +175,14 @@ def start_final_means(
     """Rounded means per zone and window of ``clock``, each window emitted once when it closes.
 
     On the arrival clock (``msg_ts``) a window closes once records that
-    arrived ``close_after`` past its end have been seen; on the processing
-    clock, once a later micro-batch starts after it. ``on_error="fail"``
+    arrived ``close_after`` past its end have been seen: give one stream for
+    each topic partition, and it waits for every partition. On the processing
+    clock it closes once a later micro-batch starts after it. ``on_error="fail"``
     stops the query at the first malformed record, ``"drop"`` quarantines
     it. Rows are written as bar-framed lines to the console and output topic.
     """
-    clocked, ts = _clocked(records, clock, close_after, dedupe_within)
-    arrivals = emission_arrivals(clocked, grid, on_error, dedupe=False, keep=(ts,))
+    clocked, ts, dedupe = _clocked(records, clock, close_after, landed_copies)
+    arrivals = emission_arrivals(clocked, grid, on_error, dedupe, keep=(ts,))
     result = window_bounds_ms(zone_means(arrivals, windows, ts=ts, rounded=True))
     sinks = _sinks(console, console_rows, servers, out_topic, result_path,
                    emission_framed_line, emission_framed_line)
@@ -187,7 +190,7 @@ def start_final_means(
 
 
 def start_final_counts(
-    records: DataFrame,
+    records: Records,
     checkpoint: str,
     windows: TimeWindows = TUMBLING_5S,
     grid: Grid = DEFAULT_GRID,
@@ -199,14 +202,14 @@ def start_final_counts(
     result_path: str | None = None,
     console: bool = True,
     console_rows: int | None = None,
-    dedupe_within: str | None = DEFAULT_DEDUPE,
+    landed_copies: bool = True,
     clock: str = "arrival",
     trigger: dict | None = None,
     name: str | None = None,
 ) -> StreamingQuery:
     """Lane counts per zone and window of ``clock``, each window emitted once when it closes."""
-    clocked, ts = _clocked(records, clock, close_after, dedupe_within)
-    arrivals = position_arrivals(clocked, grid, lane_index, on_error, dedupe=False, keep=(ts,))
+    clocked, ts, dedupe = _clocked(records, clock, close_after, landed_copies)
+    arrivals = position_arrivals(clocked, grid, lane_index, on_error, dedupe, keep=(ts,))
     result = window_bounds_ms(lane_counts(arrivals, windows, ts=ts))
     sinks = _sinks(console, console_rows, servers, out_topic, result_path,
                    count_framed_line, count_framed_line)
@@ -333,7 +336,9 @@ def start_quarantine(
 
 
 class LateRows(StreamingQueryListener):
-    """Keeps how many rows each micro-batch left out because they came behind the watermark.
+    """Reports and keeps how many rows each micro-batch left out because they came behind the watermark.
+
+    Rows of one task, window and key count as one, as they are added up first.
 
     Add it to ``spark.streams`` before the query starts. The counts are the
     names of empty files in the query's checkpoint folder, so they cover every
@@ -355,6 +360,7 @@ class LateRows(StreamingQueryListener):
         progress = event.progress
         late = sum(operator.numRowsDroppedByWatermark for operator in progress.stateOperators)
         if late:
+            logging.getLogger(__name__).warning("micro-batch %s lost %s rows behind the watermark", progress.batchId, late)
             fs, path = file_system(self.spark, f"{self.folder}/{progress.id}_{progress.batchId}_{late}")
             fs.create(path, True).close()
 

@@ -46,7 +46,7 @@ def test_command_line_fails_for_rows_lost_in_any_micro_batch_or_run(spark, scrat
     spark.conf.set(kept, "2")
     try:
         for _ in range(2):
-            with pytest.raises(SystemExit, match="2 rows came behind the watermark"):
+            with pytest.raises(SystemExit, match="came behind the watermark and are missing"):
                 main(command)
     finally:
         spark.conf.unset(kept)

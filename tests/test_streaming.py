@@ -143,7 +143,7 @@ def test_processing_clock_windows_cover_the_run(spark, data_root, run_dir):
     out = os.path.join(run_dir, "out")
     started = time.time()
     _run(jobs.start_final_counts(landed_message_stream(spark, folder, 1), os.path.join(run_dir, "ck"),
-                                 on_error="drop", clock="processing", dedupe_within=None, result_path=out,
+                                 on_error="drop", clock="processing", result_path=out,
                                  console=False, trigger=AVAILABLE_NOW))
     finished = time.time()
     if os.path.isdir(out):
@@ -151,7 +151,7 @@ def test_processing_clock_windows_cover_the_run(spark, data_root, run_dir):
         assert ((got["window_start"] >= (started - 5) * 1000) & (got["window_end"] <= (finished + 5) * 1000)).all()
     with pytest.raises(ValueError):
         jobs.start_final_counts(landed_message_stream(spark, folder, 1), os.path.join(run_dir, "ck2"),
-                                clock="processing", result_path=out, console=False)
+                                clock="wall", result_path=out, console=False)
 
 
 @pytest.mark.parametrize("feed, keys", [("ems", ["zone"]), ("fcd", ["lane", "zone"])])
