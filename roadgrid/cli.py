@@ -7,6 +7,8 @@
     python -m roadgrid land RECORDS_PATH TABLE --buckets N
     python -m roadgrid stream KIND --checkpoint DIR (--landed PATH | --servers HOST:PORT --topic NAME)
                               [--out-topic NAME] [--result PATH] [--strict]
+    python -m roadgrid check-records {ems,fcd} --landed PATH --usable PATH --malformed PATH --checkpoint DIR
+    python -m roadgrid replay {ems,fcd} LINES RUNS --servers HOST:PORT --unusable PATH --checkpoint DIR
 
 Under ``spark-submit`` the session comes from the submit options; run
 directly, ``--master`` picks a local or cluster master.
@@ -24,6 +26,7 @@ from roadgrid.sources.landing import land_bucketed
 from roadgrid.sources.messages import landed_message_stream, landed_partition_streams, topic_stream
 from roadgrid.streaming import jobs as streaming_jobs
 from roadgrid.streaming.sinks import publish_replay
+from roadgrid.streaming.sorting import USES, start_record_check, start_trace_replay, trace_line_stream
 
 STREAMS = {
     "running-means": streaming_jobs.start_running_means,
@@ -84,13 +87,42 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--once", action="store_true", help="process what is there, then stop")
     stream.add_argument("--finish", action="store_true",
                         help="with --once, --landed and --result: the input is complete, so emit the windows still open")
-    stream.add_argument("--quarantine", help="folder for the malformed records that the final jobs leave out")
-    stream.add_argument("--quarantine-checkpoint", help="checkpoint folder of the quarantine")
     stream.add_argument("--clock", choices=["arrival", "processing"], default="arrival",
                         help="window clock of the final jobs")
+    check = sub.add_parser("check-records", help="part usable from malformed records, for a job to stream the usable ones")
+    check.add_argument("feed", choices=["ems", "fcd"])
+    check.add_argument("--use", choices=USES, default="complete",
+                       help="complete records (final jobs), or those with a time and a position (other jobs)")
+    check.add_argument("--landed", help="folder of landed records")
+    check.add_argument("--servers", help="broker bootstrap servers")
+    check.add_argument("--topic", help="input topic")
+    check.add_argument("--usable", required=True, help="folder for the usable records")
+    check.add_argument("--malformed", required=True, help="folder for the others, each with a reason")
+    replay = sub.add_parser("replay", help="publish archived trace lines as new files come, and set unusable lines aside")
+    replay.add_argument("feed", choices=["ems", "fcd"])
+    replay.add_argument("lines", help="folder of trace lines (Parquet)")
+    replay.add_argument("runs", help="table of replay runs (Parquet)")
+    replay.add_argument("--servers", help="broker bootstrap servers")
+    replay.add_argument("--result", help="folder to write the published records to")
+    replay.add_argument("--unusable", required=True, help="folder for lines without a usable time")
+    for stream in (check, replay):
+        stream.add_argument("--checkpoint", required=True, help="checkpoint folder on shared storage")
+        stream.add_argument("--once", action="store_true", help="process what is there, then stop")
     return p
 
 
+def _sort(spark: SparkSession, args) -> None:
+    """Run ``check-records`` or ``replay``."""
+    trigger = {"availableNow": True} if args.once else None
+    if args.command == "replay":
+        query = start_trace_replay(trace_line_stream(spark, args.lines), spark.read.parquet(args.runs), args.feed, args.unusable,
+                                   args.checkpoint, args.servers, args.result, trigger)
+    else:
+        records = landed_message_stream(spark, args.landed) if args.landed else topic_stream(spark, args.servers, args.topic)
+        query = start_record_check(records, args.feed, args.usable, args.malformed, args.checkpoint, args.use, trigger=trigger)
+    query.awaitTermination()
+
+
 def main(argv: list[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     if args.command == "list":
@@ -114,6 +146,9 @@ def main(argv: list[str] | None = None) -> int:
     if args.command == "land":
         land_bucketed(spark.read.parquet(args.records), args.table, args.buckets)
         return 0
+    if args.command in ("check-records", "replay"):
+        _sort(spark, args)
+        return 0
     if args.command == "explain":
         JOBS[args.job](spark, args.data_dir).explain("formatted")
         return 0
@@ -139,15 +174,6 @@ def main(argv: list[str] | None = None) -> int:
     if args.kind.startswith("final"):
         options["on_error"] = "fail" if args.strict else "drop"
         options["clock"] = args.clock
-        if args.quarantine:
-            if not args.quarantine_checkpoint:
-                raise SystemExit("--quarantine needs --quarantine-checkpoint")
-            bad = streaming_jobs.start_quarantine(
-                records, "ems" if args.kind == "final-means" else "fcd", args.quarantine, args.quarantine_checkpoint,
-                options["trigger"],
-            )
-            if args.once:
-                bad.awaitTermination()
     late_rows = streaming_jobs.LateRows(spark, args.checkpoint)
     spark.streams.addListener(late_rows)
     try:

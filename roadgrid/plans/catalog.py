@@ -49,6 +49,7 @@ JOBS: dict[str, Job] = {
     "trace_body_lines": traces.trace_body_lines,
     "nonempty_position_lines": traces.nonempty_position_lines,
     "trace_line_audit": traces.trace_line_audit,
+    "replay_run_report": traces.replay_run_report,
     "ingest_emission_trace": traces.ingest_emission_trace,
     "ingest_position_trace": traces.ingest_position_trace,
     "emissions_backfill_from_traces": traces.emissions_backfill_from_traces,

@@ -303,6 +303,18 @@ fcd_messages AS (SELECT run_id AS msg_partition, line_no AS msg_offset, NULL::TI
 SELECT lane, zone, {_ts_bounds()}, count(*) AS count FROM {_sliding_seconds('fcd_events')} w GROUP BY lane, zone, s"""
 
 
+REPLAY_RUN_REPORT_SQL = f"""WITH sent AS (
+  SELECT run_id, count(*) AS n, min_by(split_part(value, ';', 1), line_no) AS first_time,
+         max_by(split_part(value, ';', 1), line_no) AS last_time
+  FROM (SELECT * FROM ({_ingest('ems')}) UNION ALL SELECT * FROM ({_ingest('fcd')})) GROUP BY run_id),
+archived AS (SELECT feed, trace_id, count(*) AS n FROM ({TRACE_BODY_LINES_SQL}) GROUP BY feed, trace_id),
+moving AS (SELECT 'fcd' AS feed, trace_id, count(*) AS n FROM ({NONEMPTY_POSITION_LINES_SQL}) GROUP BY trace_id),
+counted AS (
+  SELECT r.run_id, coalesce(a.n, 0) AS lines, coalesce(s.n, 0) AS published,
+         CASE r.feed WHEN 'fcd' THEN coalesce(a.n, 0) - coalesce(m.n, 0) ELSE 0 END AS dropped, s.first_time, s.last_time
+  FROM replay_runs r LEFT JOIN archived a USING (feed, trace_id) LEFT JOIN moving m USING (feed, trace_id) LEFT JOIN sent s USING (run_id))
+SELECT run_id, lines, published, dropped, lines - published - dropped AS quarantined, first_time, last_time FROM counted"""
+
 QUARANTINE_REASON_COUNTS_SQL = f"""
 SELECT 'ems' AS feed, reason, count(*) AS n_records FROM ({EMISSION_MESSAGE_AUDIT_SQL}) a GROUP BY reason
 UNION ALL
@@ -413,6 +425,7 @@ def expected_sql() -> dict[str, str]:
         "trace_body_lines": TRACE_BODY_LINES_SQL,
         "nonempty_position_lines": NONEMPTY_POSITION_LINES_SQL,
         "trace_line_audit": TRACE_LINE_AUDIT_SQL,
+        "replay_run_report": REPLAY_RUN_REPORT_SQL,
         "ingest_emission_trace": INGEST_EMISSION_TRACE_SQL,
         "ingest_position_trace": INGEST_POSITION_TRACE_SQL,
         "emissions_backfill_from_traces": EMISSIONS_BACKFILL_FROM_TRACES_SQL,

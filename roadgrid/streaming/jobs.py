@@ -43,8 +43,7 @@ from roadgrid.operators.formats import (
     window_bounds_ms,
 )
 from roadgrid.operators.metrics import busiest_order, lane_counts, zone_means
-from roadgrid.operators.audit import emission_problem, position_problem
-from roadgrid.operators.records import RECORD_KEY, parse_emissions, parse_positions, record_lines
+from roadgrid.operators.records import RECORD_KEY
 from roadgrid.operators.windows import SLIDING_5S_BY_1S, TUMBLING_5S, TimeWindows, processing_clock
 from roadgrid.plans.observations import Dedupe, emission_arrivals, emission_events, position_arrivals, position_events
 from roadgrid.streaming.arrivals import first_arrivals, with_own_clocks
@@ -178,8 +177,8 @@ def start_final_means(
     arrived ``close_after`` past its end have been seen: give one stream for
     each topic partition, and it waits for every partition. On the processing
     clock it closes once a later micro-batch starts after it. ``on_error="fail"``
-    stops the query at the first malformed record, ``"drop"`` quarantines
-    it. Rows are written as bar-framed lines to the console and output topic.
+    stops the query at the first malformed record, ``"drop"`` leaves
+    it out (:func:`~roadgrid.streaming.sorting.start_record_check` keeps it). Rows are written as bar-framed lines to the console and output topic.
     """
     clocked, ts, dedupe = _clocked(records, clock, close_after, landed_copies)
     arrivals = emission_arrivals(clocked, grid, on_error, dedupe, keep=(ts,))
@@ -310,31 +309,6 @@ def start_window_summaries(
     return _start(result, "append", sinks, checkpoint, trigger, name)
 
 
-def start_quarantine(
-    records: DataFrame, feed: str, path: str, checkpoint: str, trigger: dict | None = None, name: str | None = None,
-) -> StreamingQuery:
-    """Append every record that the jobs cannot use in full to ``path``, with the first reason that applies.
-
-    Runs beside a job with ``on_error="drop"`` on the same records. Columns:
-    the record's key and arrival time, the reason and the line. Copies landed
-    twice are written twice.
-    """
-    lines = record_lines(records, keep=("msg_ts",))
-    if feed == "ems":
-        checked = emission_problem(parse_emissions(lines))
-    elif feed == "fcd":
-        checked = position_problem(parse_positions(lines))
-    else:
-        raise ValueError(f"feed must be 'ems' or 'fcd', got {feed!r}")
-    writer = (
-        checked.where("reason is not null").select(*RECORD_KEY, "msg_ts", "reason", "line")
-        .writeStream.format("parquet").option("path", path).option("checkpointLocation", checkpoint)
-    )
-    if trigger:
-        writer = writer.trigger(**trigger)
-    return (writer.queryName(name) if name else writer).start()
-
-
 class LateRows(StreamingQueryListener):
     """Reports and keeps how many rows each micro-batch left out because they came behind the watermark.
 

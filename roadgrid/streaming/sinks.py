@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 TextFn = Callable[[DataFrame], Column]
 
@@ -23,21 +24,30 @@ def kafka_write_options(servers: str, acks: str = "all", linger_ms: int = 10) ->
     return {"kafka.bootstrap.servers": servers, "kafka.acks": acks, "kafka.linger.ms": str(int(linger_ms))}
 
 
-def topic_payload(df: DataFrame, text: TextFn, topic: str | None = None) -> DataFrame:
-    """Unkeyed UTF-8 records: a ``value`` column, plus ``topic`` when one is given."""
-    value = text(df).cast("string").cast("binary").alias("value")
-    if topic is None:
-        return df.select(value)
-    from pyspark.sql import functions as F
+def record_headers(**values: Column) -> Column:
+    """Record headers as a topic write takes them. Equal headers mark a record that was sent again after a crash."""
+    return F.array(*[
+        F.struct(F.lit(name).alias("key"), value.cast("string").cast("binary").alias("value")) for name, value in values.items()
+    ]).alias("headers")
 
-    return df.select(value, F.lit(topic).alias("topic"))
 
+def topic_payload(df: DataFrame, text: TextFn, topic: str | None = None, batch_id: int | None = None) -> DataFrame:
+    """Unkeyed UTF-8 records: a ``value`` column, plus ``topic`` when one is given.
 
-def replay_payload(values: DataFrame) -> DataFrame:
-    """Replay rows (``topic, value`` text) as unkeyed UTF-8 records addressed to their own topics."""
-    from pyspark.sql import functions as F
+    With ``batch_id``, headers name the micro-batch and the row: a digest of
+    its text, as a result holds no row twice.
+    """
+    value = text(df).cast("string").cast("binary").alias("value")
+    more = [] if topic is None else [F.lit(topic).alias("topic")]
+    more += [] if batch_id is None else [record_headers(batch=F.lit(batch_id), row=F.md5(value))]
+    return df.select(value, *more)
 
-    return values.select(F.col("value").cast("binary").alias("value"), F.col("topic"))
+
+def replay_payload(values: DataFrame) -> DataFrame:
+    """Replay rows as unkeyed UTF-8 records addressed to their own topics; headers name the run and the line."""
+    return values.select(
+        F.col("value").cast("binary").alias("value"), F.col("topic"), record_headers(run=F.col("run_id"), line=F.col("line_no")),
+    )
 
 
 def publish_replay(values: DataFrame, servers: str, acks: str = "all", linger_ms: int = 10) -> None:
@@ -72,7 +82,7 @@ class TopicSink:
 
     def write(self, df: DataFrame, batch_id: int | None = None) -> None:
         (
-            topic_payload(df, self.text)
+            topic_payload(df, self.text, batch_id=batch_id)
             .write.format("kafka")
             .options(**kafka_write_options(self.servers, self.acks))
             .option("topic", self.topic)
@@ -127,8 +137,6 @@ class TableSink:
 
 def latest_result(spark, path: str) -> DataFrame:
     """The newest complete micro-batch written by a :class:`TableSink` of running results."""
-    from pyspark.sql import functions as F
-
     written = spark.read.parquet(path)
     newest = written.agg(F.max("batch")).first()[0]
     return written.where(F.col("batch") == newest).drop("batch")

@@ -79,7 +79,8 @@ def test_replay_payload_addresses_each_record_to_its_run_topic(spark):
                                    "run_id long, line_no long, topic string, value string")
     got = sorted((r.topic, bytes(r.value).decode()) for r in replay_payload(values).collect())
     assert got == [("ems-a", "2024-01-01 00:00:01;1"), ("ems-b", "1000;1")]
-    assert replay_payload(values).schema.simpleString() == "struct<value:binary,topic:string>"
+    assert replay_payload(values).schema.simpleString() == (
+        "struct<value:binary,topic:string,headers:array<struct<key:string,value:binary>>>")
 
 
 def test_console_prints_every_row_unless_limited(spark, capsys):
