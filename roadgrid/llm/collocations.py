@@ -21,6 +21,7 @@ NUMBER_BITS, TILE_BITS = 20, 10
 DENSE_TILE = 1 << 2 * TILE_BITS - 4
 #: Characters of text that are split at once, blocks whose words are counted at once, and words of a stored row.
 TEXT_BLOCK, BLOCKS, ROW = 1 << 20, 16, 512
+TEXTS_AT_ONCE = 1000
 #: Pairs that a task counts at once.
 PAIRS = 1 << 20
 NONE = -1
@@ -174,7 +175,7 @@ def longer_phrases(rows: DataFrame, known: list, least: int) -> DataFrame:
 
     # Numbers, not hashes, are shuffled: they take a third of the room.
     found = rows.mapInPandas(count, "a long, b long, n long").groupBy("a", "b").agg(F.sum("n").alias("n"))
-    return saved(found.where(F.col("n") >= least).mapInPandas(name, "unit long, a long, b long, n long"))
+    return saved(found.where(F.col("n") >= least).mapInPandas(name, "unit long, a long, b long, n long"), TEXTS_AT_ONCE)
 
 
 def find_collocations(
@@ -208,7 +209,7 @@ def find_collocations(
         hashes = phrases.orderBy(F.desc("n"), "unit").limit(RANKED + 1).select("unit").toArrow()["unit"].to_numpy()
         return spark.sparkContext.broadcast((hashes[:RANKED].astype(np.int64), len(hashes) <= RANKED))
 
-    words = saved(word_counts(texts))
+    words = saved(word_counts(texts), TEXTS_AT_ONCE)
     totals = words.groupBy("lang").agg(F.sum("n").alias("total"))
     phrases = words.where(F.col("n") >= least).select(
         "unit", "lang", F.col("word").alias("phrase"), F.col("word").alias("last"), "n",
@@ -225,7 +226,7 @@ def find_collocations(
                 gaps = np.flatnonzero(numbers == NONE)
                 yield pd.DataFrame({"words": np.split(numbers, gaps[runs(gaps // ROW)][1:])})
 
-    rows, found = saved(texts.select("of", "text").mapInPandas(number, "words array<long>")), []
+    rows, found = saved(texts.select("of", "text").mapInPandas(number, "words array<long>"), TEXTS_AT_ONCE), []
     for _ in range(2, longest + 1):
         longer = longer_phrases(rows, known, least)
         around = longer.select(F.explode(F.array("a", "b")).alias("unit"), "n").groupBy("unit").agg(F.max("n").alias("around"))

@@ -24,6 +24,7 @@ FREQUENT = 2.0**-10
 END = -1
 SMOOTHING = 0.1
 BLOCK = 1 << 18
+TEXTS_AT_ONCE = 1000
 #: Tokens that a task handles at once.
 CHUNK = 1 << 20
 BUCKETS = 64
@@ -235,7 +236,7 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
     spark = docs.sparkSession
     half = F.when(training, F.pmod(F.xxhash64(id_col), F.lit(2))).otherwise(2).cast("int")
     source = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text"), half.alias("half"))
-    counts = saved(token_counts(source))
+    counts = saved(token_counts(source), TEXTS_AT_ONCE)
     vocabulary = common_words(counts)
     totals, distinct = vocabulary.totals, vocabulary.n_distinct
     total = int(totals.sum())
@@ -256,7 +257,7 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
 
     id_type = source.schema["id"].dataType.simpleString()
     texts = saved(source.mapInPandas(look_up, f"id {id_type}, half int, words binary, before array<long>, word array<long>")
-                  .withColumn("row", F.monotonically_increasing_id()))
+                  .withColumn("row", F.monotonically_increasing_id()), TEXTS_AT_ONCE)
 
     size = int(vocabulary.frequent.max()) + 1
 

@@ -21,15 +21,21 @@ def new_path(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/roadgrid-{uuid4().hex}"
 
 
-def saved(df: DataFrame) -> DataFrame:
+def saved(df: DataFrame, batch_rows: int | None = None) -> DataFrame:
     """Write `df` once and read it back.
 
     The copy survives lost executors, cuts the lineage, and gives the planner
     the table's true size, so it broadcasts only what is small. The files stay
-    in the shared folder like other checkpoints.
+    in the shared folder like other checkpoints. `batch_rows` bounds the rows
+    that Python tasks get at once, for long texts.
     """
-    path = new_path(df.sparkSession)
-    df.write.parquet(path)
+    path, conf, key = new_path(df.sparkSession), df.sparkSession.conf, "spark.sql.execution.arrow.maxRecordsPerBatch"
+    usual = conf.get(key)
+    conf.set(key, str(batch_rows or usual))
+    try:
+        df.write.parquet(path)
+    finally:
+        conf.set(key, usual)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
