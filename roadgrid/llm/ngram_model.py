@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadgrid.llm.rolling import Substrings
-from roadgrid.llm.tables import saved, task_count
+from roadgrid.llm.tables import rows_at_once, saved, task_count
 
 #: So many of the most frequent words at most are known to all tasks.
 MOST_COMMON = 1 << 20
@@ -26,7 +26,7 @@ SMOOTHING = 0.1
 BLOCK = 1 << 18
 TEXTS_AT_ONCE = 1000
 #: Tokens that a task handles at once.
-CHUNK = 1 << 20
+CHUNK = 1 << 19
 BUCKETS = 64
 #: Steps of a sixteenth of a power of two, for how much likelier a pair makes its word.
 LIFTS = 1024
@@ -233,10 +233,16 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
     could fill a task. Pairs of other common words are dealt out in packed
     blocks, with the rows they occur in. Pairs with an uncommon word are joined.
     """
+    with rows_at_once(docs.sparkSession, TEXTS_AT_ONCE):
+        return saved(learn_and_score(docs, training, id_col, text_col))
+
+
+def learn_and_score(docs: DataFrame, training: Column, id_col: str, text_col: str) -> DataFrame:
+    """The steps of :func:`score_texts`."""
     spark = docs.sparkSession
     half = F.when(training, F.pmod(F.xxhash64(id_col), F.lit(2))).otherwise(2).cast("int")
     source = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text"), half.alias("half"))
-    counts = saved(token_counts(source), TEXTS_AT_ONCE)
+    counts = saved(token_counts(source))
     vocabulary = common_words(counts)
     totals, distinct = vocabulary.totals, vocabulary.n_distinct
     total = int(totals.sum())
@@ -257,7 +263,7 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
 
     id_type = source.schema["id"].dataType.simpleString()
     texts = saved(source.mapInPandas(look_up, f"id {id_type}, half int, words binary, before array<long>, word array<long>")
-                  .withColumn("row", F.monotonically_increasing_id()), TEXTS_AT_ONCE)
+                  .withColumn("row", F.monotonically_increasing_id()))
 
     size = int(vocabulary.frequent.max()) + 1
 

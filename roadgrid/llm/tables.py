@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager, nullcontext
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,21 +23,29 @@ def new_path(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/roadgrid-{uuid4().hex}"
 
 
+@contextmanager
+def rows_at_once(spark: SparkSession, rows: int) -> Iterator[None]:
+    """Bound the rows that Python tasks get at once in the jobs that run inside, for long texts."""
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    usual = spark.conf.get(key)
+    spark.conf.set(key, str(rows))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, usual)
+
+
 def saved(df: DataFrame, batch_rows: int | None = None) -> DataFrame:
     """Write `df` once and read it back.
 
     The copy survives lost executors, cuts the lineage, and gives the planner
     the table's true size, so it broadcasts only what is small. The files stay
-    in the shared folder like other checkpoints. `batch_rows` bounds the rows
-    that Python tasks get at once, for long texts.
+    in the shared folder like other checkpoints. Python tasks get at most
+    `batch_rows` rows at once.
     """
-    path, conf, key = new_path(df.sparkSession), df.sparkSession.conf, "spark.sql.execution.arrow.maxRecordsPerBatch"
-    usual = conf.get(key)
-    conf.set(key, str(batch_rows or usual))
-    try:
+    path = new_path(df.sparkSession)
+    with rows_at_once(df.sparkSession, batch_rows) if batch_rows else nullcontext():
         df.write.parquet(path)
-    finally:
-        conf.set(key, usual)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
