@@ -286,7 +286,7 @@ def learn_and_score(docs: DataFrame, training: Column, id_col: str, text_col: st
     a, b = (x.ravel() for x in np.meshgrid(own, own, indexing="ij"))
     learned = evidence(frequent_pairs.reshape(2, -1), vocabulary.counts[:, a], vocabulary.counts[:, b], totals, distinct)
 
-    parts = max(task_count(spark), total // (2 * CHUNK))
+    parts = max(task_count(spark), 2 * total // CHUNK)
 
     def deal_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         frequent = shared.value["frequent"] > 0
