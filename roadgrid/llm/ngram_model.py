@@ -234,7 +234,7 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
     blocks, with the rows they occur in. Pairs with an uncommon word are joined.
     """
     with rows_at_once(docs.sparkSession, TEXTS_AT_ONCE):
-        return saved(learn_and_score(docs, training, id_col, text_col))
+        return learn_and_score(docs, training, id_col, text_col)
 
 
 def learn_and_score(docs: DataFrame, training: Column, id_col: str, text_col: str) -> DataFrame:
@@ -386,7 +386,10 @@ def learn_and_score(docs: DataFrame, training: Column, id_col: str, text_col: st
     scored = texts.select("id", "row", "words").mapInPandas(
         score_common, f"id {id_type}, row long, n_tokens long, n_known long, base_score double, score double")
     plus = lambda name, *more: sum((F.coalesce(m, F.lit(0)) for m in more), F.col(name)).alias(name)
-    return scored.join(rare_scores, "row", "left").join(gains, "row", "left").select(
+    result = saved(scored.join(rare_scores, "row", "left").join(gains, "row", "left").select(
         F.col("id").alias(id_col), "n_tokens", plus("n_known", "more_known"), F.lit(total).cast("long").alias("train_tokens"),
         plus("base_score", "more_base"), plus("score", "more_score", "pair_gain"),
-    )
+    ))
+    for values in (shared, shared_gain):
+        values.unpersist()
+    return result
