@@ -24,6 +24,7 @@ from pyspark.sql import SparkSession
 from roadgrid.plans.catalog import JOBS
 from roadgrid.sources.landing import land_bucketed
 from roadgrid.sources.messages import landed_message_stream, landed_partition_streams, topic_stream
+from roadgrid.streaming import boards
 from roadgrid.streaming import jobs as streaming_jobs
 from roadgrid.streaming.sinks import publish_replay
 from roadgrid.streaming.sorting import USES, start_record_check, start_trace_replay, trace_line_stream
@@ -35,6 +36,9 @@ STREAMS = {
     "final-counts": streaming_jobs.start_final_counts,
     "watermarked-means": streaming_jobs.start_watermarked_means,
     "watermarked-counts": streaming_jobs.start_watermarked_counts,
+    "current-means": boards.start_current_means,
+    "current-counts": boards.start_current_counts,
+    "last-positions": boards.start_last_positions,
     "window-summaries-ems": lambda records, checkpoint, **kw: streaming_jobs.start_window_summaries(
         records, checkpoint, feed="ems", **kw),
     "window-summaries-fcd": lambda records, checkpoint, **kw: streaming_jobs.start_window_summaries(

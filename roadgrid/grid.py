@@ -45,21 +45,28 @@ class Grid:
     def cell_height(self) -> float:
         return (self.max_y - self.min_y) / self.rows
 
-    def zone(self, x: Column | str, y: Column | str) -> Column:
-        """Cell id of point (x, y) as an int column; null if x or y is null or not finite.
+    def cell(self, x: Column | str, y: Column | str) -> tuple[Column, Column]:
+        """Column and row index of point (x, y) as int columns; null where a coordinate is null or not finite.
 
         The arithmetic is ``trunc((x - minX) / cellWidth)`` in double
         precision, in that order, with the cell size folded to one double
         constant. ``try_cast`` truncates toward zero and yields null instead
-        of failing when a coordinate is too large for an int; the two
-        indexes are combined as longs so the sum cannot overflow.
+        of failing when a coordinate is too large for an int.
         """
         x = F.col(x) if isinstance(x, str) else x
         y = F.col(y) if isinstance(y, str) else y
-        xi = ((x - F.lit(self.min_x)) / F.lit(self.cell_width)).try_cast("int")
-        yi = ((y - F.lit(self.min_y)) / F.lit(self.cell_height)).try_cast("int")
-        combined = yi.cast("long") * F.lit(self.columns).cast("long") + xi.cast("long")
-        return combined.try_cast("int")
+        return (
+            ((x - F.lit(self.min_x)) / F.lit(self.cell_width)).try_cast("int"),
+            ((y - F.lit(self.min_y)) / F.lit(self.cell_height)).try_cast("int"),
+        )
+
+    def zone(self, x: Column | str, y: Column | str) -> Column:
+        """Cell id of point (x, y) as an int column; null if an index is null.
+
+        The two indexes are combined as longs so the sum cannot overflow.
+        """
+        xi, yi = self.cell(x, y)
+        return (yi.cast("long") * F.lit(self.columns).cast("long") + xi.cast("long")).try_cast("int")
 
 
 DEFAULT_GRID = Grid()

@@ -24,8 +24,8 @@ FCD_FIELD_COUNT = 10
 
 # Pollutant columns of an EMS line, in field order 1 to 5.
 POLLUTANTS = ("CO", "CO2", "HC", "NOx", "PMx")
-EMS_VEHICLE, EMS_X, EMS_Y = 10, 18, 19
-FCD_VEHICLE, FCD_LANE, FCD_SPEED, FCD_X, FCD_Y = 2, 3, 6, 8, 9
+EMS_VEHICLE, EMS_LANE, EMS_SPEED, EMS_TYPE, EMS_X, EMS_Y = 10, 11, 15, 16, 18, 19
+FCD_VEHICLE, FCD_LANE, FCD_SPEED, FCD_TYPE, FCD_X, FCD_Y = 2, 3, 6, 7, 8, 9
 
 TIME_FORMATS = ("calendar", "elapsed_ms")
 RECORD_KEY = ["msg_partition", "msg_offset"]

@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadgrid.plans import emissions, quality, records, texts, traces, traffic, trips, windowing
+from roadgrid.plans import emissions, estimates, jams, lanes, quality, records, texts, traces, traffic, trips, vehicles, windowing
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -64,4 +64,11 @@ JOBS: dict[str, Job] = {
     "zone_traffic_and_emissions": traffic.zone_traffic_and_emissions,
     "vehicle_trips": trips.vehicle_trips,
     "zone_origin_destination": trips.zone_origin_destination,
+    "lane_emission_totals": lanes.lane_emission_totals,
+    "lane_travel_times": lanes.lane_travel_times,
+    "traffic_jams": jams.traffic_jams,
+    "vehicle_observations": vehicles.vehicle_observations,
+    "vehicle_last_positions": vehicles.vehicle_last_positions,
+    "emissions_from_positions": estimates.emissions_from_positions,
+    "emission_estimate_errors": estimates.emission_estimate_errors,
 }

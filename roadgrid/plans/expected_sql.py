@@ -387,6 +387,41 @@ ends AS (SELECT arg_min({_zone('x', 'y', 4)}, line_no) AS from_zone, arg_max({_z
          FROM points GROUP BY trace_id, vehicle_id)
 SELECT from_zone, to_zone, count(*) AS trips FROM ends GROUP BY from_zone, to_zone"""
 
+LANE_EMISSION_TOTALS_SQL = f"""WITH ems_split AS (
+  SELECT DISTINCT msg_value, string_split(decode(msg_value), ';') AS f FROM ems_messages),
+seen AS (SELECT string_split(f[12], '#')[1] AS lane, CAST(floor(epoch({_time('f[1]')}) / 3600) AS BIGINT) * 3600 AS h, {_num('f[16]')} AS speed,
+                {', '.join(f"{_num(f'f[{i + 2}]')} AS {m}" for i, m in enumerate(_MEANS))}
+         FROM ems_split WHERE len(f) >= 20 AND f[12] <> '' AND {_time('f[1]')} IS NOT NULL)
+SELECT lane, to_timestamp(h) AS hour_start, count(*) AS observations, {', '.join(f'sum({m}) AS {m}' for m in _MEANS)},
+       coalesce(sum(CO2) FILTER (WHERE speed = 0), 0) AS standing_CO2 FROM seen GROUP BY lane, h"""
+
+LANE_TRAVEL_TIMES_SQL = f"""WITH {_TRIP_LINES},
+driven AS (SELECT trace_id, f[3] AS vehicle_id, line_no, {_num('f[1]')} AS s, string_split(f[4], '#')[1] AS lane
+           FROM fcd_fields WHERE len(f) >= 10 AND f[3] <> '' AND f[4] <> '' AND {_num('f[1]')} IS NOT NULL),
+runs AS (SELECT *, row_number() OVER trip - row_number() OVER (PARTITION BY trace_id, vehicle_id, lane ORDER BY line_no) AS run
+         FROM driven WINDOW trip AS (PARTITION BY trace_id, vehicle_id ORDER BY line_no)),
+entries AS (SELECT trace_id, vehicle_id, lane, min(line_no) AS line_no, arg_min(s, line_no) AS s FROM runs GROUP BY trace_id, vehicle_id, lane, run),
+passages AS (SELECT lane, lead(s) OVER (PARTITION BY trace_id, vehicle_id ORDER BY line_no) - s AS seconds FROM entries)
+SELECT lane, count(*) AS passages, quantile_disc(seconds, 0.5) AS median_s, quantile_disc(seconds, 0.9) AS p90_s
+FROM passages WHERE seconds IS NOT NULL GROUP BY lane"""
+
+_FIRST = "ORDER BY msg_ts, msg_partition, msg_offset"
+
+VEHICLE_OBSERVATIONS_SQL = f"""WITH {_EMS}, {_FCD},
+p AS (SELECT f[3] AS vehicle_id, event_time, lane, x, y, {_num('f[7]')} AS speed FROM fcd_parsed
+      WHERE event_time IS NOT NULL AND n_fields >= 10 AND f[3] <> ''
+      QUALIFY row_number() OVER (PARTITION BY f[3], event_time {_FIRST}) = 1),
+e AS (SELECT f[11] AS vehicle_id, event_time, {', '.join(_MEANS)} FROM ems_parsed
+      WHERE event_time IS NOT NULL AND n_fields >= 20 AND f[11] <> ''
+      QUALIFY row_number() OVER (PARTITION BY f[11], event_time {_FIRST}) = 1)
+SELECT vehicle_id, event_time, p.vehicle_id IS NOT NULL AS has_position, e.vehicle_id IS NOT NULL AS has_emissions,
+       lane, x, y, speed, {', '.join(_MEANS)} FROM p FULL JOIN e USING (vehicle_id, event_time)"""
+
+VEHICLE_LAST_POSITIONS_SQL = f"""WITH {_FCD}
+SELECT f[3] AS vehicle_id, event_time, lane, {_zone('x', 'y', 4)} AS zone, x, y, {_num('f[7]')} AS speed FROM fcd_parsed
+WHERE event_time IS NOT NULL AND n_fields >= 10 AND x IS NOT NULL AND y IS NOT NULL AND f[3] <> ''
+QUALIFY row_number() OVER (PARTITION BY f[3] ORDER BY event_time DESC, msg_ts DESC, msg_partition DESC, msg_offset DESC) = 1"""
+
 
 def expected_sql() -> dict[str, str]:
     """Query name -> DuckDB statement."""
@@ -437,6 +472,10 @@ def expected_sql() -> dict[str, str]:
         "zone_traffic_and_emissions": ZONE_TRAFFIC_AND_EMISSIONS_SQL,
         "vehicle_trips": VEHICLE_TRIPS_SQL,
         "zone_origin_destination": ZONE_ORIGIN_DESTINATION_SQL,
+        "lane_emission_totals": LANE_EMISSION_TOTALS_SQL,
+        "lane_travel_times": LANE_TRAVEL_TIMES_SQL,
+        "vehicle_observations": VEHICLE_OBSERVATIONS_SQL,
+        "vehicle_last_positions": VEHICLE_LAST_POSITIONS_SQL,
     }
 
 

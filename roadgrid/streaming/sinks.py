@@ -14,6 +14,8 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roadgrid.sources.saved import file_system
+
 TextFn = Callable[[DataFrame], Column]
 
 
@@ -90,12 +92,6 @@ class TopicSink:
         )
 
 
-def file_system(spark, path: str):
-    """The Hadoop file system of a path, and the path as it knows it."""
-    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
-
-
 def _path_state(spark, path: str) -> str:
     """'missing', 'complete' (has a _SUCCESS marker) or 'partial', on any Hadoop file system."""
     jvm = spark.sparkContext._jvm
