@@ -10,13 +10,20 @@ from roadgrid.llm.mixing import mix_sources
 from roadgrid.llm.overlap import find_benchmark_text, is_contaminated
 from roadgrid.llm.secret_scan import find_secrets, redact
 from roadgrid.llm.simhash import near_duplicates
-from roadgrid.llm.tables import saved
+from roadgrid.sources.saved import saved
 
 
-def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without a language: null texts and texts without a letter."""
+#: Languages of the training mix.
+LANGUAGES = ("en",)
+
+
+def keep_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Keep documents whose text is in one of LANGUAGES, whatever their label says.
+
+    Null texts and texts without a letter have no language and go. Equal rows stay or go together.
+    """
     found = identify_language(docs, fit_languages(docs))
-    return found.where("lang_pred <> 'und'").select(docs.columns)
+    return found.where(F.col("lang_pred").isin(*LANGUAGES)).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -29,13 +36,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents of which at least a twentieth is benchmark text."""
+    """Drop documents of which at least a twentieth is benchmark text. Null texts have none; equal rows stay or go together."""
     found = find_benchmark_text(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"))
     return found.where(~is_contaminated()).select(docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Replace secrets in the texts by a mask; every document stays."""
+    """Replace secrets in the texts by a mask; every document stays, null texts and repeated rows too."""
     found = find_secrets(docs)
     return (
         found.withColumn("text", redact(F.col("text"), F.col("secrets")))
@@ -44,12 +51,12 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the documents that the mix takes words of; `taken` says how many, repeats counted."""
+    """Keep the documents that the mix takes words of; `taken` says how many, repeats counted. Null texts have no words."""
     return mix_sources(docs).where("taken > 0")
 
 
 STAGES = [
-    ("language", keep_known_languages),
+    ("language", keep_languages),
     ("near duplicates", drop_near_duplicates),
     ("benchmark text", drop_contaminated),
     ("secrets", mask_secrets),
