@@ -13,7 +13,7 @@ from roadgrid.llm.overlap import find_benchmark_text, is_contaminated
 from roadgrid.llm.repeated_text import remove_repeats
 from roadgrid.llm.secret_scan import BASE_RULES, find_secrets
 from roadgrid.llm.simhash import near_duplicates
-from roadgrid.llm.tables import new_path
+from roadgrid.sources.saved import new_path
 from roadgrid.llm.token_files import default_tokenizer, read_token_files, write_token_files
 from roadgrid.llm.toxicity import fit_toxicity, score_toxicity
 from roadgrid.llm.url_rules import judge_urls

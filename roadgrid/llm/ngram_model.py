@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadgrid.llm.rolling import Substrings
-from roadgrid.llm.tables import rows_at_once, saved, task_count
+from roadgrid.sources.saved import rows_at_once, saved, task_count
 
 #: So many of the most frequent words at most are known to all tasks.
 MOST_COMMON = 1 << 20
@@ -26,7 +26,7 @@ SMOOTHING = 0.1
 BLOCK = 1 << 18
 TEXTS_AT_ONCE = 1000
 #: Tokens that a task handles at once.
-CHUNK = 1 << 19
+CHUNK = 1 << 18
 BUCKETS = 64
 #: Steps of a sixteenth of a power of two, for how much likelier a pair makes its word.
 LIFTS = 1024
@@ -286,7 +286,7 @@ def learn_and_score(docs: DataFrame, training: Column, id_col: str, text_col: st
     a, b = (x.ravel() for x in np.meshgrid(own, own, indexing="ij"))
     learned = evidence(frequent_pairs.reshape(2, -1), vocabulary.counts[:, a], vocabulary.counts[:, b], totals, distinct)
 
-    parts = max(task_count(spark), 2 * total // CHUNK)
+    parts = max(task_count(spark), total // CHUNK)
 
     def deal_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         frequent = shared.value["frequent"] > 0

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadgrid.llm.rolling import Substrings
-from roadgrid.llm.tables import saved, task_count
+from roadgrid.sources.saved import saved, task_count
 
 BLOCK = 1 << 18
 POSITION = np.uint64((1 << 20) - 1)

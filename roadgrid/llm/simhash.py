@@ -10,8 +10,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadgrid.llm.components import connected_components
-from roadgrid.llm.tables import saved, task_count
+from roadgrid.operators.components import connected_components
+from roadgrid.sources.saved import saved, task_count
 
 BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(np.int64)
 BLOCK = 1 << 16

@@ -78,12 +78,12 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url_col: str = "url", otherwi
         expressions.withColumn("short", F.left("digest", F.lit(8)))
         .join(rules.withColumn("short", F.left("rule_digest", F.lit(8))), "short")
         .where((F.col("digest") == F.col("rule_digest")) & F.startswith("path", F.col("rule_path")))
-        .groupBy(F.struct("host", "path").alias("url")).agg(F.max(rank).alias("best"))
-        .select(F.col("url.host").alias("__host"), F.col("url.path").alias("__path"), "best")
+        .groupBy(F.struct("host", "path").alias("url")).agg(F.max(rank).alias("__best"))
+        .select(F.col("url.host").alias("__host"), F.col("url.path").alias("__path"), "__best")
     )
     return (
         pages.withColumns({"host": url_host(F.col(url_col)), "path": url_path(F.col(url_col))})
         .join(decided, (F.col("host") == F.col("__host")) & (F.col("path") == F.col("__path")), "left")
-        .withColumns({"rule": F.col("best.rule"), "verdict": F.coalesce("best.verdict", F.lit(otherwise))})
-        .drop("__host", "__path", "best")
+        .withColumns({"rule": F.col("__best.rule"), "verdict": F.coalesce("__best.verdict", F.lit(otherwise))})
+        .drop("__host", "__path", "__best")
     )
