@@ -254,15 +254,16 @@ def learn_and_score(docs: DataFrame, training: Column, id_col: str, text_col: st
         for batch in batches:
             for first, size, text, words in tokens(batch["text"]):
                 at, before = vocabulary.look_up(words), np.r_[END, words[:-1]]
-                rare = (at < 0) | (np.r_[end, at[:-1]] < 0)
+                common = (np.r_[end, at[:-1]] >= 0) * np.int8(1) + (at >= 0) * np.int8(2)
+                rare = common < 3
                 edges, cuts = np.searchsorted(text, np.arange(1, size)), np.searchsorted(text[rare], np.arange(1, size))
                 yield batch[["id", "half"]].iloc[first:first + size].assign(
                     words=[x.tobytes() for x in np.split(at.astype(np.int32), edges)],
-                    before=np.split(before[rare], cuts), word=np.split(words[rare], cuts),
+                    before=np.split(before[rare], cuts), word=np.split(words[rare], cuts), common=np.split(common[rare], cuts),
                 )
 
     id_type = source.schema["id"].dataType.simpleString()
-    texts = saved(source.mapInPandas(look_up, f"id {id_type}, half int, words binary, before array<long>, word array<long>")
+    texts = saved(source.mapInPandas(look_up, f"id {id_type}, half int, words binary, before array<long>, word array<long>, common array<tinyint>")
                   .withColumn("row", F.monotonically_increasing_id()))
 
     size = int(vocabulary.frequent.max()) + 1
@@ -314,11 +315,26 @@ def learn_and_score(docs: DataFrame, training: Column, id_col: str, text_col: st
     learned = learned + dealt.mapPartitions(lambda rows: [evidence(*count_pairs(rows)[2:], totals, distinct)]).treeReduce(np.add)
 
     counted = lambda name: counts.select(F.col("word").alias(name), F.col("n0").alias(f"{name}0"), F.col("n1").alias(f"{name}1"))
-    rare = texts.select("row", "half", F.inline(F.arrays_zip("before", "word")))
+    rare = texts.select("row", "half", F.inline(F.arrays_zip("before", "word", "common")))
+
+    @F.pandas_udf("n0 long, n1 long")
+    def common_counts(words: pd.Series) -> pd.DataFrame:
+        vocabulary = Vocabulary(**shared.value)
+        return pd.DataFrame(vocabulary.counts[:, vocabulary.look_up(words.to_numpy())].T, columns=["n0", "n1"])
+
+    def count_rare(rows: DataFrame) -> DataFrame:
+        half = lambda h: F.count_if(F.col("half") == h).alias(f"pair{h}")
+        return rows.groupBy("before", "word").agg(half(0), half(1), F.collect_list("row").alias("rows"))
+
+    def with_common(code: int, common: str, uncommon: str) -> DataFrame:
+        """Pairs of which one word is common. They are shuffled once, by the other one, which no task has many of."""
+        pairs = count_rare(rare.where(F.col("common") == code).repartition(uncommon)).join(counted(uncommon), uncommon, "left")
+        return pairs.withColumn("of", common_counts(common)).withColumns({f"{common}{h}": F.col(f"of.n{h}") for h in (0, 1)}).drop("of")
+
+    both_rare = count_rare(rare.where("common = 0")).join(counted("before"), "before", "left").join(counted("word"), "word", "left")
     rare_pairs = saved(
-        rare.groupBy("before", "word").agg(F.count_if(F.col("half") == 0).alias("pair0"), F.count_if(F.col("half") == 1).alias("pair1"),
-                                      F.collect_list("row").alias("rows"))
-        .join(counted("before"), "before", "left").join(counted("word"), "word", "left").na.fill(0, ["before0", "before1", "word0", "word1"])
+        both_rare.unionByName(with_common(1, "before", "word")).unionByName(with_common(2, "word", "before"))
+        .na.fill(0, ["before0", "before1", "word0", "word1"])
     )
 
     def weigh_rare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
