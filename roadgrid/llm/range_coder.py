@@ -13,84 +13,78 @@ import numpy as np
 LANES = 4096
 #: Ids of a lane at least, as every lane costs a few bytes.
 SHORTEST_LANE = 256
-#: Shares of the coder's range are given in 2**-24.
-SCALE = 1 << 24
-RANGE = 1 << 62
-LEAST_RANGE = 1 << 30
+#: A lane's state stays from LEAST up to 2**STATE_BITS; 32 bits go to the words, or come from there, at once.
+LEAST = 1 << 31
+STATE_BITS = 63
 WORD = (1 << 32) - 1
 PAIR_SLOTS = 1 << 20
-STREAKS = 8
-#: Steps after which the counts of all ids are summed anew.
-SUM_EVERY = 4
-
-
-class Guess:
-    """The id that mostly follows a context, how long it has been right, and how often such guesses are right."""
-
-    def __init__(self, slots: int):
-        self.held = np.zeros(slots, dtype=np.int64)  # id * STREAKS + streak
-        self.right = np.ones(STREAKS)
-        self.tried = np.full(STREAKS, 4.0)
-
-    def look_up(self, slots: np.ndarray, room: np.ndarray | int) -> np.ndarray:
-        """Guess for every context; returns the share of `room` that it gets."""
-        self.slots = slots
-        held = self.held[slots]
-        self.id, self.streak = held // STREAKS, held & STREAKS - 1
-        return (room * (self.right / self.tried)[self.streak]).astype(np.int64) + 1
-
-    def learn(self, ids: np.ndarray, counts: np.ndarray) -> None:
-        """Take in the ids that came; `counts` says in which lanes the guess was needed."""
-        hit = self.id == ids
-        self.tried += np.bincount(self.streak, counts, STREAKS)
-        self.right += np.bincount(self.streak, counts & hit, STREAKS)
-        streak = np.where(hit, np.minimum(self.streak + 1, STREAKS - 1), np.maximum(self.streak - 1, 0))
-        self.held[self.slots] = np.where(hit | (self.streak > 0), self.id, ids) * STREAKS + streak
+#: Symbols before those of the ids: the id is the one that came last time after the same two ids, or after the same one.
+AFTER_TWO, AFTER_ONE, GUESSES = 0, 1, 2
+#: What an id that came counts, where one that did not counts 1.
+SEEN = 16
 
 
 class Model:
-    """Mixes three predictions of the next id in every lane: after two ids, after one, and from all ids' counts."""
+    """Predicts the next id in every lane: as after the same two ids, as after the same one, or by the counts of all ids.
+
+    Where both guesses agree, they are right more often: the symbols are counted apart.
+    """
 
     def __init__(self, lanes: int, n_ids: int):
-        self.least = max(1 << 18, 4 * n_ids)  # of SCALE, kept for ids that the guesses miss
-        self.counts = np.ones(n_ids, dtype=np.int64)
-        self.below = np.arange(n_ids + 1)
-        self.after_two, self.after_one = Guess(PAIR_SLOTS), Guess(n_ids)
+        self.n = n_ids + GUESSES
+        self.bits = max(16, self.n.bit_length() + 4)  # symbols get shares of 2**bits
+        self.after_two, self.after_one = np.zeros(PAIR_SLOTS, dtype=np.int64), np.zeros(n_ids, dtype=np.int64)
         self.last = self.before = np.zeros(lanes, dtype=np.int64)
+        self.counts = np.ones(2 * self.n, dtype=np.int64)
         self.new: list[np.ndarray] = []
-
-    def predict(self) -> None:
-        pair = (self.before * 0x9E3779B1 + self.last * 0x85EBCA6B) >> 11 & PAIR_SLOTS - 1
-        self.two = self.after_two.look_up(pair, SCALE - self.least - 2)
-        self.both = self.two + self.after_one.look_up(self.last, SCALE - self.least - 1 - self.two)
-        self.rest = SCALE - self.both
-
-    def share(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Start and size of the part of SCALE that stands for each lane's id."""
-        start, end = (self.both + self.below[ids + k] * self.rest // self.below[-1] for k in (0, 1))
-        one, two = self.after_one.id == ids, self.after_two.id == ids
-        start = np.where(two, 0, np.where(one, self.two, start))
-        return start, np.where(one, self.both, np.where(two, self.two, end)) - start
+        self.steps, self.next_sum = 0, 1
+        self.give_shares()
+
+    def give_shares(self) -> None:
+        """Share 2**bits among the symbols by their counts, each getting some."""
+        counts = self.counts.reshape(2, self.n)
+        room = (1 << self.bits) - self.n
+        ends = np.cumsum(counts, axis=1)
+        ends = (ends * (room / ends[:, -1:])).astype(np.int64) + np.arange(1, self.n + 1)
+        ends[:, -1] = 1 << self.bits
+        self.shares = np.diff(ends, axis=1, prepend=0).ravel()
+        self.starts = ends.ravel() - self.shares
+        self.symbol_at: np.ndarray | None = None  # only readers need it
+
+    def guess(self) -> None:
+        """Look up what came last time after the last two ids of every lane, and after the last one."""
+        self.pair = (self.before * 0x9E3779B1 + self.last * 0x85EBCA6B) >> 11 & PAIR_SLOTS - 1
+        self.two, self.one = self.after_two[self.pair], self.after_one[self.last]
+        self.agree = self.two == self.one
+
+    def symbols(self, ids: np.ndarray) -> np.ndarray:
+        """Symbols that stand for each lane's id."""
+        found = np.where(ids == self.one, AFTER_ONE, ids + GUESSES)
+        found[ids == self.two] = AFTER_TWO
+        return found + self.agree * self.n
 
     def find(self, places: np.ndarray) -> np.ndarray:
-        """The ids whose parts of SCALE hold `places`."""
-        ids = np.where(places < self.two, self.after_two.id, self.after_one.id)
-        other = np.flatnonzero(places >= self.both)
-        counted = ((places - self.both)[other] + 1) * self.below[-1] - 1
-        ids[other] = np.searchsorted(self.below, counted // self.rest[other], side="right") - 1
-        return ids
-
-    def learn(self, ids: np.ndarray) -> None:
-        self.after_one.learn(ids, self.after_two.id != ids)
-        self.after_two.learn(ids, np.ones(len(ids), dtype=bool))
+        """The symbols whose shares hold `places`."""
+        if self.symbol_at is None:
+            self.symbol_at = np.repeat(np.arange(2 * self.n, dtype=np.int32), self.shares)
+        return self.symbol_at[places + (self.agree.astype(np.int64) << self.bits)].astype(np.int64)
+
+    def ids(self, symbols: np.ndarray) -> np.ndarray:
+        """Ids that each lane's symbol stands for."""
+        ids = symbols - self.agree * self.n - GUESSES
+        return np.where(ids >= 0, ids, np.where(ids == AFTER_TWO - GUESSES, self.two, self.one))
+
+    def learn(self, ids: np.ndarray, symbols: np.ndarray) -> None:
+        """Take in the ids that came. Symbols are counted anew whenever there are twice as many."""
+        self.after_two[self.pair] = ids
+        self.after_one[self.last] = ids
         self.before, self.last = self.last, ids
-        self.new.append(ids)
-        if len(self.new) == SUM_EVERY:
-            self.counts += 24 * np.bincount(np.concatenate(self.new), minlength=len(self.counts))
-            while self.counts.sum() > self.least:
-                self.counts = (self.counts + 1) // 2
-            np.cumsum(self.counts, out=self.below[1:])
-            self.new = []
+        self.new.append(symbols)
+        self.steps += 1
+        if self.steps == self.next_sum:
+            self.counts += SEEN * np.bincount(np.concatenate(self.new), minlength=2 * self.n)
+            self.new, self.next_sum = [], 2 * self.steps
+            self.give_shares()
 
 
 def lanes_of(n: int) -> tuple[int, int]:
@@ -100,48 +94,38 @@ def lanes_of(n: int) -> tuple[int, int]:
 
 
 def encode(ids: np.ndarray, n_ids: int) -> tuple[np.ndarray, np.ndarray]:
-    """Code `ids`, all below `n_ids`: the words of all lanes (uint32), and how many each lane has."""
+    """Code `ids`, all below `n_ids`: the words (uint32) that all lanes read in turn, and the state each lane starts from."""
     lanes, steps = lanes_of(len(ids))
     padded = np.zeros(lanes * steps, dtype=np.int64)
     padded[:len(ids)] = ids
-    model, low, size = Model(lanes, n_ids), np.zeros(lanes, dtype=np.int64), np.full(lanes, RANGE)
-    words, full = np.zeros((steps + 2, lanes), dtype=np.int64), np.ones((steps + 2, lanes), dtype=bool)
-    for step, now in enumerate(np.ascontiguousarray(padded.reshape(lanes, steps).T)):
-        model.predict()
-        start, share = model.share(now)
-        size //= SCALE
-        low += start * size
-        size *= share
-        words[step], full[step] = low >> 30, size < LEAST_RANGE
-        low = np.where(full[step], (low & LEAST_RANGE - 1) << 32, low)
-        size <<= full[step] * 32
-        model.learn(now)
-    words[steps], words[steps + 1] = low >> 30, (low & LEAST_RANGE - 1) << 2
-    found = words.T[full.T]
-    while (over := found >> 32).any():  # additions to `low` carry into words that came before
-        found &= WORD
-        found[:-1] += over[1:]
-    return found.astype("<u4"), full.sum(axis=0)
-
-
-def decode(words: np.ndarray, lengths: np.ndarray, n: int, n_ids: int) -> np.ndarray:
-    """The `n` ids that `encode` turned into `words` and `lengths`."""
+    model, coded = Model(lanes, n_ids), []
+    for now in np.ascontiguousarray(padded.reshape(lanes, steps).T):
+        model.guess()
+        symbols = model.symbols(now)
+        coded.append((model.starts[symbols], model.shares[symbols]))
+        model.learn(now, symbols)
+    states, words = np.full(lanes, LEAST), [np.zeros(0, dtype="<u4")]
+    for start, share in reversed(coded):  # the last id coded is the first one read
+        full = np.flatnonzero(states >> STATE_BITS - model.bits >= share)
+        over = states[full]
+        words.append((over & WORD).astype("<u4"))
+        states[full] = over >> 32
+        states += states // share * ((1 << model.bits) - share) + start
+    return np.concatenate(words[::-1]), states
+
+
+def decode(words: np.ndarray, states: np.ndarray, n: int, n_ids: int) -> np.ndarray:
+    """The `n` ids that `encode` turned into `words` and `states`."""
     lanes, steps = lanes_of(n)
-    words = np.r_[words, 0].astype(np.int64)
-    at = np.cumsum(lengths) - lengths
-    rest = (words[:-1] & 3) << 30 | words[1:] >> 2  # the coder's range has two bits less than two words
-    ahead, size = words[at] << 30 | words[at + 1] >> 2, np.full(lanes, RANGE)
-    model, found = Model(lanes, n_ids), np.zeros((steps, lanes), dtype=np.int64)
+    at, model, found = 0, Model(lanes, n_ids), np.zeros((steps, lanes), dtype=np.int64)
     for step in range(steps):
-        model.predict()
-        size //= SCALE
-        found[step] = now = model.find(np.minimum(ahead // size, SCALE - 1))
-        start, share = model.share(now)
-        ahead -= start * size
-        size *= share
-        low = size < LEAST_RANGE
-        at += low
-        ahead = np.where(low, ahead << 32 | rest[np.minimum(at, len(rest) - 1)], ahead)
-        size <<= low * 32
-        model.learn(now)
+        model.guess()
+        places = states & (1 << model.bits) - 1
+        symbols = model.find(places)
+        states = (states >> model.bits) * model.shares[symbols] + places - model.starts[symbols]
+        low = np.flatnonzero(states < LEAST)
+        states[low] = states[low] << 32 | words[at:at + len(low)]
+        at += len(low)
+        found[step] = now = model.ids(symbols)
+        model.learn(now, symbols)
     return found.T.ravel()[:n]

@@ -9,7 +9,7 @@ without the others. All numbers are little-endian:
     36 bytes HEADER: part, ids before this record in its part, documents, blocks, vocabulary size, place in the part
     9 bytes  for each document: 1 if it has an id, else 0, and its id
     8 bytes  for each document: how many token ids it has
-    blocks   BLOCK_HEADER (ids, lanes, words, CRC-32 of the ids as uint32), words of each lane, words
+    blocks   BLOCK_HEADER (ids, lanes, words, CRC-32 of the ids as uint32), 8 bytes for each lane's state, words
 
 The parts of a corpus, in order, hold its documents in order. Blocks hold at
 most BLOCK ids; `range_coder` tells how they are coded.
@@ -19,15 +19,15 @@ from __future__ import annotations
 
 import json
 import os
-import re
+import string
 import struct
 import zlib
-from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from itertools import chain, count, islice
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -42,17 +42,52 @@ DOCUMENT = np.dtype([("known", "u1"), ("id", "<i8")])
 #: Ids of a block at most.
 BLOCK = 1 << 21
 RECORDS_PER_FILE = 16
-#: Words that a task remembers the ids of, at most.
-REMEMBERED = 1 << 19
-#: Characters of texts whose new words are encoded together.
-AT_ONCE = 1 << 22
-#: White space and the letters after it, or all that follows up to the next white space; a token never runs across
-#: the end of such a piece. U+001C to U+001F are no white space to tokenizers.
-PIECE = re.compile(r"[^\S\x1c-\x1f]*(?:[^\W\d_]++(?!\d)|[\S\x1c-\x1f]+)|[^\S\x1c-\x1f]+")
+#: Words that an encoder remembers the ids of, at most, before it takes in further texts.
+REMEMBERED = 1 << 20
+#: Characters of texts that are encoded together.
+AT_ONCE = 1 << 23
+
+
+def cuts_by_bytes() -> np.ndarray:
+    """For every two neighbouring bytes (256 * first + second) of UTF-8 text, where a piece ends: 1 between them, 2 before the first.
+
+    A token never runs across the end of a piece, and a piece has the tokens that it would have alone: none is cut
+    within white space. Bytes that may belong to white space or letters beyond ASCII are left together.
+    """
+    value = np.arange(256)
+    letter, digit, mark, space = (
+        np.isin(value, list(some.encode()))
+        for some in (string.ascii_letters, string.digits, string.punctuation.replace("'", ""), string.whitespace)
+    )
+    kind = letter + 2 * digit + 3 * mark
+    between = (kind > 0)[:, None] & ((kind > 0) | space) & (kind[:, None] != kind) | letter[:, None] & (~letter & (value < 128))
+    # a space belongs to what follows it, unless that is white space too
+    black = (kind > 0) | (value == ord("'")) | (value > 0xC2) & ~np.isin(value, [0xE1, 0xE2, 0xE3])
+    before = (value == ord(" "))[:, None] & black
+    return (between + 2 * before).astype(np.uint8).ravel()
+
+
+def cut(texts: list[str]) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """Pieces of all texts, and how many there are before each text and in all."""
+    joined = pa.array(texts, pa.large_string())
+    ends = np.frombuffer(joined.buffers()[1], np.int64, len(texts) + 1)
+    data = np.frombuffer(joined.buffers()[2], np.uint8, ends[-1])
+    found = CUTS[data[:-1].astype(np.uint16) << 8 | data[1:]]
+    found[ends[(ends > 0) & (ends < len(data))] - 1] = 0  # the next byte is another text's
+    is_end = np.zeros(len(data) + 1, dtype=bool)
+    is_end[1:-1] = found & 1
+    is_end[:-2] |= found > 1
+    is_end[ends] = True
+    at = np.flatnonzero(is_end)
+    pieces = pa.Array.from_buffers(pa.large_string(), len(at) - 1, [None, pa.py_buffer(at), joined.buffers()[2]])
+    return pieces.dictionary_encode(), np.searchsorted(at, ends)
+
+
+CUTS = cuts_by_bytes()
 
 
 def keeps_words_apart(tokenizer: str) -> bool:
-    """Whether a tokenizer (JSON) encodes every PIECE of a text as it would alone."""
+    """Whether a tokenizer (JSON) encodes every piece that `cut` makes of a text as it would alone."""
     found = json.loads(tokenizer)
     before = found["pre_tokenizer"] or {}
     return (found["normalizer"] is None and before.get("type") == "ByteLevel"
@@ -68,45 +103,64 @@ class TextEncoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # the other cores have tasks of their own
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.tokenizer.encode_special_tokens = True  # the names of special tokens are ordinary text in a document
+        self.tokenizer.no_truncation()
         self.by_word = keeps_words_apart(tokenizer)
         self.size = self.tokenizer.get_vocab_size()
         self.forget()
 
     def forget(self) -> None:
-        self.places: dict[str, int] = defaultdict(count().__next__)
-        self.ids, self.ends = np.zeros(0, dtype=np.int64), np.zeros(1, dtype=np.int64)
-
-    def learn_new_words(self) -> None:
-        """Encode the words that got a place since the last call."""
-        words = list(islice(self.places, len(self.ends) - 1, None))
-        if words:
-            found = [e.ids for e in self.tokenizer.encode_batch(words, add_special_tokens=False)]
-            self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), dtype=np.int64)])
-            self.ends = np.r_[self.ends, self.ends[-1] + np.cumsum([len(f) for f in found])]
-
-    def ids_at(self, places: np.ndarray) -> np.ndarray:
-        """Ids of the words at `places`, one after the other."""
-        lengths = self.ends[places + 1] - self.ends[places]
-        return self.ids[np.repeat(self.ends[places + 1] - np.cumsum(lengths), lengths) + np.arange(lengths.sum())]
+        self.words = pa.array([], pa.large_string())
+        self.ids, self.ends = np.zeros(0, dtype=np.int32), np.zeros(1, dtype=np.int64)
+
+    def places_of(self, words: pa.Array) -> np.ndarray:
+        """Where the ids of distinct words are; new ones are encoded."""
+        places = pc.index_in(words, value_set=self.words).fill_null(-1).to_numpy().astype(np.int64)
+        new = np.flatnonzero(places < 0)
+        if len(new):
+            places[new] = len(self.words) + np.arange(len(new))
+            added = words.take(pa.array(new))
+            found = self.tokenizer.encode(added.to_pylist(), is_pretokenized=True, add_special_tokens=False)
+            lengths = np.bincount(found.word_ids, minlength=len(new))
+            self.words, self.ids, self.ends = (
+                pa.concat_arrays([self.words, added]), np.concatenate([self.ids, np.array(found.ids, dtype=np.int32)]),
+                np.concatenate([self.ends, self.ends[-1] + np.cumsum(lengths)]),
+            )
+        return places
+
+    def encode_together(self, texts: list[str]) -> Iterator[np.ndarray]:
+        """Ids of texts that fit in memory several times."""
+        if len(self.words) > REMEMBERED:
+            self.forget()
+        pieces, before = cut(texts)
+        places = self.places_of(pieces.dictionary)[pieces.indices.to_numpy()]
+        starts = self.ends[places]
+        lengths = self.ends[places + 1] - starts
+        ends = np.concatenate([[0], np.cumsum(lengths)])
+        ids = self.ids[np.repeat(starts - ends[:-1], lengths) + np.arange(ends[-1])]
+        bounds = ends[before]
+        return (ids[a:b] for a, b in zip(bounds[:-1], bounds[1:]))
 
     def encode(self, texts: Iterable[str]) -> Iterator[np.ndarray]:
         """Ids of every text."""
         if not self.by_word:
             for text in texts:
-                yield np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype=np.int64)
+                yield np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype=np.int32)
             return
         group, held = [], 0
         for text in texts:
-            group.append(np.fromiter(map(self.places.__getitem__, PIECE.findall(text)), dtype=np.int32))
+            group.append(text)
             held += len(text)
             if held > AT_ONCE:
-                self.learn_new_words()
-                yield from map(self.ids_at, group)
+                yield from self.encode_together(group)
                 group, held = [], 0
-                if len(self.places) > REMEMBERED:
-                    self.forget()
-        self.learn_new_words()
-        yield from map(self.ids_at, group)
+        yield from self.encode_together(group)
+
+
+def encoder_in(shared: dict) -> TextEncoder:
+    """Encoder for the tokenizer in a broadcast dict. The next tasks of a Python worker find it there, with the words it knows."""
+    if "encoder" not in shared:
+        shared["encoder"] = TextEncoder(shared["tokenizer"])
+    return shared["encoder"]
 
 
 def record(part: int, before: int, place: int, size: int, docs: list, texts: list[np.ndarray]) -> bytes:
@@ -117,9 +171,9 @@ def record(part: int, before: int, place: int, size: int, docs: list, texts: lis
            np.array([len(t) for t in texts], dtype="<u8").tobytes()]
     for at in range(0, len(ids), BLOCK):
         block = ids[at:at + BLOCK]
-        words, lengths = encode(block, size)
-        out += [struct.pack(BLOCK_HEADER, len(block), len(lengths), len(words), zlib.crc32(block.astype("<u4").tobytes())),
-                lengths.astype("<u4").tobytes(), words.tobytes()]
+        words, states = encode(block, size)
+        out += [struct.pack(BLOCK_HEADER, len(block), len(states), len(words), zlib.crc32(block.astype("<u4").tobytes())),
+                states.astype("<i8").tobytes(), words.tobytes()]
     body = b"".join(out)
     return struct.pack(FRAME, MAGIC, len(body), zlib.crc32(body)) + body
 
@@ -134,10 +188,10 @@ def write_token_files(
     fixed order. An empty table gives no record.
     """
     with open(tokenizer, encoding="utf-8") as file:
-        shared = docs.sparkSession.sparkContext.broadcast(file.read())
+        shared = docs.sparkSession.sparkContext.broadcast({"tokenizer": file.read()})
 
     def records(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, part = TextEncoder(shared.value), TaskContext.get().partitionId()
+        encoder, part = encoder_in(shared.value), TaskContext.get().partitionId()
         keys, texts, held, before, place = [], [], 0, 0, 0
 
         def flush() -> pd.DataFrame:
@@ -185,12 +239,12 @@ def documents_in(body: memoryview, n_docs: int, n_blocks: int, size: int) -> tup
     for _ in range(n_blocks):
         n, lanes, n_words, crc = struct.unpack_from(BLOCK_HEADER, body, at)
         at += struct.calcsize(BLOCK_HEADER)
-        lane_words = np.frombuffer(body, "<u4", lanes, at).astype(np.int64)
-        ids = decode(np.frombuffer(body, "<u4", n_words, at + 4 * lanes), lane_words, n, size).astype("<u4")
+        states = np.frombuffer(body, "<i8", lanes, at)
+        ids = decode(np.frombuffer(body, "<u4", n_words, at + 8 * lanes), states, n, size).astype("<u4")
         if zlib.crc32(ids.tobytes()) != crc:
             raise ValueError("a block of token ids does not match its checksum")
         found.append(ids)
-        at += 4 * (lanes + n_words)
+        at += 8 * lanes + 4 * n_words
     return keys, lengths, np.concatenate(found)
 
 

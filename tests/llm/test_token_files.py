@@ -8,8 +8,9 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from roadgrid.llm import token_files
 from roadgrid.llm.range_coder import decode, encode
-from roadgrid.llm.token_files import TextEncoder, default_tokenizer, read_token_files, records_in, write_token_files
+from roadgrid.llm.token_files import TextEncoder, default_tokenizer, encoder_in, read_token_files, records_in, write_token_files
 
 
 @pytest.mark.parametrize("ids", [
@@ -35,6 +36,23 @@ def test_texts_are_encoded_as_by_the_tokenizer_alone(name):
     assert [list(ids) for ids in encoder.encode(texts)] == [e.ids for e in plain.encode_batch(texts, add_special_tokens=False)]
 
 
+def test_tasks_of_a_worker_encode_a_word_once():
+    with open(default_tokenizer("byte_bpe_50k.json"), encoding="utf-8") as file:
+        shared = {"tokenizer": file.read()}
+    first = [list(ids) for ids in encoder_in(shared).encode(["some words, some more", " words"])]
+    encoder_in(shared).tokenizer = None  # known words don't need it
+    assert [list(ids) for ids in encoder_in(shared).encode([" words", "some words, some more"])] == first[::-1]
+
+
+def test_texts_in_small_groups_with_words_forgotten(monkeypatch):
+    monkeypatch.setattr(token_files, "AT_ONCE", 50)
+    monkeypatch.setattr(token_files, "REMEMBERED", 20)
+    plain = Tokenizer.from_file(default_tokenizer("byte_bpe_50k.json"))
+    texts = [f"number {i},  {i % 7} times \n" + " " * (i % 3) for i in range(200)] + ["", " "]
+    found = TextEncoder(plain.to_str()).encode(texts)
+    assert [list(ids) for ids in found] == [e.ids for e in plain.encode_batch(texts, add_special_tokens=False)]
+
+
 def test_documents_come_back_from_files(spark, scratch):
     # made-up documents: null and repeated ids, no text, a text longer than a block, a column named like the operator's own
     rows = [(3, "some words"), (None, "no id"), (1, None), (1, "again"), (2, ""), (-5, "a b " * 1_200_000), (9, "  \n")]
