@@ -299,20 +299,25 @@ def learn_and_score(docs: DataFrame, training: Column, id_col: str, text_col: st
             keys = pair << 2 | part["half"].to_numpy()[text]
             yield pd.DataFrame(deal(keys, part["row"].to_numpy()[text], to, parts), columns=["part", "block"])
 
-    dealt = (texts.select("words", "half", "row").mapInPandas(deal_pairs, "part int, block binary")
-             .repartitionById(parts, F.col("part")).rdd)
-
-    def count_pairs(rows: Iterable) -> tuple:
-        """Rows in which pairs occur, the run of equal pairs each belongs to, and each run's counts."""
-        keys, row = unpack(r.block for r in rows)
+    def count_pairs(keys: np.ndarray) -> tuple:
+        """The run of equal pairs that each of the sorted `keys` belongs to, and each run's counts."""
         pair, half = keys >> 2, keys & 3
         first = starts(pair)
         run = np.repeat(np.arange(len(first)), np.diff(np.r_[first, len(pair)]))
         n = np.stack([np.bincount(run[half == h], minlength=len(first)) for h in (0, 1)])
         counts = shared.value["counts"]
-        return row, run, n, counts[:, pair[first] >> PLACE_BITS], counts[:, pair[first] & (1 << PLACE_BITS) - 1]
+        return run, n, counts[:, pair[first] >> PLACE_BITS], counts[:, pair[first] & (1 << PLACE_BITS) - 1]
+
+    def merge_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """All pairs of a part in one block, and what they say about the weights."""
+        keys, row = unpack(block for batch in batches for block in batch["block"])
+        if len(keys):
+            found = evidence(*count_pairs(keys)[1:], totals, distinct)
+            at = np.flatnonzero(found)
+            yield pd.DataFrame({"block": [pack(keys, row)], "at": [at], "n": [found[at]]})
 
-    learned = learned + dealt.mapPartitions(lambda rows: [evidence(*count_pairs(rows)[2:], totals, distinct)]).treeReduce(np.add)
+    merged = saved(texts.select("words", "half", "row").mapInPandas(deal_pairs, "part int, block binary")
+                   .repartitionById(parts, F.col("part")).mapInPandas(merge_pairs, "block binary, at array<long>, n array<double>"))
 
     counted = lambda name: counts.select(F.col("word").alias(name), F.col("n0").alias(f"{name}0"), F.col("n1").alias(f"{name}1"))
     rare = texts.select("row", "half", F.inline(F.arrays_zip("before", "word", "common")))
@@ -344,20 +349,22 @@ def learn_and_score(docs: DataFrame, training: Column, id_col: str, text_col: st
         at = np.flatnonzero(found)
         yield pd.DataFrame({"at": at, "n": found[at]})
 
-    found = rare_pairs.drop("before", "word", "rows").mapInPandas(weigh_rare, "at long, n double").groupBy("at").agg(F.sum("n").alias("n")).toArrow()
+    found = (rare_pairs.drop("before", "word", "rows").mapInPandas(weigh_rare, "at long, n double")
+             .unionByName(merged.select(F.inline(F.arrays_zip("at", "n")))).groupBy("at").agg(F.sum("n").alias("n")).toArrow())
     learned[found["at"].to_numpy()] += found["n"].to_numpy()
     weights = learn_weights(learned)
     frequent_gain = gain(frequent_pairs.sum(axis=0).ravel(), *vocabulary.counts.sum(axis=0)[np.stack([a, b])], weights, total, distinct)
     shared_gain = spark.sparkContext.broadcast(frequent_gain)
 
-    def add_gains(rows: Iterable) -> Iterator[tuple[int, bytes]]:
-        row, run, *counts = count_pairs(rows)
-        order = np.argsort(row, kind="stable")
-        row, by = row[order], gain(*(n.sum(axis=0) for n in counts), weights, total, distinct)[run[order]]
-        if len(row):
+    def add_gains(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for block in (block for batch in batches for block in batch["block"]):
+            keys, row = unpack([block])
+            run, *counts = count_pairs(keys)
+            order = np.argsort(row, kind="stable")
+            row, by = row[order], gain(*(n.sum(axis=0) for n in counts), weights, total, distinct)[run[order]]
             first = starts(row)
             sums = np.rint(np.add.reduceat(by, first) * FIXED_POINT).astype(np.int64)
-            yield from deal(row[first], sums, ((row[first] >> 4) + (row[first] >> 33)) % parts, parts)
+            yield pd.DataFrame(deal(row[first], sums, ((row[first] >> 4) + (row[first] >> 33)) % parts, parts), columns=["part", "block"])
 
     def sum_gains(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         row, sums = unpack(block for batch in batches for block in batch["block"])
@@ -365,22 +372,19 @@ def learn_and_score(docs: DataFrame, training: Column, id_col: str, text_col: st
             first = starts(row)
             yield pd.DataFrame({"row": row[first], "pair_gain": np.add.reduceat(sums, first) / FIXED_POINT})
 
-    gains = (spark.createDataFrame(dealt.mapPartitions(add_gains), "part int, block binary", verifySchema=False)
+    gains = (merged.select("block").mapInPandas(add_gains, "part int, block binary")
              .repartitionById(parts, F.col("part")).mapInPandas(sum_gains, "row long, pair_gain double"))
 
     @F.pandas_udf("base double, known long, score double")
-    def score_rare(pair: pd.Series, before: pd.Series, word: pd.Series, common: pd.Series) -> pd.DataFrame:
+    def score_rare(words: pd.Series, pair: pd.Series, before: pd.Series, word: pd.Series) -> pd.DataFrame:
+        common = Vocabulary(**shared.value).look_up(words.to_numpy()) >= 0
         base = np.where(common, 0, np.log10(word_share(word.to_numpy(), total, distinct)))
         score = base + np.where(common, 0, np.log10(1 - weights[magnitude(word.to_numpy())]))
         score += gain(pair.to_numpy(), before.to_numpy(), word.to_numpy(), weights, total, distinct)
         return pd.DataFrame({"base": base, "known": (~common & (word > 0)).astype(np.int64), "score": score})
 
-    @F.pandas_udf("boolean")
-    def is_common(words: pd.Series) -> pd.Series:
-        return pd.Series(Vocabulary(**shared.value).look_up(words.to_numpy()) >= 0)
-
     both = lambda name: F.col(f"{name}0") + F.col(f"{name}1")
-    scored_pairs = rare_pairs.select("rows", score_rare(both("pair"), both("before"), both("word"), is_common("word")).alias("of"))
+    scored_pairs = rare_pairs.select("rows", score_rare("word", both("pair"), both("before"), both("word")).alias("of"))
     rare_scores = scored_pairs.select(F.explode("rows").alias("row"), "of").groupBy("row").agg(
         F.sum("of.base").alias("more_base"), F.sum("of.known").alias("more_known"), F.sum("of.score").alias("more_score"))
 
