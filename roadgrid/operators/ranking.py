@@ -17,7 +17,7 @@ task. Instead the position of a row is assembled from three parts:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -54,3 +54,8 @@ def rank_busiest(counts: DataFrame) -> DataFrame:
         "window_end",
         "count",
     )
+
+
+def first_rows(df: DataFrame, keys: list[str], *order: Column | str) -> DataFrame:
+    """The first row of every key; every task leaves out the others before the shuffle."""
+    return df.withColumn("nth", F.row_number().over(Window.partitionBy(*keys).orderBy(*order))).where("nth = 1").drop("nth")

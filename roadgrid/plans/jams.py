@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from roadgrid.grid import Grid
 from roadgrid.operators.components import connected_components
 from roadgrid.operators.records import FCD_FIELD_COUNT, RECORD_KEY, distinct_records, has_time_and_position, parse_positions, record_lines
+from roadgrid.operators.ranking import first_rows
 from roadgrid.plans.observations import messages
 from roadgrid.sources.saved import saved
 
@@ -39,12 +40,14 @@ def traffic_jams(spark: SparkSession, data_dir: str, below: float = 1.39, grid:
     links = cells.select(F.col("cell").alias("a"), steps).join(cells.withColumnRenamed("cell", "b"), CELL).select("a", "b")
     labels = connected_components(links).withColumnRenamed("node", "cell")
     alone = F.when(F.col("component").isNull(), F.col("cell")).alias("alone")
-    jams = cells.join(labels, "cell", "left").join(seen, CELL).groupBy("component", alone).agg(
-        F.min(F.struct("minute", "yi", "xi")).alias("first"), F.max("minute").alias("last"),
+    labelled = cells.join(labels, "cell", "left").select(*CELL, F.struct("component", alone).alias("jam"))
+    first = first_rows(labelled, ["jam"], "minute", "yi", "xi").select("jam", F.struct(*CELL).alias("first"))
+    jams = labelled.join(seen, CELL).groupBy("jam").agg(
+        F.max("minute").alias("last"),
         F.count_distinct("xi", "yi").alias("cells"), F.sum("n").alias("observations"),
         F.count_distinct(F.nullif("vehicle", F.lit(""))).alias("vehicles"),
     )
-    return jams.select(
+    return jams.join(first, "jam").select(
         F.timestamp_seconds(F.col("first.minute") * 60).alias("jam_start"), "first.xi", "first.yi",
         F.timestamp_seconds((F.col("last") + 1) * 60).alias("jam_end"), "cells", "observations", "vehicles",
     )

@@ -1,9 +1,9 @@
 """Tables with one row per vehicle, or per vehicle and second, from the live feeds.
 
-Every table here folds its records with a minimum or maximum per key. Folding
-a record twice changes nothing, so the same steps serve a batch over all
-records and a stored table that is kept current by a stream, and landed or
-re-sent copies need no step of their own.
+Every table here keeps the first or last record of a key: a batch ranks them, a
+stored table that a stream keeps current folds them with a minimum or maximum.
+A record that comes twice changes nothing, so landed or re-sent copies need no
+step of their own.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ from roadgrid.operators.records import (
     parse_positions,
     record_lines,
 )
+from roadgrid.operators.ranking import first_rows
 from roadgrid.plans.observations import messages
 
 OBSERVATION = ["vehicle_id", "event_time"]
@@ -66,7 +67,8 @@ def vehicle_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     arrive counts. Gaps show as null columns and in ``has_position`` and ``has_emissions``.
     """
     sides = observation_sides(messages(spark, data_dir, "ems"), messages(spark, data_dir, "fcd"))
-    return observation_columns(sides.groupBy(*OBSERVATION).agg(*first_of_each_side()))
+    first = lambda side: first_rows(sides.where(F.col(side).isNotNull()).select(*OBSERVATION, side), OBSERVATION, side)
+    return observation_columns(first("position").join(first("emission"), OBSERVATION, "full"))
 
 
 def sightings(fcd: DataFrame) -> DataFrame:
@@ -93,4 +95,4 @@ def last_position_columns(folded: DataFrame, grid: Grid = DEFAULT_GRID) -> DataF
 
 def vehicle_last_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each vehicle was last seen; a vehicle never leaves the board."""
-    return last_position_columns(sightings(messages(spark, data_dir, "fcd")).groupBy("vehicle_id").agg(*latest_sighting()))
+    return last_position_columns(first_rows(sightings(messages(spark, data_dir, "fcd")), ["vehicle_id"], F.desc("latest")))
